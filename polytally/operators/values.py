@@ -33,6 +33,18 @@ def fail_if_flagged(df: DataFrame, key: str, message: str, flag: str = BAD) -> D
     return df.select(*[raising.alias(key) if c == key else F.col(c) for c in df.columns if c != flag])
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows where ``condition`` holds, evaluated where it is written.
+
+    A plain ``where`` on a parsed column is pushed below the projection that
+    parses it, so the parse runs once in the filter and again in the
+    projection. Exploding a zero-or-one-element array keeps the test above the
+    parse; Spark still pipelines it in the same code-generated stage.
+    """
+    one = F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(one).alias("_kept")).drop("_kept")
+
+
 def to_records(
     df: DataFrame,
     fields: dict[str, int],

@@ -61,6 +61,12 @@ def gender_label(genders: Column | str) -> Column:
 # ---------------------------------------------------------------- flagged
 
 
+def origin_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep``, the raw ``origins`` field and ``_bad`` (fewer than three fields)."""
+    return V.to_records(lines, {"origins": ORIGINS}, keep=keep)
+
+
+
 def origin_mentions_flagged(
     lines: DataFrame, keep: tuple[str, ...] = (), pos: str | None = None, name: bool = False
 ) -> DataFrame:
@@ -92,14 +98,17 @@ def origin_count_per_line_flagged(lines: DataFrame, keep: tuple[str, ...] = ())
 
 
 def gender_labels_flagged(lines: DataFrame, keep: tuple[str, ...] = (), need: int = 2) -> DataFrame:
-    """``keep``, ``gender`` and ``_bad`` for single-gender lines and malformed lines.
+    """``keep``, ``gender`` and ``_bad`` for every line; ``gender`` is null
+    unless the line is single-gender.
 
+    Nothing is filtered here: a row filter on the label would be pushed below
+    the parse by the optimizer and make it run twice. Aggregating callers
+    count ``gender`` (nulls are not counted) and drop empty groups afterwards.
     ``need`` is the number of fields the calling job requires (2, or 3 when
     the job also reads the origins)."""
     fields = {"genders": GENDERS} if need <= 2 else {"genders": GENDERS, "origins": ORIGINS}
     recs = V.to_records(lines, fields, keep=keep)
-    labelled = recs.select(*keep, BAD, gender_label("genders").alias("gender"))
-    return labelled.where(F.col(BAD) | F.col("gender").isNotNull()).select(*keep, "gender", BAD)
+    return recs.select(*keep, gender_label("genders").alias("gender"), BAD)
 
 
 def line_profile_flagged(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -140,7 +149,20 @@ def origin_count_per_line(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
 def gender_labels(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` plus ``gender`` for every single-gender line; fails on lines with fewer than 2 fields."""
-    return V.fail_if_flagged(gender_labels_flagged(lines, keep), "gender", SHORT_FOR_GENDERS)
+    labelled = gender_labels_flagged(lines, keep)
+    kept = V.keep_where(labelled, F.col(BAD) | F.col("gender").isNotNull())
+    return V.fail_if_flagged(kept, "gender", SHORT_FOR_GENDERS)
+
+
+def count_labelled(df: DataFrame, *keys: str, label: str = "gender", message: str = SHORT_FOR_GENDERS) -> DataFrame:
+    """``keys`` and ``n``: rows with a non-null ``label`` per key; fails on flagged rows.
+
+    Groups that hold only unlabelled rows are dropped after aggregation (a
+    filter on the count, which the optimizer cannot move below the parse).
+    """
+    counts = df.groupBy(BAD, *keys).agg(F.count(label).alias("n"))
+    kept = counts.where(F.col(BAD) | (F.col("n") > 0))
+    return V.fail_if_flagged(kept, keys[0], message)
 
 
 def line_fields(lines: DataFrame) -> DataFrame:

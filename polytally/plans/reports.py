@@ -45,8 +45,7 @@ def origin_histogram_of(lines: DataFrame) -> DataFrame:
 
 
 def _gender_counts_checked(lines: DataFrame) -> DataFrame:
-    counts = A.count_by(L.gender_labels_flagged(lines), BAD, "gender")
-    return V.fail_if_flagged(counts, "gender", L.SHORT_FOR_GENDERS)
+    return L.count_labelled(L.gender_labels_flagged(lines), "gender")
 
 
 def gender_counts_of(lines: DataFrame) -> DataFrame:
