@@ -1,0 +1,43 @@
+"""Bounded-memory frequency summaries, merged by Spark.
+
+:func:`heavy_hitters` keeps a Misra-Gries summary of at most ``k`` counters
+per partition (Arrow batches are merged into it as they stream through a
+``mapInPandas`` task), then sums the summaries with an ordinary partial
+aggregation. Summaries merged this way are "mergeable summaries" (Agarwal et
+al., 2012): every reported count is a lower bound that is short by at most
+``N / (k + 1)``, where ``N`` is the number of input rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
+from polytally.functions.vectorized import misra_gries
+
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("item", StringType(), True),
+        StructField("c", LongType(), False),
+        StructField("is_total", BooleanType(), False),
+    ]
+)
+
+
+def heavy_hitters(
+    df: DataFrame,
+    column: str,
+    k: int,
+    fail_flag: str | None = None,
+    fail_message: str = "malformed input row",
+) -> tuple[DataFrame, F.Column]:
+    """``(estimates, total)``: ``estimates`` has ``item`` and ``c`` (a lower bound of
+    the item's count, short by at most ``total / (k + 1)``); ``total`` is the exact
+    row count as a scalar column. Items outside every partition summary are absent.
+    """
+    cols = [column] + ([fail_flag] if fail_flag else [])
+    summaries = df.select(*cols).mapInPandas(misra_gries(column, k, fail_flag, fail_message), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("is_total", "item").agg(F.sum("c").cast("long").alias("c"))
+    total = merged.where(F.col("is_total")).agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long")).scalar()
+    return merged.where(~F.col("is_total")).select("item", "c"), total

@@ -9,14 +9,11 @@ carried as flagged rows and fail the job after aggregation (see
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from polytally.functions import text as T
+from polytally.functions.vectorized import fold_name
 from polytally.operators import aggregates as A
 from polytally.operators import values as V
 from polytally.operators.joins import join_bounded
@@ -211,21 +208,6 @@ def gender_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sort_by_key(checked.withColumn("label", L.gender_label("genders")), "genders")
 
 
-def _fold_name(s: str) -> str:
-    decomposed = unicodedata.normalize("NFD", s)
-    kept = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return kept.lower().strip()
-
-
-@F.pandas_udf(StringType())
-def fold_name(names: pd.Series) -> pd.Series:
-    """NFD, combining marks removed, lower-cased, surrounding white space removed.
-
-    Spark has no Unicode normalization function, so this is a vectorised
-    Arrow UDF; callers apply it to distinct names only."""
-    return names.map(lambda s: None if s is None else _fold_name(s))
-
-
 def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``folded_name, name, n``: spellings that fold together (case, accents, white space)."""
     lines = _lines(spark, tables_dir)

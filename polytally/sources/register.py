@@ -22,6 +22,22 @@ from polytally.functions.text import is_visible_path, strip_bom
 from polytally.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join_bounded
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A table stored as a few large row groups, or as unsplittable compressed
+    files, is scanned by a few tasks only; everything after the scan would run
+    on those few cores. Only such under-partitioned inputs are hash-partitioned
+    on all their columns (rows of one file or one repeated value still spread
+    out); a large table already split into many scan tasks is left untouched,
+    so big inputs are never shuffled for this.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want, *df.columns)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -67,7 +83,7 @@ def visible_lines_of(
     """
     keep = [c for c in columns if c != "value"]
     need = set(keep) | {"file_id", "line_no", "value"}
-    picked = lines.select(*[c for c in lines.columns if c in need])
+    picked = spread(lines.select(*[c for c in lines.columns if c in need]))
     shown = visible_files(files).select("file_id")
     visible = semi_join_bounded(picked, shown, "file_id", max_broadcast_files)
     return visible.select(*keep, strip_bom("value", "line_no").alias("value"))
