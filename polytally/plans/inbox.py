@@ -110,7 +110,7 @@ def inbox_count_by_origin(
 
 # ------------------------------------------------------------ reference SQL
 
-_MESSAGES = r"""
+MESSAGES_CTE = r"""
 msg AS (SELECT DISTINCT ON (msg_id) msg_id, sender, sent_at, received_at, value FROM inbox_lines),
 cls AS (
   SELECT *,
@@ -128,20 +128,20 @@ st AS (
   FROM cls)
 """
 
-DEDUPE_INBOX_SQL = "WITH " + _MESSAGES + """
+DEDUPE_INBOX_SQL = "WITH " + MESSAGES_CTE + """
 SELECT msg_id, sender, sent_at, received_at, value FROM msg ORDER BY msg_id
 """
 
-VALIDATE_INBOX_LINES_SQL = "WITH " + _MESSAGES + """
+VALIDATE_INBOX_LINES_SQL = "WITH " + MESSAGES_CTE + """
 SELECT msg_id, n_fields, status FROM st ORDER BY msg_id
 """
 
-INBOX_QUARANTINE_SQL = "WITH " + _MESSAGES + """
+INBOX_QUARANTINE_SQL = "WITH " + MESSAGES_CTE + """
 SELECT msg_id, sender, received_at, value, status AS reason FROM st WHERE status <> 'ok'
 ORDER BY msg_id
 """
 
-INBOX_COUNT_BY_ORIGIN_SQL = "WITH " + _MESSAGES + """
+INBOX_COUNT_BY_ORIGIN_SQL = "WITH " + MESSAGES_CTE + """
 , el AS (SELECT unnest(""" + "(CASE WHEN f2 <> '' AND rtrim(f2, ',') = '' THEN []::VARCHAR[] " \
     "ELSE string_split(rtrim(f2, ','), ',') END)" + """) AS e FROM st WHERE status = 'ok')
 SELECT (CASE WHEN e = '' THEN '?' ELSE regexp_replace(e, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') END)

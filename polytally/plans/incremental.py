@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from polytally.operators import aggregates as A
 from polytally.operators import values as V
 from polytally.plans import lines as L
+from polytally.plans import reports as R
 from polytally.session import work_dir
 from polytally.sources.register import name_files, name_lines, visible_lines_of
 from polytally.sources.stored import CommitLog, apply_batch
@@ -92,3 +93,9 @@ def incremental_count_by_origin(
         spark, lines, name_files(spark, tables_dir), target, dt.timedelta(days=span_days)
     )
     return log.snapshot(COUNTS_SCHEMA).orderBy("origin")
+
+
+# ------------------------------------------------------------ reference SQL
+
+# Once every batch is processed the stored table equals the batch origin report.
+INCREMENTAL_COUNT_BY_ORIGIN_SQL = R.COUNT_BY_ORIGIN_SQL

@@ -21,13 +21,14 @@ from polytally.operators import values as V
 from polytally.operators.positions import with_positions
 from polytally.plans import lines as L
 from polytally.plans import reports as R
+from polytally.plans import sql as S
 from polytally.session import work_dir
 from polytally.sources.register import register_lines
 from polytally.sources.text_files import key_value_lines, write_key_values
 
 BAD = V.BAD
 
-# The four reports of the bundle, as (name, builder of lines -> key/value rows).
+# Names of the four register reports, as used by the bundle and the command line.
 REPORTS = ("origin", "origin_count", "gender", "gender_pct")
 
 
@@ -123,3 +124,26 @@ def run_report(spark: SparkSession, report: str, lines: DataFrame, output_dir: s
         write_report_rows(rows, output_dir)
     else:
         raise ValueError(f"unknown report {report!r}; expected one of {REPORTS + ('bundle',)}")
+
+
+# ------------------------------------------------------------ reference SQL
+
+ORIGIN_COUNTS_TEXT_SQL = R.ORIGIN_ELEMENTS_SQL + f"""
+, c AS (SELECT {S.clean_key('e')} AS origin, count(*)::BIGINT AS n FROM el GROUP BY 1)
+SELECT row_number() OVER (ORDER BY origin)::BIGINT AS pos, origin || chr(9) || n::VARCHAR AS line
+FROM c ORDER BY pos
+"""
+
+NAME_REPORT_BUNDLE_SQL = "WITH " + S.VISIBLE_LINES_CTE + f"""
+, p AS (SELECT {S.split_list('f[3]')} AS o, {S.gender_label(S.split_list('f[2]'))} AS gender FROM fields),
+oc AS (SELECT 'origin' AS report, {S.clean_key('e')} AS key, count(*)::BIGINT AS value
+       FROM (SELECT unnest(o) AS e FROM p) GROUP BY 2),
+hc AS (SELECT 'origin_count' AS report, (CASE WHEN o[1] = '' THEN 0 ELSE len(o) END)::VARCHAR AS key,
+              count(*)::BIGINT AS value FROM p GROUP BY 2),
+gc AS (SELECT 'gender' AS report, gender AS key, count(*)::BIGINT AS value
+       FROM p WHERE gender IS NOT NULL GROUP BY 2),
+gp AS (SELECT 'gender_pct' AS report, key,
+              trunc(value::FLOAT * 100::FLOAT / (SELECT sum(value) FROM gc)::FLOAT)::BIGINT AS value FROM gc)
+SELECT * FROM oc UNION ALL SELECT * FROM hc UNION ALL SELECT * FROM gc UNION ALL SELECT * FROM gp
+ORDER BY 1, 2
+"""

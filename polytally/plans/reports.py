@@ -122,16 +122,16 @@ def name_line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-_ORIGIN_ELEMENTS = (
+ORIGIN_ELEMENTS_SQL = (
     "WITH " + S.VISIBLE_LINES_CTE + ", el AS (SELECT line_id, unnest("
     + S.split_list("f[3]") + ") AS e FROM fields)"
 )
 
-COUNT_BY_ORIGIN_SQL = _ORIGIN_ELEMENTS + f"""
+COUNT_BY_ORIGIN_SQL = ORIGIN_ELEMENTS_SQL + f"""
 SELECT {S.clean_key('e')} AS origin, count(*)::BIGINT AS n FROM el GROUP BY 1 ORDER BY 1
 """
 
-ORIGIN_PERCENTAGE_SQL = _ORIGIN_ELEMENTS + f"""
+ORIGIN_PERCENTAGE_SQL = ORIGIN_ELEMENTS_SQL + f"""
 , c AS (SELECT {S.clean_key('e')} AS origin, count(*)::BIGINT AS n FROM el GROUP BY 1)
 SELECT origin, n, (n * 100 // (SELECT sum(n) FROM c))::INT AS pct FROM c ORDER BY 1
 """

@@ -250,3 +250,39 @@ def streaming_hourly_origin_counts(
     state = state_dir or work_dir(spark, "streaming-hourly-origin-counts")
     log = run_inbox_report(spark, inbox_source(tables_dir), state, HOURLY_ORIGIN_COUNTS)
     return stored_counts(log, HOURLY_ORIGIN_COUNTS).orderBy("hour_start", "origin")
+
+
+# ------------------------------------------------------------ reference SQL
+# What each stored table holds once the whole inbox has been read.
+
+STREAMING_COUNT_BY_ORIGIN_SQL = IN.INBOX_COUNT_BY_ORIGIN_SQL
+
+STREAMING_ORIGIN_COUNT_HISTOGRAM_SQL = "WITH " + IN.MESSAGES_CTE + """
+, o AS (SELECT (CASE WHEN f2 <> '' AND rtrim(f2, ',') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(f2, ','), ',') END) AS a FROM st WHERE status = 'ok')
+SELECT (CASE WHEN a[1] = '' THEN 0 ELSE len(a) END)::INT AS n_origins, count(*)::BIGINT AS n
+FROM o GROUP BY 1 ORDER BY 1
+"""
+
+STREAMING_GENDER_PERCENTAGE_SQL = "WITH " + IN.MESSAGES_CTE + """
+, g AS (SELECT (CASE WHEN value <> '' AND rtrim(value, ';') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(value, ';'), ';') END)[2] AS f1
+        FROM st WHERE value IS NOT NULL AND n_fields >= 2),
+l AS (SELECT (CASE WHEN f1 <> '' AND rtrim(f1, ',') = '' THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(f1, ','), ',') END) AS a FROM g),
+c AS (SELECT CASE WHEN starts_with(a[1], 'm') THEN 'male' ELSE 'female' END AS gender,
+             count(*)::BIGINT AS n FROM l WHERE len(a) = 1 GROUP BY 1)
+SELECT gender, trunc(n::FLOAT * 100::FLOAT / (SELECT sum(n) FROM c)::FLOAT)::INT AS pct
+FROM c ORDER BY 1
+"""
+
+STREAMING_HOURLY_ORIGIN_COUNTS_SQL = "WITH " + IN.MESSAGES_CTE + """
+, el AS (SELECT date_trunc('hour', sent_at) AS hour_start,
+                unnest(CASE WHEN f2 <> '' AND rtrim(f2, ',') = '' THEN []::VARCHAR[]
+                            ELSE string_split(rtrim(f2, ','), ',') END) AS e
+         FROM st WHERE status = 'ok')
+SELECT hour_start,
+       (CASE WHEN e = '' THEN '?' ELSE regexp_replace(e, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') END)
+       AS origin, count(*)::BIGINT AS n
+FROM el GROUP BY 1, 2 ORDER BY 1, 2
+"""
