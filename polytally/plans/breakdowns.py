@@ -9,7 +9,7 @@ carried as flagged rows and fail the job after aggregation (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polytally.functions import text as T
@@ -175,13 +175,22 @@ def distinct_names_per_origin(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.sort_by_key(V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS), "origin")
 
 
+def shared_forms(df: DataFrame, form: str) -> DataFrame:
+    """Rows of ``df`` whose ``form`` value is shared with at least one other row.
+
+    A window over ``form``: each group holds the distinct spellings of one
+    form, a handful of rows, and the expensive ``form`` column is computed once.
+    """
+    sharing = F.count(F.lit(1)).over(Window.partitionBy(form))
+    return df.withColumn("_sharing", sharing).where(F.col("_sharing") > 1).drop("_sharing")
+
+
 def origin_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``clean_origin, origin, n``: keys whose trimmed, lower-cased form is shared by another key."""
     counts = A.count_by(L.origin_mentions_flagged(_lines(spark, tables_dir)), BAD, "origin")
     checked = V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS)
     with_clean = checked.withColumn("clean_origin", F.lower(T.trim_unicode_space("origin")))
-    shared = with_clean.groupBy("clean_origin").agg(F.count(F.lit(1)).alias("_keys")).where("_keys > 1")
-    variants = with_clean.join(shared.select("clean_origin"), "clean_origin", "left_semi")
+    variants = shared_forms(with_clean, "clean_origin")
     return A.sort_by_key(variants.select("clean_origin", "origin", "n"), "clean_origin", "origin")
 
 
@@ -216,8 +225,7 @@ def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     per_name = A.count_by(names, "name")
     folded = per_name.withColumn("folded_name", fold_name("name")).where(F.col("folded_name") != "")
-    shared = folded.groupBy("folded_name").agg(F.count(F.lit(1)).alias("_names")).where("_names > 1")
-    variants = folded.join(shared.select("folded_name"), "folded_name", "left_semi")
+    variants = shared_forms(folded, "folded_name")
     return A.sort_by_key(variants.select("folded_name", "name", "n"), "folded_name", "name")
 
 

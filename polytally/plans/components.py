@@ -42,7 +42,7 @@ def origin_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         BAD, F.explode(F.when(F.col(BAD), F.array(F.lit(None).cast("string"))).otherwise(F.col("keys"))).alias("node")
     )
     nodes = V.fail_if_flagged(flagged_nodes.distinct(), "node", L.SHORT_FOR_ORIGINS)
-    pairs = per_line.where(~F.col(BAD)).select(F.explode(origin_pairs(F.col("keys"))).alias("p"))
+    pairs = V.keep_where(per_line, ~F.col(BAD)).select(F.explode(origin_pairs(F.col("keys"))).alias("p"))
     edges = pairs.select(F.col("p.a").alias("a"), F.col("p.b").alias("b")).distinct()
     return nodes, edges
 

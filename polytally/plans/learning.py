@@ -27,6 +27,7 @@ from polytally.functions import text as T
 from polytally.operators import values as V
 from polytally.operators.joins import broadcast_if_small
 from polytally.plans import lines as L
+from polytally.session import checkpoint_root
 from polytally.sources.register import register_lines
 
 BAD = V.BAD
@@ -74,7 +75,7 @@ def is_holdout(line_id: Column | str) -> Column:
 
 def train_gender_counts(training: DataFrame) -> DataFrame:
     """``level, feature, male, female``: label counts per spelling feature."""
-    feats = _with_features(training.where(F.col("name") != ""))
+    feats = _with_features(V.keep_where(training, F.col("name") != ""))
     return feats.groupBy("level", "feature").agg(
         F.count(F.when(F.col("gender") == "male", F.lit(1))).alias("male"),
         F.count(F.when(F.col("gender") == "female", F.lit(1))).alias("female"),
@@ -83,20 +84,21 @@ def train_gender_counts(training: DataFrame) -> DataFrame:
 
 def predict_gender(names: DataFrame, counts: DataFrame) -> DataFrame:
     """``name, gender`` for every distinct ``name``: the majority label of the most
-    specific feature with training evidence (ties go to the overall majority)."""
+    specific feature with training evidence (ties go to the overall majority).
+
+    ``counts`` should be materialized (it is read for the size check, the
+    overall majority and the join)."""
     overall = counts.where(F.col("level") == len(SUFFIX_LENGTHS) + 1).select(
         (F.col("male") > F.col("female")).alias("_male_overall")
     )
     feats = _with_features(names.select("name").distinct())
     joined = feats.join(broadcast_if_small(counts), ["level", "feature"])
-    best = joined.groupBy("name").agg(
-        F.min_by(F.struct("male", "female"), F.col("level")).alias("c")
-    )
-    with_overall = best.withColumn("_male_overall", overall.scalar())
+    best = joined.groupBy("name").agg(F.min_by(F.struct("male", "female"), F.col("level")).alias("c"))
+    male_overall = overall.scalar()
     male = (F.col("c.male") > F.col("c.female")) | (
-        (F.col("c.male") == F.col("c.female")) & F.col("_male_overall")
+        (F.col("c.male") == F.col("c.female")) & male_overall
     )
-    return with_overall.select("name", F.when(male, "male").otherwise("female").alias("gender"))
+    return best.select("name", F.when(male, "male").otherwise("female").alias("gender"))
 
 
 def gender_model(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,12 +110,11 @@ def gender_model(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     labelled = labelled_names(lines)
     training = labelled.where(~is_holdout("line_id"))
     check = labelled.where(is_holdout("line_id"))
-    counts = train_gender_counts(training)
-    names = lines.select(
-        normalized_name(F.get(T.leading_fields("value", ";", 1), 0)).alias("name")
-    ).where(F.col("name") != "")
+    counts = train_gender_counts(training).checkpoint()
+    all_names = lines.select(normalized_name(F.get(T.leading_fields("value", ";", 1), 0)).alias("name"))
+    names = V.keep_where(all_names, F.col("name") != "")
     predictions = predict_gender(names, counts)
-    scored = check.where(F.col("name") != "").join(
+    scored = V.keep_where(check, F.col("name") != "").join(
         predictions.withColumnRenamed("gender", "predicted"), "name"
     )
     accuracy = scored.agg(
@@ -127,6 +128,7 @@ def gender_from_name(spark: SparkSession, tables_dir: str, metrics_path: str | N
     """``name, gender`` predicted from spelling for every name in the visible lines.
 
     With ``metrics_path`` the held-out accuracy is written there as Parquet."""
+    checkpoint_root(spark)
     predictions, accuracy = gender_model(register_lines(spark, tables_dir, ("line_id",)))
     if metrics_path:
         accuracy.write.mode("errorifexists").parquet(metrics_path)
@@ -149,17 +151,24 @@ def origin_evidence(lines: DataFrame) -> DataFrame:
 
 def names_without_origins(lines: DataFrame) -> DataFrame:
     """Distinct normalized non-empty names of lines that list no origin (``n_origins`` 0)."""
-    per_line = V.to_records(lines, {"name": L.NAME, "origins": L.ORIGINS}).where(~F.col(BAD))
-    none = per_line.where(V.value_count(L.origins_list("origins")) == 0)
-    return none.select(normalized_name("name").alias("name")).where(F.col("name") != "").distinct()
+    recs = V.to_records(lines, {"name": L.NAME, "origins": L.ORIGINS})
+    per_line = recs.select(
+        normalized_name("name").alias("name"), BAD, V.value_count(L.origins_list("origins")).alias("n")
+    )
+    none = V.keep_where(per_line, ~F.col(BAD) & (F.col("n") == 0) & (F.col("name") != ""))
+    return none.select("name").distinct()
 
 
 def suggest_origins(targets: DataFrame, evidence: DataFrame, k: int = 3) -> DataFrame:
     """``name, rank, origin, score, evidence``: up to ``k`` origins per target name.
 
     ``score`` is the origin's share of its evidence group; ``evidence`` says
-    which spelling level was used."""
-    counts = _with_features(evidence.where(F.col("name") != "")).groupBy("level", "feature", "origin").agg(
+    which spelling level was used. The ranked evidence table is materialized
+    in the checkpoint folder, then broadcast to the targets when its size check
+    passes; each target keeps the rows of its most specific level (at most
+    five levels of ``k`` rows per name).
+    """
+    counts = _with_features(V.keep_where(evidence, F.col("name") != "")).groupBy("level", "feature", "origin").agg(
         F.count(F.lit(1)).alias("n")
     )
     group = Window.partitionBy("level", "feature")
@@ -167,19 +176,23 @@ def suggest_origins(targets: DataFrame, evidence: DataFrame, k: int = 3) -> Data
         counts.withColumn("score", F.col("n") / F.sum("n").over(group))
         .withColumn("rank", F.row_number().over(group.orderBy(F.col("n").desc(), F.col("origin"))))
         .where(F.col("rank") <= k)
+        .checkpoint()
     )
-    feats = _with_features(targets)
-    joined = feats.join(broadcast_if_small(ranked), ["level", "feature"])
-    best = joined.groupBy("name").agg(F.min("level").alias("level"))
-    chosen = joined.join(best, ["name", "level"])
+    joined = _with_features(targets).join(broadcast_if_small(ranked), ["level", "feature"])
+    closest = joined.withColumn("_best", F.min("level").over(Window.partitionBy("name")))
+    chosen = closest.where(F.col("level") == F.col("_best"))
     names = F.array(*[F.lit(n) for n in LEVEL_NAMES])
     return chosen.select(
-        "name", F.col("rank").cast("int").alias("rank"), "origin", F.col("score").cast("double").alias("score"),
+        "name",
+        F.col("rank").cast("int").alias("rank"),
+        "origin",
+        F.col("score").cast("double").alias("score"),
         F.element_at(names, F.col("level") + 1).alias("evidence"),
     )
 
 
 def origin_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested origins for names listed without any, learned from names that list some."""
+    checkpoint_root(spark)
     lines = register_lines(spark, tables_dir, ())
     return suggest_origins(names_without_origins(lines), origin_evidence(lines)).orderBy("name", "rank")

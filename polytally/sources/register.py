@@ -15,7 +15,7 @@ Only the columns a job needs are selected, so Parquet scans read nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytally.functions.text import is_visible_path, strip_bom
@@ -38,6 +38,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def parse_barrier(value: Column) -> Column:
+    """``value`` itself, produced by a one-element generator.
+
+    Filters on columns parsed from a generated column stay above the
+    generator. Without it the optimizer pushes every filter on a parsed field
+    (with the whole parse copied into it) below the visible-file join and the
+    re-spreading of the input, into the scan, where it runs before the work is
+    spread over the cluster and is evaluated again by the projection above.
+    """
+    return F.explode(F.array(value))
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -86,7 +98,7 @@ def visible_lines_of(
     picked = spread(lines.select(*[c for c in lines.columns if c in need]))
     shown = visible_files(files).select("file_id")
     visible = semi_join_bounded(picked, shown, "file_id", max_broadcast_files)
-    return visible.select(*keep, strip_bom("value", "line_no").alias("value"))
+    return visible.select(*keep, parse_barrier(strip_bom("value", "line_no")).alias("value"))
 
 
 def register_lines(

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of the files at ``path`` (a file, folder or glob): ``value string``.
 
-    Bytes that are not valid UTF-8 become U+FFFD.
+    Bytes that are not valid UTF-8 become U+FFFD. ``value`` comes from a
+    one-element generator so that filters on fields parsed from it are not
+    pushed into the scan with the whole parse copied into them.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths).select(F.make_valid_utf8("value").alias("value"))
+    raw = spark.read.text(paths)
+    return raw.select(F.explode(F.array(F.make_valid_utf8("value"))).alias("value"))
 
 
 def key_value_lines(df: DataFrame, key: str, value: str) -> Column:
