@@ -42,8 +42,12 @@ def _check_sep(sep: str) -> str:
 
 
 def drop_trailing_separators(c: Column | str, sep: str) -> Column:
-    """``c`` without any run of ``sep`` at its very end (not before a final CR)."""
-    return F.regexp_replace(_col(c), re.escape(_check_sep(sep)) + "+\\z", "")
+    """``c`` without any run of ``sep`` at its very end (a final CR is not removed).
+
+    ``TRIM(TRAILING sep FROM c)``: a character scan, several times cheaper
+    than a regular expression on every line.
+    """
+    return F.rtrim(_col(c), F.lit(_check_sep(sep)))
 
 
 def split_keep_leading(c: Column | str, sep: str) -> Column:

@@ -7,6 +7,8 @@ chain of them compiles into one code-generated stage with no Python in it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +64,18 @@ def to_records(
     quoting or escaping, and extra fields are ignored.
     """
     need = max(fields.values()) + 1
-    with_parts = df.select(
+    trimmed = df.select(
+        *keep, F.col(value).alias("_line"), T.drop_trailing_separators(value, sep).alias("_kept")
+    )
+    line, kept = F.col("_line"), F.col("_kept")
+    no_fields = (kept == "") & (line != "")
+    n_fields = F.length(kept) - F.length(F.replace(kept, F.lit(sep), F.lit(""))) + 1
+    with_parts = trimmed.select(
         *keep,
-        T.leading_fields(value, sep, need).alias("_parts"),
-        F.coalesce(T.field_count(value, sep) < need, F.lit(True)).alias(flag),
+        F.when(no_fields, F.array().cast("array<string>"))
+        .otherwise(F.split(kept, re.escape(sep), need + 1))
+        .alias("_parts"),
+        F.coalesce(F.when(no_fields, F.lit(0)).otherwise(n_fields) < need, F.lit(True)).alias(flag),
     )
     return with_parts.select(
         *keep,

@@ -22,7 +22,7 @@ from polytally.operators.positions import with_positions
 from polytally.plans import lines as L
 from polytally.plans import reports as R
 from polytally.plans import sql as S
-from polytally.session import work_dir
+from polytally.session import checkpoint_root, work_dir
 from polytally.sources.register import register_lines
 from polytally.sources.text_files import key_value_lines, write_key_values
 
@@ -56,9 +56,13 @@ def origin_counts_text(spark: SparkSession, tables_dir: str, output_dir: str | N
 def report_rows(lines: DataFrame) -> DataFrame:
     """``report, key, value`` of all four register reports, from one pass over ``lines``.
 
-    Fails (before anything is returned) on a line with fewer than three
-    fields or an origins field made only of commas.
+    The aggregated counts are computed once and kept in the session's
+    checkpoint folder (a few rows per distinct key); the percentages are
+    derived from that copy, so the lines are read exactly once. Fails (before
+    anything is returned) on a line with fewer than three fields or an origins
+    field made only of commas.
     """
+    checkpoint_root(lines.sparkSession)
     prof = L.line_profile_flagged(lines)
     row = lambda report, key: F.struct(F.lit(report).alias("report"), key.cast("string").alias("key"))
     per_line = F.concat(
@@ -71,7 +75,7 @@ def report_rows(lines: DataFrame) -> DataFrame:
     bad_row = F.array(F.struct(F.lit(None).cast("string").alias("report"), F.lit(None).cast("string").alias("key")))
     exploded = prof.select(BAD, F.explode(F.when(F.col(BAD), bad_row).otherwise(per_line)).alias("r"))
     counts = exploded.groupBy(BAD, "r.report", "r.key").agg(F.count(F.lit(1)).alias("value"))
-    checked = V.fail_if_flagged(counts, "report", L.SHORT_OR_NO_FIRST_ORIGIN)
+    checked = V.fail_if_flagged(counts, "report", L.SHORT_OR_NO_FIRST_ORIGIN).checkpoint()
     genders = checked.where(F.col("report") == "gender")
     total = genders.agg(F.sum("value").cast("long")).scalar()
     pct = genders.select(
@@ -97,15 +101,13 @@ def write_report_rows(rows: DataFrame, output_dir: str) -> None:
 def name_report_bundle(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """``report, key, value`` of the four register reports from one read of the lines.
 
-    With ``output_dir`` the rows are first computed and kept in the session's
-    checkpoint folder (so a failing report writes nothing) and then written,
-    one folder per report.
+    With ``output_dir`` the rows, already computed and kept in the session's
+    checkpoint folder (so a failing report writes nothing), are written one
+    folder per report.
     """
     rows = report_rows(register_lines(spark, tables_dir, ()))
     if output_dir:
-        kept = rows.checkpoint()
-        write_report_rows(kept, output_dir)
-        return kept.orderBy("report", "key")
+        write_report_rows(rows, output_dir)
     return rows.orderBy("report", "key")
 
 
@@ -120,8 +122,7 @@ def run_report(spark: SparkSession, report: str, lines: DataFrame, output_dir: s
     elif report == "gender_pct":
         write_key_values(R.gender_percentage_of(lines), output_dir, "gender", "pct")
     elif report == "bundle":
-        rows = report_rows(lines).checkpoint()
-        write_report_rows(rows, output_dir)
+        write_report_rows(report_rows(lines), output_dir)
     else:
         raise ValueError(f"unknown report {report!r}; expected one of {REPORTS + ('bundle',)}")
 

@@ -42,14 +42,37 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "polyt
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; it must be set (to a shared folder on a cluster)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+# Where a session without ``spark.checkpoint.dir`` (a local test session)
+# records the folder chosen by :func:`default_checkpoint_dir`.
+FALLBACK_KEY = "polytally.checkpoint.dir"
+
+
+def default_checkpoint_dir(spark: SparkSession, path: str) -> str:
+    """Use ``path`` for checkpoints and stored tables unless the session names a folder.
+
+    ``spark.checkpoint.dir`` is a static setting; on a cluster it names the
+    shared folder and is kept. Only an unset session (tests, local runs) gets
+    ``path``.
+    """
+    if not _configured_root(spark):
+        spark.conf.set(FALLBACK_KEY, path)
+    return checkpoint_root(spark)
+
+
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None
     )
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``); it must be set,
+    to a shared folder on a cluster. Also makes it the folder of ``checkpoint()``."""
+    root = _configured_root(spark) or spark.conf.get(FALLBACK_KEY, None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

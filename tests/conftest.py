@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from polytally.session import local_session
+from polytally.session import default_checkpoint_dir, local_session
 
 TABLES = ("name_files", "name_lines", "inbox_lines", "name_records")
 
@@ -25,8 +25,7 @@ def sf_dir(sf: str) -> str:
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="polytally-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    default_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-"))
     yield session
 
 
