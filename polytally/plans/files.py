@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from polytally.functions.text import is_visible_path, strip_bom
 from polytally.operators import aggregates as A
+from polytally.operators.joins import broadcast_if_small, semi_join_bounded
 from polytally.sources.register import file_line_counts, name_files, name_lines, visible_files
 
 
@@ -76,10 +77,12 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     fingerprint with the first file of their group; each candidate is then
     verified line by line against that original (a join on
     ``(original_file_id, line_no)``, so copies never pair with each other).
+    Only lines of candidates and of their originals are shuffled for the
+    check; fingerprints are per-file partial aggregates.
     """
     files = visible_files(name_files(spark, tables_dir)).select("file_id", "delivered_at")
     lines = name_lines(spark, tables_dir).select("file_id", "line_no", "value")
-    lines = lines.join(files.select("file_id"), "file_id", "left_semi").select(
+    lines = semi_join_bounded(lines, files, "file_id").select(
         "file_id", "line_no", strip_bom("value", "line_no").alias("value")
     )
     prints = content_fingerprints(lines).join(files, "file_id")
@@ -90,8 +93,9 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = prints.join(firsts, ["n_lines", "h1", "h2"]).where(
         F.col("file_id") != F.col("original_file_id")
     ).select("file_id", "original_file_id", "n_lines")
-    cand_lines = lines.join(candidates, "file_id")
-    orig_lines = lines.select(
+    cand_lines = lines.join(broadcast_if_small(candidates), "file_id")
+    originals = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
+    orig_lines = semi_join_bounded(lines, originals, "file_id").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("value").alias("original_value")
     )
     matched = (

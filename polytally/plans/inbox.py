@@ -96,16 +96,23 @@ def inbox_count_by_origin(
 ) -> DataFrame:
     """``origin, n`` over usable messages, each message once.
 
-    With ``quarantine_path`` the unusable messages are first written there as
-    Parquet (a new folder); they never fail the job.
+    Copies of a message are equal rows, so each row is classified and its
+    origin keys are extracted before deduplication: the shuffle on ``msg_id``
+    then carries a short key array instead of the raw line, which can be
+    kilobytes of junk. With ``quarantine_path`` the unusable messages are first
+    written there as Parquet (a new folder); they never fail the job.
     """
-    messages = dedupe_messages(
-        inbox_lines(spark, tables_dir).select("msg_id", "sender", "received_at", "value")
-    )
-    classified = classify(messages)
+    inbox = inbox_lines(spark, tables_dir).select("msg_id", "sender", "received_at", "value")
     if quarantine_path:
-        quarantine_of(classified).write.mode("errorifexists").parquet(quarantine_path)
-    return A.sort_by_key(origin_counts_of_messages(usable_of(classified)), "origin")
+        quarantine_of(classify(dedupe_messages(inbox))).write.mode("errorifexists").parquet(quarantine_path)
+    status = message_status("value")
+    origins = F.get(T.leading_fields("value", ";", 3), 2)
+    keyed = inbox.select(
+        "msg_id", F.when(status == "ok", L.origin_keys(origins)).alias("keys")
+    )
+    usable = dedupe_messages(keyed).where(F.col("keys").isNotNull())
+    mentions = usable.select(F.explode("keys").alias("origin"))
+    return A.sort_by_key(A.count_by(mentions, "origin"), "origin")
 
 
 # ------------------------------------------------------------ reference SQL
