@@ -12,12 +12,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs assume; all are standard Spark SQL options.
+# Settings the jobs assume; all are standard Spark SQL options. Streaming
+# dedupe state is kept in RocksDB (on local disk, checkpointed to the shared
+# folder) rather than in executor memory, so millions of message ids fit.
 SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
