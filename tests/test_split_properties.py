@@ -32,7 +32,7 @@ def count_model(parts: list[str]) -> int | None:
     return 0 if parts[0] == "" else len(parts)
 
 
-FIELD = st.text(alphabet=["a", "B", ",", ";", " ", "\t", " ", "?", "é"], max_size=12)
+FIELD = st.text(alphabet=["a", "B", ",", ";", " ", "\t", "\u00a0", "?", "\u00e9"], max_size=12)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
