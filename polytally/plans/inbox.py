@@ -78,17 +78,21 @@ def dedupe_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_inbox_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``msg_id, n_fields, status`` for each message."""
-    messages = dedupe_messages(inbox_lines(spark, tables_dir).select("msg_id", "value"))
-    return A.sort_by_key(classify(messages).select("msg_id", "n_fields", "status"), "msg_id")
+    """``msg_id, n_fields, status`` for each message.
+
+    Copies are equal rows, so each row is classified first and only
+    ``(msg_id, n_fields, status)`` crosses the deduplication shuffle."""
+    inbox = inbox_lines(spark, tables_dir).select("msg_id", "value")
+    classified = classify(inbox).select("msg_id", "n_fields", "status")
+    return A.sort_by_key(dedupe_messages(classified), "msg_id")
 
 
 def inbox_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages the origin reports cannot use, with their raw value and the reason."""
-    messages = dedupe_messages(
-        inbox_lines(spark, tables_dir).select("msg_id", "sender", "received_at", "value")
-    )
-    return A.sort_by_key(quarantine_of(classify(messages)), "msg_id")
+    """Messages the origin reports cannot use, with their raw value and the reason.
+
+    Rows are classified before deduplication, so only unusable messages are shuffled."""
+    inbox = inbox_lines(spark, tables_dir).select("msg_id", "sender", "received_at", "value")
+    return A.sort_by_key(dedupe_messages(quarantine_of(classify(inbox))), "msg_id")
 
 
 def inbox_count_by_origin(
@@ -104,7 +108,7 @@ def inbox_count_by_origin(
     """
     inbox = inbox_lines(spark, tables_dir).select("msg_id", "sender", "received_at", "value")
     if quarantine_path:
-        quarantine_of(classify(dedupe_messages(inbox))).write.mode("errorifexists").parquet(quarantine_path)
+        dedupe_messages(quarantine_of(classify(inbox))).write.mode("errorifexists").parquet(quarantine_path)
     status = message_status("value")
     origins = F.get(T.leading_fields("value", ";", 3), 2)
     keyed = inbox.select(
