@@ -231,18 +231,18 @@ def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-_MENTION_ROWS = "WITH " + S.VISIBLE_LINES_CTE + f"""
+MENTION_ROWS_SQL = "WITH " + S.VISIBLE_LINES_CTE + f"""
 , m AS (SELECT line_id, file_id, f[1] AS name, {S.gender_label(S.split_list('f[2]'))} AS gender,
                unnest({S.split_list('f[3]')}) AS e FROM fields),
 k AS (SELECT line_id, file_id, name, gender, {S.clean_key('e')} AS origin FROM m)
 """
 
-GENDER_COUNTS_BY_ORIGIN_SQL = _MENTION_ROWS + """
+GENDER_COUNTS_BY_ORIGIN_SQL = MENTION_ROWS_SQL + """
 SELECT origin, gender, count(*)::BIGINT AS n FROM k WHERE gender IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
 
-GENDER_PERCENTAGE_BY_ORIGIN_SQL = _MENTION_ROWS + """
+GENDER_PERCENTAGE_BY_ORIGIN_SQL = MENTION_ROWS_SQL + """
 , c AS (SELECT origin, gender, count(*)::BIGINT AS n FROM k WHERE gender IS NOT NULL GROUP BY 1, 2)
 SELECT origin, gender, n, (n * 100 // sum(n) OVER (PARTITION BY origin))::INT AS pct
 FROM c ORDER BY 1, 2
@@ -261,30 +261,30 @@ SELECT gender, (CASE WHEN a[1] = '' THEN 0 ELSE len(a) END)::INT AS n_origins, c
 FROM g WHERE gender IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
 
-ORIGIN_PAIR_COUNTS_SQL = _MENTION_ROWS + """
+ORIGIN_PAIR_COUNTS_SQL = MENTION_ROWS_SQL + """
 , d AS (SELECT DISTINCT line_id, origin FROM k WHERE origin <> '?')
 SELECT a.origin AS origin_a, b.origin AS origin_b, count(*)::BIGINT AS n
 FROM d a JOIN d b ON a.line_id = b.line_id AND a.origin < b.origin
 GROUP BY 1, 2 ORDER BY 1, 2
 """
 
-ORIGIN_COUNTS_PER_FILE_SQL = _MENTION_ROWS + """
+ORIGIN_COUNTS_PER_FILE_SQL = MENTION_ROWS_SQL + """
 SELECT file_id, origin, count(*)::BIGINT AS n FROM k GROUP BY 1, 2 ORDER BY 1, 2
 """
 
-ORIGIN_COUNTS_PER_SENDER_SQL = _MENTION_ROWS + """
+ORIGIN_COUNTS_PER_SENDER_SQL = MENTION_ROWS_SQL + """
 SELECT nf.sender, k.origin, count(*)::BIGINT AS n
 FROM k JOIN name_files nf ON k.file_id = nf.file_id GROUP BY 1, 2 ORDER BY 1, 2
 """
 
-TOP_ORIGINS_SQL = _MENTION_ROWS + """
+TOP_ORIGINS_SQL = MENTION_ROWS_SQL + """
 , c AS (SELECT origin, count(*)::BIGINT AS n FROM k GROUP BY 1)
 SELECT rank::INT AS rank, origin, n FROM (
   SELECT row_number() OVER (ORDER BY n DESC, origin ASC) AS rank, origin, n FROM c)
 WHERE rank <= 10 ORDER BY rank
 """
 
-DISTINCT_NAMES_PER_ORIGIN_SQL = _MENTION_ROWS + """
+DISTINCT_NAMES_PER_ORIGIN_SQL = MENTION_ROWS_SQL + """
 SELECT origin, count(DISTINCT name)::BIGINT AS names FROM k GROUP BY 1 ORDER BY 1
 """
 
@@ -313,7 +313,7 @@ d AS (SELECT DISTINCT line_id, CASE WHEN k = '' OR k = '?' THEN '?' ELSE k END A
 SELECT origin, count(*)::BIGINT AS n FROM d GROUP BY 1 ORDER BY 1
 """
 
-ORIGIN_LABEL_VARIANTS_SQL = _MENTION_ROWS + f"""
+ORIGIN_LABEL_VARIANTS_SQL = MENTION_ROWS_SQL + f"""
 , c AS (SELECT origin, count(*)::BIGINT AS n FROM k GROUP BY 1),
 v AS (SELECT lower(regexp_replace(origin, {_UNICODE_TRIM}, '', 'g')) AS clean_origin, origin, n FROM c)
 SELECT clean_origin, origin, n FROM v

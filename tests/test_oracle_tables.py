@@ -51,3 +51,28 @@ def test_table_job_matches_reference_sql(spark, sf, job, sql):
     want = duck(d).execute(sql).fetchall()
     assert len(got) == len(want)
     assert canon(got) == canon(want)
+
+
+from polytally.plans import arrivals as AR
+
+ARRIVAL_CASES = [
+    (AR.late_lines_per_file, AR.LATE_LINES_PER_FILE_SQL),
+    (AR.inbox_delay_by_sender, AR.INBOX_DELAY_BY_SENDER_SQL),
+    (AR.origin_share_by_sender, AR.ORIGIN_SHARE_BY_SENDER_SQL),
+]
+
+
+def close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and abs(a - b) <= 1e-6 * max(1.0, abs(b))
+    return a == b
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", ARRIVAL_CASES, ids=[c[0].__name__ for c in ARRIVAL_CASES])
+def test_arrival_job_matches_reference_sql(spark, sf, job, sql):
+    d = sf_dir(sf)
+    got = canon(rows_of(job(spark, d)))
+    want = canon(duck(d).execute(sql).fetchall())
+    assert len(got) == len(want)
+    assert all(all(close(x, y) for x, y in zip(g, w)) for g, w in zip(got, want))
