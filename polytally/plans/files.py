@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from polytally.functions.text import is_visible_path, strip_bom
 from polytally.operators import aggregates as A
-from polytally.operators.joins import broadcast_if_small, semi_join_bounded
+from polytally.operators.joins import join_bounded, semi_join_bounded
+from polytally.session import checkpoint_root
 from polytally.sources.register import file_line_counts, name_files, name_lines, visible_files
 
 
@@ -74,12 +76,15 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_id, original_file_id``: read files whose lines repeat an earlier file's.
 
     Files order by ``delivered_at`` then ``file_id``. Candidates share a content
-    fingerprint with the first file of their group; each candidate is then
-    verified line by line against that original (a join on
-    ``(original_file_id, line_no)``, so copies never pair with each other).
-    Only lines of candidates and of their originals are shuffled for the
-    check; fingerprints are per-file partial aggregates.
+    fingerprint with the first file of their group. The per-file candidate
+    table is checkpointed, so the fingerprint pass over the lines runs once.
+    Each candidate is then verified line by line in one more pass: the lines of
+    candidates and originals are tagged with their group's original and
+    shuffled on ``(original_file_id, line_no)``, where every candidate line is
+    compared with the original's line (a window over that key, so copies never
+    pair with each other and a file copied many times is streamed, not paired).
     """
+    checkpoint_root(spark)
     files = visible_files(name_files(spark, tables_dir)).select("file_id", "delivered_at")
     lines = name_lines(spark, tables_dir).select("file_id", "line_no", "value")
     lines = semi_join_bounded(lines, files, "file_id").select(
@@ -90,19 +95,36 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     firsts = prints.groupBy("n_lines", "h1", "h2").agg(
         F.min_by("file_id", order).alias("original_file_id")
     )
-    candidates = prints.join(firsts, ["n_lines", "h1", "h2"]).where(
-        F.col("file_id") != F.col("original_file_id")
-    ).select("file_id", "original_file_id", "n_lines")
-    cand_lines = lines.join(broadcast_if_small(candidates), "file_id")
-    originals = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
-    orig_lines = semi_join_bounded(lines, originals, "file_id").select(
-        F.col("file_id").alias("original_file_id"), "line_no", F.col("value").alias("original_value")
+    candidates = (
+        prints.join(firsts, ["n_lines", "h1", "h2"])
+        .where(F.col("file_id") != F.col("original_file_id"))
+        .select("file_id", "original_file_id", "n_lines")
+        .checkpoint()
     )
-    matched = (
-        cand_lines.join(orig_lines, ["original_file_id", "line_no"])
-        .where(F.col("value") == F.col("original_value"))
-        .groupBy("file_id", "original_file_id", "n_lines")
-        .agg(F.count(F.lit(1)).alias("equal_lines"))
+    # A file has one fingerprint, so it is either a candidate or the original
+    # of its group: the tag table is unique on file_id.
+    tags = candidates.select("file_id", "original_file_id", "n_lines", F.lit(False).alias("is_original"))
+    tags = tags.unionByName(
+        candidates.select(
+            F.col("original_file_id").alias("file_id"),
+            "original_file_id",
+            F.lit(None).cast("long").alias("n_lines"),
+            F.lit(True).alias("is_original"),
+        ).distinct()
+    )
+    tagged = join_bounded(lines, tags, "file_id")
+    same_line = Window.partitionBy("original_file_id", "line_no")
+    original_value = F.max(F.when(F.col("is_original"), F.col("value"))).over(same_line)
+    original_lines = F.count_if(F.col("is_original")).over(same_line)
+    compared = tagged.select(
+        "file_id",
+        "original_file_id",
+        "n_lines",
+        "is_original",
+        ((original_lines == 1) & (F.col("value") == original_value)).alias("equal"),
+    ).where(~F.col("is_original"))
+    matched = compared.groupBy("file_id", "original_file_id", "n_lines").agg(
+        F.count_if("equal").alias("equal_lines")
     )
     verified = matched.where(F.col("equal_lines") == F.col("n_lines"))
     return A.sort_by_key(verified.select("file_id", "original_file_id"), "file_id")

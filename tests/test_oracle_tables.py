@@ -76,3 +76,67 @@ def test_arrival_job_matches_reference_sql(spark, sf, job, sql):
     want = canon(duck(d).execute(sql).fetchall())
     assert len(got) == len(want)
     assert all(all(close(x, y) for x, y in zip(g, w)) for g, w in zip(got, want))
+
+
+def test_redelivered_files_match_brute_force(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    def at(hours):
+        return dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hours)
+
+    base = ["x;m;fr", "y;f;de"]
+    # file_id: (path, delivered after hours, lines in order of line_no)
+    layout = {
+        1: ("in/one.txt", 1, base),
+        2: ("in/two.txt", 2, base),
+        3: ("in/three.txt", 2, ["\ufeff" + base[0], base[1]]),
+        4: ("in/four.txt", 3, [base[0], "y;f;DE"]),
+        5: ("in/_hidden.txt", 0, base),
+        6: ("in/six.txt", 4, ["z;f;it"]),
+        7: ("in/seven.txt", 4, ["z;f;it"]),
+        8: ("in/eight.txt", 5, []),
+        9: ("in/nine.txt", 6, []),
+        10: ("in/ten.txt", 7, [base[1], base[0]]),
+        11: ("in/eleven.txt", 8, base[:1]),
+        12: ("in/twelve.txt", 0.5, base),
+        13: ("in/.dot.txt", 9, ["z;f;it"]),
+    }
+    files = pa.table(
+        {
+            "file_id": pa.array(list(layout), pa.int64()),
+            "file_path": [p for p, _, _ in layout.values()],
+            "sender": ["reg"] * len(layout),
+            "delivered_at": pa.array([at(h) for _, h, _ in layout.values()], pa.timestamp("us", tz="UTC")),
+            "declared_lines": pa.array([len(v) for _, _, v in layout.values()], pa.int64()),
+        }
+    )
+    rows = [(f, i + 1, v) for f, (_, _, vs) in layout.items() for i, v in enumerate(vs)]
+    lines = pa.table(
+        {
+            "line_id": pa.array(range(len(rows)), pa.int64()),
+            "file_id": pa.array([r[0] for r in rows], pa.int64()),
+            "line_no": pa.array([r[1] for r in rows], pa.int32()),
+            "value": [r[2] for r in rows],
+            "received_at": pa.array([at(10)] * len(rows), pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(files, f"{scratch}/name_files.parquet")
+    pq.write_table(lines, f"{scratch}/name_lines.parquet")
+
+    def content(vs):
+        return tuple(v.removeprefix("\ufeff") if i == 0 else v for i, v in enumerate(vs))
+
+    visible = [f for f, (p, _, _) in layout.items() if not p.split("/")[-1].startswith(("_", "."))]
+    ordered = sorted(visible, key=lambda f: (layout[f][1], f))
+    expected = []
+    for pos, f in enumerate(ordered):
+        if not layout[f][2]:
+            continue
+        earlier = [g for g in ordered[:pos] if content(layout[g][2]) == content(layout[f][2])]
+        if earlier:
+            expected.append((f, earlier[0]))
+    assert expected == [(1, 12), (2, 12), (3, 12), (7, 6)]
+    assert rows_of(FL.redelivered_files(spark, scratch)) == expected
