@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polytally.functions import text as T
 from polytally.functions.arith import pct_float32
 from polytally.operators import values as V
 from polytally.operators.positions import with_positions
@@ -63,18 +64,39 @@ def report_rows(lines: DataFrame) -> DataFrame:
     field made only of commas.
     """
     checkpoint_root(lines.sparkSession)
-    prof = L.line_profile_flagged(lines)
-    row = lambda report, key: F.struct(F.lit(report).alias("report"), key.cast("string").alias("key"))
-    per_line = F.concat(
-        F.transform("keys", lambda k: row("origin", k)),
-        F.array(row("origin_count", F.col("n_origins"))),
-        F.when(F.col("gender").isNotNull(), F.array(row("gender", F.col("gender")))).otherwise(
-            F.array().cast("array<struct<report:string,key:string>>")
-        ),
+    recs = V.to_records(lines, {"genders": L.GENDERS, "origins": L.ORIGINS})
+    split = recs.select(BAD, L.origins_list("origins").alias("_el"), L.gender_label("genders").alias("gender"))
+    counted = split.select(
+        BAD, "_el", F.size("_el").alias("_n"), V.value_count("_el").alias("n_origins"), "gender"
+    )
+    # Every line becomes one array: its raw origin elements, then its number
+    # of origins, then its gender label when it has one. A plain posexplode
+    # (no per-element lambda) tells the reports apart by position, and the
+    # origin keys are cleaned after the explode, inside generated code.
+    tokens = F.concat(
+        "_el",
+        F.array(F.col("n_origins").cast("string")),
+        F.when(F.col("gender").isNotNull(), F.array("gender")).otherwise(F.array().cast("array<string>")),
+    )
+    bad = F.col(BAD) | F.col("n_origins").isNull()
+    exploded = counted.select(
+        bad.alias(BAD),
+        "_n",
+        F.posexplode(F.when(bad, F.array(F.lit(None).cast("string"))).otherwise(tokens)).alias("_pos", "_tok"),
+    )
+    code = (
+        F.when(F.col(BAD), F.lit(None))
+        .when(F.col("_pos") < F.col("_n"), F.lit(0))
+        .when(F.col("_pos") == F.col("_n"), F.lit(1))
+        .otherwise(F.lit(2))
+    )
+    keyed = exploded.select(BAD, code.cast("tinyint").alias("_code"), "_tok")
+    key = F.when(F.col("_code") == 0, T.clean_key("_tok")).otherwise(F.col("_tok"))
+    coded = keyed.groupBy(BAD, "_code", key.alias("key")).agg(F.count(F.lit(1)).alias("value"))
+    names = F.array(*[F.lit(r) for r in ("origin", "origin_count", "gender")])
+    counts = coded.select(
+        BAD, F.element_at(names, F.col("_code").cast("int") + 1).alias("report"), "key", "value"
     )
-    bad_row = F.array(F.struct(F.lit(None).cast("string").alias("report"), F.lit(None).cast("string").alias("key")))
-    exploded = prof.select(BAD, F.explode(F.when(F.col(BAD), bad_row).otherwise(per_line)).alias("r"))
-    counts = exploded.groupBy(BAD, "r.report", "r.key").agg(F.count(F.lit(1)).alias("value"))
     checked = V.fail_if_flagged(counts, "report", L.SHORT_OR_NO_FIRST_ORIGIN).checkpoint()
     genders = checked.where(F.col("report") == "gender")
     total = genders.agg(F.sum("value").cast("long")).scalar()
