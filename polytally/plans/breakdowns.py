@@ -31,10 +31,9 @@ def _lines(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
 def _labelled_mentions(lines: DataFrame) -> DataFrame:
     """``origin, gender, _bad`` per origin element of each line (3 fields required)."""
     recs = V.to_records(lines, {"genders": L.GENDERS, "origins": L.ORIGINS})
-    arr = F.when(F.col(BAD), F.array(F.lit(None).cast("string"))).otherwise(L.origin_keys("origins"))
-    return recs.select(
-        L.gender_label("genders").alias("gender"), BAD, F.explode(arr).alias("origin")
-    )
+    arr = F.when(F.col(BAD), F.array(F.lit(None).cast("string"))).otherwise(L.origins_list("origins"))
+    exploded = recs.select(L.gender_label("genders").alias("gender"), BAD, F.explode(arr).alias("_element"))
+    return exploded.select("gender", BAD, F.when(~F.col(BAD), T.clean_key("_element")).alias("origin"))
 
 
 # ------------------------------------------------------------------ gender x origin

@@ -60,7 +60,8 @@ def usable_of(classified: DataFrame) -> DataFrame:
 def origin_mentions_of_messages(usable: DataFrame, *keys: str) -> DataFrame:
     """``keys..., origin``: one row per origin element (field 2) of usable messages."""
     parts = usable.select(*keys, F.get(T.leading_fields("value", ";", 3), 2).alias("origins"))
-    return parts.select(*keys, F.explode(L.origin_keys("origins")).alias("origin"))
+    elements = parts.select(*keys, F.explode(L.origins_list("origins")).alias("_element"))
+    return elements.select(*keys, T.clean_key("_element").alias("origin"))
 
 
 def origin_counts_of_messages(usable: DataFrame, *keys: str) -> DataFrame:

@@ -114,15 +114,15 @@ def gender_labels_flagged(lines: DataFrame, keep: tuple[str, ...] = (), need: in
 def line_profile_flagged(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Everything the four register reports need from a line, in one pass.
 
-    Columns: ``keep``, ``name``, ``keys`` (cleaned origin keys in order),
-    ``n_origins``, ``gender`` (null unless single-gender) and ``_bad`` (a line
+    Columns: ``keep``, ``name``, ``n_elements`` (origin elements, each one
+    mention), ``n_origins``, ``gender`` (null unless single-gender) and ``_bad`` (a line
     with fewer than three fields, or an origins field of only commas).
     """
     recs = V.to_records(lines, {"name": NAME, "genders": GENDERS, "origins": ORIGINS}, keep=keep)
     prof = recs.select(
         *keep,
         "name",
-        origin_keys("origins").alias("keys"),
+        F.size(origins_list("origins")).alias("n_elements"),
         V.value_count(origins_list("origins")).alias("n_origins"),
         gender_label("genders").alias("gender"),
         BAD,

@@ -112,7 +112,7 @@ def name_line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     prof = L.line_profile_flagged(register_lines(spark, tables_dir, ()))
     totals = prof.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.size("keys")), F.lit(0)).cast("long").alias("mentions"),
+        F.coalesce(F.sum("n_elements"), F.lit(0)).cast("long").alias("mentions"),
         F.count(F.when(F.col("n_origins") == 0, F.lit(1))).alias("no_origin_lines"),
         F.count("gender").alias("single_gender_lines"),
         F.coalesce(F.max(BAD), F.lit(False)).alias(BAD),
