@@ -6,10 +6,14 @@
 * ``inbox_delay_by_sender``: per registry, inbox messages (each once), those
   received more than an hour after they were sent, and the longest delay;
   this sizes the dedupe horizon of the streaming jobs;
+* ``inbox_delay_quantiles``: per registry, approximate median, 90th and 99th
+  percentile of the inbox delay, which the maximum alone overstates when a
+  few messages arrive very late;
 * ``origin_share_by_sender``: for each origin key, each registry's exact
   truncated share of its mentions, to compare registries of different size.
 
-All three are per-key partial aggregations; the only joins are between
+All are per-key partial aggregations (the quantiles through Spark's
+fixed-size quantile summaries, merged across tasks); the only joins are between
 aggregated per-file rows and the (size-checked) file table.
 """
 
@@ -28,6 +32,12 @@ from polytally.sources.register import inbox_lines, name_files, name_lines, visi
 # file's delivery or its sending time (in microseconds, exact integers).
 LATE_AFTER_US = 3_600_000_000
 
+# Delay quantiles reported per registry, and the accuracy of Spark's
+# percentile_approx: a returned value's rank is within messages / accuracy of
+# the exact rank.
+DELAY_QUANTILES = (0.5, 0.9, 0.99)
+QUANTILE_ACCURACY = 10_000
+
 
 def _micros_between(later: str, earlier: str) -> F.Column:
     return F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))
@@ -63,6 +73,28 @@ def inbox_delay_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sort_by_key(stats, "sender")
 
 
+def inbox_delay_quantiles(
+    spark: SparkSession, tables_dir: str, accuracy: int = QUANTILE_ACCURACY
+) -> DataFrame:
+    """``sender, messages, p50_delay_us, p90_delay_us, p99_delay_us`` over distinct inbox messages.
+
+    Each copy of a resent message is counted once (copies repeat the sending
+    and receiving times). Values are delays in microseconds that occur in the
+    data, at ranks within ``messages / accuracy`` of the exact quantiles.
+    """
+    messages = IN.dedupe_messages(inbox_lines(spark, tables_dir).select("msg_id", "sender", "sent_at", "received_at"))
+    delay = _micros_between("received_at", "sent_at")
+    stats = messages.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.percentile_approx(delay, list(DELAY_QUANTILES), accuracy).alias("_q"),
+    )
+    names = [f"p{round(q * 100)}_delay_us" for q in DELAY_QUANTILES]
+    return A.sort_by_key(
+        stats.select("sender", "messages", *[F.get("_q", i).alias(n) for i, n in enumerate(names)]),
+        "sender",
+    )
+
+
 def origin_share_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``origin, sender, n, pct``: each registry's exact truncated share of an origin's mentions."""
     per_sender = B.origin_counts_per_sender(spark, tables_dir)

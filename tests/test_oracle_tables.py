@@ -140,3 +140,21 @@ def test_redelivered_files_match_brute_force(spark, scratch):
             expected.append((f, earlier[0]))
     assert expected == [(1, 12), (2, 12), (3, 12), (7, 6)]
     assert rows_of(FL.redelivered_files(spark, scratch)) == expected
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_inbox_delay_quantiles_within_rank_bound(spark, sf):
+    import pandas as pd
+
+    inbox = pd.read_parquet(f"{sf_dir(sf)}/inbox_lines.parquet").drop_duplicates("msg_id")
+    inbox["delay"] = (inbox["received_at"] - inbox["sent_at"]) // pd.Timedelta(microseconds=1)
+    got = rows_of(AR.inbox_delay_quantiles(spark, sf_dir(sf), accuracy=1000))
+    assert [r[0] for r in got] == sorted(inbox["sender"].unique())
+    for sender, messages, *values in got:
+        delays = inbox.loc[inbox["sender"] == sender, "delay"]
+        assert messages == len(delays)
+        slack = messages / 1000 + 1
+        for q, v in zip(AR.DELAY_QUANTILES, values):
+            assert v in set(delays)
+            below, upto = int((delays < v).sum()), int((delays <= v).sum())
+            assert below <= q * messages + slack and upto >= q * messages - slack
