@@ -102,8 +102,8 @@ def inbox_count_by_origin(
     """``origin, n`` over usable messages, each message once.
 
     Copies of a message are equal rows, so each row is classified and its
-    origin keys are extracted before deduplication: the shuffle on ``msg_id``
-    then carries a short key array instead of the raw line, which can be
+    origin elements are extracted before deduplication: the shuffle on
+    ``msg_id`` then carries a short element array instead of the raw line, which can be
     kilobytes of junk. With ``quarantine_path`` the unusable messages are first
     written there as Parquet (a new folder); they never fail the job.
     """
@@ -113,10 +113,11 @@ def inbox_count_by_origin(
     status = message_status("value")
     origins = F.get(T.leading_fields("value", ";", 3), 2)
     keyed = inbox.select(
-        "msg_id", F.when(status == "ok", L.origin_keys(origins)).alias("keys")
+        "msg_id", F.when(status == "ok", L.origins_list(origins)).alias("elements")
     )
-    usable = dedupe_messages(keyed).where(F.col("keys").isNotNull())
-    mentions = usable.select(F.explode("keys").alias("origin"))
+    usable = dedupe_messages(keyed).where(F.col("elements").isNotNull())
+    elements = usable.select(F.explode("elements").alias("_element"))
+    mentions = elements.select(T.clean_key("_element").alias("origin"))
     return A.sort_by_key(A.count_by(mentions, "origin"), "origin")
 
 
