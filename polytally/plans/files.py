@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from polytally.functions.arith import pct_exact
 from polytally.functions.text import is_visible_path, strip_bom
 from polytally.operators import aggregates as A
 from polytally.operators.joins import join_bounded, semi_join_bounded
@@ -130,6 +131,63 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sort_by_key(verified.select("file_id", "original_file_id"), "file_id")
 
 
+def redelivered_line_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_id, lines, repeated_lines, pct, source_file_id, source_lines`` per read file
+    that repeats lines of earlier files.
+
+    A line is repeated when an earlier file (by ``delivered_at``, then
+    ``file_id``) holds a line with the same value (a leading U+FEFF on line 1
+    removed). ``pct`` is the exact truncated share of repeated lines;
+    ``source_file_id`` is the earlier file that first held most of them (ties:
+    the earlier file), with ``source_lines`` of them. Files without repeated
+    lines give no row; complete copies are also listed by
+    :func:`redelivered_files`.
+
+    Lines are first counted per ``(file_id, value)`` (a partial aggregation,
+    so a value repeated on millions of lines costs one row per file and
+    task); one shuffle on the value then gives every such row its value's
+    first file (a window whose group holds one row per file with that value),
+    and one aggregation per file sums them. No pair of files is formed.
+    """
+    files = visible_files(name_files(spark, tables_dir)).select("file_id", "delivered_at")
+    lines = name_lines(spark, tables_dir).select("file_id", "line_no", "value")
+    lines = semi_join_bounded(lines, files, "file_id").select(
+        "file_id", strip_bom("value", "line_no").alias("value")
+    )
+    per_value = join_bounded(
+        lines.groupBy("file_id", "value").agg(F.count(F.lit(1)).alias("n")), files, "file_id"
+    )
+    first = F.min(F.struct("delivered_at", "file_id")).over(Window.partitionBy("value"))
+    marked = per_value.select("file_id", "n", first.alias("_src"))
+    by_source = marked.groupBy("file_id", "_src").agg(F.sum("n").alias("n"))
+    repeat = F.col("_src.file_id") != F.col("file_id")
+    # Most lines first; among equals the earlier source (negated order keys).
+    # The file's own row (its new lines) has no rank and is never chosen.
+    best = F.when(
+        repeat,
+        F.struct(
+            F.col("n").alias("n"),
+            (-F.unix_micros("_src.delivered_at")).alias("_at"),
+            (-F.col("_src.file_id")).alias("_id"),
+        ),
+    )
+    per_file = by_source.groupBy("file_id").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(repeat, F.col("n"))).alias("repeated_lines"),
+        F.max_by("_src.file_id", best).alias("source_file_id"),
+        F.max(best).getField("n").alias("source_lines"),
+    )
+    out = per_file.where(F.col("repeated_lines").isNotNull()).select(
+        "file_id",
+        F.col("lines").cast("long").alias("lines"),
+        F.col("repeated_lines").cast("long").alias("repeated_lines"),
+        pct_exact("repeated_lines", "lines").cast("int").alias("pct"),
+        "source_file_id",
+        F.col("source_lines").cast("long").alias("source_lines"),
+    )
+    return A.sort_by_key(out, "file_id")
+
+
 # ------------------------------------------------------------ reference SQL
 
 _VISIBLE_FILES = """
@@ -166,3 +224,22 @@ r AS (SELECT c.file_id, c.body, vf.delivered_at,
       FROM c JOIN vf USING (file_id))
 SELECT file_id, orig AS original_file_id FROM r WHERE file_id <> orig ORDER BY 1
 """
+
+REDELIVERED_LINE_OVERLAP_SQL = "WITH " + _VISIBLE_FILES + """
+, l AS (SELECT file_id,
+               CASE WHEN line_no = 1 AND starts_with(value, chr(65279)) THEN substr(value, 2)
+                    ELSE value END AS value
+        FROM name_lines WHERE file_id IN (SELECT file_id FROM vf)),
+fv AS (SELECT l.file_id, l.value, vf.delivered_at, count(*) AS n
+       FROM l JOIN vf USING (file_id) GROUP BY 1, 2, 3),
+fi AS (SELECT value, first(file_id ORDER BY delivered_at, file_id) AS src FROM fv GROUP BY 1),
+rp AS (SELECT fv.file_id, fi.src, sum(fv.n) AS n FROM fv JOIN fi USING (value)
+       WHERE fi.src <> fv.file_id GROUP BY 1, 2),
+tot AS (SELECT file_id, sum(n) AS lines FROM fv GROUP BY 1),
+best AS (SELECT rp.file_id, rp.src, rp.n, sum(rp.n) OVER (PARTITION BY rp.file_id) AS repeated,
+                row_number() OVER (PARTITION BY rp.file_id ORDER BY rp.n DESC, s.delivered_at, rp.src) AS r
+         FROM rp JOIN vf s ON s.file_id = rp.src)
+SELECT b.file_id, t.lines::BIGINT AS lines, b.repeated::BIGINT AS repeated_lines,
+       (b.repeated * 100 // t.lines)::INT AS pct, b.src AS source_file_id, b.n::BIGINT AS source_lines
+FROM best b JOIN tot t USING (file_id) WHERE b.r = 1 ORDER BY 1
+"""

@@ -15,6 +15,7 @@ CASES = [
     (FL.input_file_listing, FL.INPUT_FILE_LISTING_SQL),
     (FL.file_audit, FL.FILE_AUDIT_SQL),
     (FL.redelivered_files, FL.REDELIVERED_FILES_SQL),
+    (FL.redelivered_line_overlap, FL.REDELIVERED_LINE_OVERLAP_SQL),
     (IN.dedupe_inbox, IN.DEDUPE_INBOX_SQL),
     (IN.validate_inbox_lines, IN.VALIDATE_INBOX_LINES_SQL),
     (IN.inbox_quarantine, IN.INBOX_QUARANTINE_SQL),
@@ -158,3 +159,65 @@ def test_inbox_delay_quantiles_within_rank_bound(spark, sf):
             assert v in set(delays)
             below, upto = int((delays < v).sum()), int((delays <= v).sum())
             assert below <= q * messages + slack and upto >= q * messages - slack
+
+
+def test_redelivered_line_overlap_matches_brute_force(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    def at(hours):
+        return dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hours)
+
+    # file_id: (path, delivered after hours, lines in order of line_no)
+    layout = {
+        1: ("in/one.txt", 1, ["a;m;fr", "b;f;de", "c;m;it"]),
+        2: ("in/two.txt", 2, ["d;f;es", "e;m;pt"]),
+        3: ("in/three.txt", 3, ["\ufeffa;m;fr", "d;f;es", "x;m;nl", "x;m;nl"]),
+        4: ("in/four.txt", 3, ["b;f;de", "e;m;pt", "y;f;be"]),
+        5: ("in/_hidden.txt", 0, ["q;m;fr"]),
+        6: ("in/six.txt", 4, ["q;m;fr", "x;m;nl", "x;m;nl", "a;m;fr"]),
+        7: ("in/seven.txt", 5, ["z;f;gr", "z;f;gr"]),
+        8: ("in/eight.txt", 6, []),
+    }
+    files = pa.table(
+        {
+            "file_id": pa.array(list(layout), pa.int64()),
+            "file_path": [p for p, _, _ in layout.values()],
+            "sender": ["reg"] * len(layout),
+            "delivered_at": pa.array([at(h) for _, h, _ in layout.values()], pa.timestamp("us", tz="UTC")),
+            "declared_lines": pa.array([len(v) for _, _, v in layout.values()], pa.int64()),
+        }
+    )
+    rows = [(f, i + 1, v) for f, (_, _, vs) in layout.items() for i, v in enumerate(vs)]
+    lines = pa.table(
+        {
+            "line_id": pa.array(range(len(rows)), pa.int64()),
+            "file_id": pa.array([r[0] for r in rows], pa.int64()),
+            "line_no": pa.array([r[1] for r in rows], pa.int32()),
+            "value": [r[2] for r in rows],
+            "received_at": pa.array([at(10)] * len(rows), pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(files, f"{scratch}/name_files.parquet")
+    pq.write_table(lines, f"{scratch}/name_lines.parquet")
+
+    visible = [f for f, (p, _, _) in layout.items() if not p.split("/")[-1].startswith(("_", "."))]
+    ordered = sorted(visible, key=lambda f: (layout[f][1], f))
+    content = {f: [v.removeprefix("\ufeff") if i == 0 else v for i, v in enumerate(layout[f][2])] for f in visible}
+    expected = []
+    for pos, f in enumerate(ordered):
+        sources = {}
+        for v in content[f]:
+            first = next((g for g in ordered[:pos] if v in content[g]), None)
+            if first is not None:
+                sources[first] = sources.get(first, 0) + 1
+        if sources:
+            src = min(sources, key=lambda g: (-sources[g], ordered.index(g)))
+            n, rep = len(content[f]), sum(sources.values())
+            expected.append((f, n, rep, rep * 100 // n, src, sources[src]))
+    expected.sort()
+    # Files 3 and 4 tie on delivery time; 6 repeats lines first held by 3 and 1.
+    assert expected == [(3, 4, 2, 50, 1, 1), (4, 3, 2, 66, 1, 1), (6, 4, 3, 75, 3, 2)]
+    assert rows_of(FL.redelivered_line_overlap(spark, scratch)) == expected
