@@ -1,27 +1,28 @@
 """Packing tokenised documents into fixed-length training sequences.
 
 All documents, each closed by an end token, form one long stream that is cut
-every ``length`` tokens. The first pass counts tokens; running totals over the
-counts give each document its place in the stream. The second pass encodes each
-text again and cuts it where its place says, so no token array is ever shuffled
-or held for more than one document.
+every ``length`` tokens. The first pass encodes each partition's documents and
+counts their tokens as it goes; running totals over the partitions' sums give
+every document its place in the stream. The second pass reads the stored ids
+and cuts them where their places say. Nothing but the partition sums is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from polytally.llm.numbering import with_start
 from polytally.llm.tables import read_documents, stored
 from polytally.llm.vocabularies import WordIds, vocabulary
 
-PIECES = (
-    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, text_hash long"
-)
+ENCODED = "doc_id long, part int, before long, tokens long, ids binary"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+PIECE_KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
 
 def pack(documents: DataFrame, tokenizer: bytes, end_id: int, length: int = 4096) -> DataFrame:
@@ -31,63 +32,60 @@ def pack(documents: DataFrame, tokenizer: bytes, end_id: int, length: int = 4096
     ``start`` counts the document's tokens before it, ``doc_tokens`` all of
     them, end token included; ``sequence_id`` and ``offset`` say where the
     piece lies. Only the last sequence is not full. A null or empty text is its
-    end token alone. Rows with equal ids and texts are documents of their own.
-    The order in the stream follows a hash of id and text.
+    end token alone. Repeated rows and rows without an id are documents like
+    any other. The stream follows the order in which the input is read.
     """
-    spark = documents.sparkSession
-    content = spark.sparkContext.broadcast(tokenizer)
-    end = end_id.to_bytes(4, "little")
-    texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("text_hash", F.xxhash64("text"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds.of(content.value)
+    content = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, before = WordIds.of(content.value), TaskContext.get().partitionId(), 0
+        end = encoder.pack(end_id)
         for batch in batches:
-            sizes = [len(encoder.encode(text)) // 4 + 1 for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "tokens": pa.array(sizes, pa.int64())})
+            ids = [encoder.encode(text or b"") + end for text in batch["text"].to_pylist()]
+            tokens = np.fromiter(map(len, ids), np.int64, len(ids)) // len(end)
+            sums = before + np.cumsum(tokens)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "part": pa.array(np.full(len(ids), part), pa.int32()),
+                    "before": pa.array(sums - tokens),
+                    "tokens": pa.array(tokens),
+                    "ids": pa.array(ids, pa.binary()),
+                }
+            )
+            before = int(sums[-1]) if len(sums) else before
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds.of(content.value)
+        kind = WordIds.of(content.value).kind
         for batch in batches:
             rows = []
-            for doc_id, text, text_hash, place in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "text_hash", "place"))):
-                ids = encoder.encode(text) + end
+            for doc_id, place, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "place", "ids"))):
+                ids = np.frombuffer(data, kind).astype("<u4").tobytes()
                 tokens, start = len(ids) // 4, 0
                 while start < tokens:
                     sequence, offset = divmod(place + start, length)
                     size = min(length - offset, tokens - start)
-                    rows.append((doc_id, start, size, ids[4 * start : 4 * (start + size)], tokens, sequence, offset, text_hash))
+                    rows.append((doc_id, start, size, ids[4 * start : 4 * (start + size)], tokens, sequence, offset))
                     start += size
                 if len(rows) >= 2000:
                     yield _pieces(rows)
                     rows = []
             yield _pieces(rows)
 
-    data = texts.withColumn("text", F.encode("text", "UTF-8"))
-    sizes = data.mapInArrow(count, "doc_id long, text_hash long, tokens long")
-    counted = stored(
-        sizes.groupBy("doc_id", "text_hash").agg(F.max("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")),
-        "pack-counts",
-    ).withColumn("all_tokens", F.col("tokens") * F.col("copies"))
-    places = with_start(counted, ["doc_id", "text_hash"], "all_tokens", "first").select(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "first", "tokens"
-    )
-    # The join on the text's hash keeps null ids; equal rows take their turns.
-    turn = F.row_number().over(Window.partitionBy("text_hash", "doc_id").orderBy("text_hash")) - 1
-    placed = (
-        data.join(places, (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")))
-        .withColumn("place", F.col("first") + turn * F.col("tokens"))
-        .select("doc_id", "text", "text_hash", "place")
-    )
-    return placed.mapInArrow(cut, PIECES)
+    data = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "UTF-8").alias("text"))
+    encoded = stored(data.mapInArrow(encode, ENCODED), "token-ids")
+    parts = encoded.groupBy("part").agg(F.sum("tokens").alias("tokens"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
+    # One small row per partition of the input.
+    placed = encoded.join(F.broadcast(offsets), "part").withColumn("place", F.col("offset") + F.col("before"))
+    return placed.select("doc_id", "place", "ids").mapInArrow(cut, PIECES)
 
 
 def _pieces(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
     names = [field.split()[0] for field in PIECES.split(", ")]
-    columns = zip(*rows) if rows else [[]] * len(kinds)
-    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, PIECE_KINDS)], names=names)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

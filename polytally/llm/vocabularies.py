@@ -1,7 +1,8 @@
 """Token ids of a public tokenizer, remembered word by word.
 
-Tokenizers that drop white space encode a text as its words one after another,
-so a worker encodes each distinct word once and joins the remembered ids.
+A tokenizer that drops white space and letter case encodes a text as its
+lower-cased words one after another, so a worker encodes each distinct word once
+and joins the remembered ids.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from polytally.llm.words import slices
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 1_500_000
 
 
 def vocabulary(path: str | None, name: str) -> bytes:
@@ -24,13 +25,15 @@ def vocabulary(path: str | None, name: str) -> bytes:
 
 
 class WordIds:
-    """Little-endian 32-bit token ids of texts, for a tokenizer that drops white space."""
+    """Token ids of texts as little-endian numbers of type ``kind``, for a
+    tokenizer that drops white space and letter case."""
 
     _shared: dict[bytes, WordIds] = {}
 
     def __init__(self, content: bytes):
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.tokenizer.encode_special_tokens = True
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -40,22 +43,25 @@ class WordIds:
             cls._shared[content] = cls(content)
         return cls._shared[content]
 
+    def pack(self, token_id: int) -> bytes:
+        return token_id.to_bytes(self.kind.itemsize, "little")
+
     def _learn(self, words: list[bytes]) -> None:
         """Encodes the words as one text and tells them apart by where tokens start."""
         texts = [w.decode("utf-8", "replace") for w in words]
         encoded = self.tokenizer.encode_batch([" ".join(texts)], add_special_tokens=False)[0]
-        ids = np.array(encoded.ids, "<u4")
+        ids = np.array(encoded.ids, self.kind)
         starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(ids))
         ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
         cuts = np.searchsorted(starts, ends).tolist()
-        data, at = ids.tobytes(), 0
+        data, at, size = ids.tobytes(), 0, self.kind.itemsize
         for word, cut in zip(words, cuts):
-            self.known[word] = data[4 * at : 4 * cut]
+            self.known[word] = data[size * at : size * cut]
             at = cut
 
     def encode(self, text: bytes) -> bytes:
         parts = []
-        for part in slices(text):
+        for part in slices(text.lower()):
             words = part.split()
             new = list(set(words).difference(self.known))
             if new:
