@@ -24,6 +24,8 @@ SENT = (
     "bucket int, docs binary, lengths binary, hashes binary, "
     "known_docs binary, known_lengths binary, known_hashes binary"
 )
+ANSWERED = "part int, docs binary, lengths binary, hashes binary"
+DOCS_AT_ONCE = 2500
 
 
 def _later(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +49,7 @@ def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     n_buckets = bucket_count(documents)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCS_AT_ONCE)):
             ids = batch["doc_id"].to_numpy()
             texts = batch["text"].cast(pa.binary())
             order = np.argsort(ids, kind="stable")
@@ -78,14 +80,26 @@ def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
         later, _ = _later(hashes, docs)
         known = np.repeat(joined(table["known_docs"], "<i8"), joined(table["known_lengths"], "<u4"))
         docs = np.concatenate([docs[later], known])
+        hashes = np.concatenate([hashes[later], joined(table["known_hashes"], "<u8")])
+        order = np.argsort(docs, kind="stable")
+        docs, hashes = docs[order], hashes[order]
+        parts = by_bucket((docs % n_buckets).astype(np.uint32))
+        rows = [(part, *_packed(hashes[at], docs[at])) for part, at in parts]
+        columns = zip(*rows) if rows else [[]] * 4
+        kinds = [pa.int32(), *[pa.binary()] * 3]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "docs", "lengths", "hashes"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        docs = np.repeat(joined(table["docs"], "<i8"), joined(table["lengths"], "<u4"))
         order = np.argsort(docs, kind="stable")
-        hashes = np.concatenate([hashes[later], joined(table["known_hashes"], "<u8")])[order]
-        starts = run_starts(docs[order])
-        parts = [hashes[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(hashes)])]
-        return pa.table({"doc_id": pa.array(docs[order][starts], pa.int64()), "windows": pa.array(parts, pa.binary())})
+        docs, hashes = docs[order], joined(table["hashes"], "<u8")[order]
+        starts = run_starts(docs)
+        own = [hashes[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(hashes)])]
+        return pa.table({"doc_id": pa.array(docs[starts], pa.int64()), "windows": pa.array(own, pa.binary())})
 
     named = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return named.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(answer, "doc_id long, windows binary")
+    answers = named.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(answer, ANSWERED)
+    return answers.groupBy("part").applyInArrow(gather, "doc_id long, windows binary")
 
 
 def drop_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
@@ -101,7 +115,7 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
     """
     documents = documents.drop("n_words", "n_removed", "spans")
     found = stored(repeated_windows(documents, width), "repeated-windows")
-    found = found.groupBy(F.col("doc_id").alias("__doc_id")).agg(F.collect_list("windows").alias("__windows"))
+    found = found.select(F.col("doc_id").alias("__doc_id"), F.col("windows").alias("__windows"))
     marked = documents.join(found, documents["doc_id"] == found["__doc_id"], "left").drop("__doc_id")
     spans = T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("words", T.LongType())]))
     added = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("spans", spans)]
@@ -123,13 +137,13 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
     return marked.mapInArrow(clean, schema)
 
 
-def _without(text: bytes | None, windows: list[bytes] | None, width: int) -> tuple[bytes, int, int, list[tuple[int, int]]]:
+def _without(text: bytes | None, windows: bytes | None, width: int) -> tuple[bytes, int, int, list[tuple[int, int]]]:
     text = text or b""
     if not windows:
         parts = [part.split() for part in slices(text)]
         return b" ".join(b" ".join(p) for p in parts if p), sum(map(len, parts)), 0, []
     hashes = word_hashes(text)
-    repeated = np.isin(window_hashes(hashes, width), np.frombuffer(b"".join(windows), "<u8"))
+    repeated = np.isin(window_hashes(hashes, width), np.frombuffer(windows, "<u8"))
     gone = covered(repeated, width, len(hashes))
     edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
     kept, at = [], 0
