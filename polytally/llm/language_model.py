@@ -12,9 +12,9 @@ word that stands in every document is asked for once per group.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from polytally.llm.vocabularies import vocabulary
 from polytally.llm.words import slices, word_hashes
 
 SPACE = "▁"
-MOST_WORDS = 1_000_000
+MOST_WORDS = 1_500_000
 # The hash of a string with a space in it, which no word can have.
 END = np.array([xxhash.xxh3_64_intdigest(b"end of text")], np.uint64)
 ASKED = "bucket int, part int, hashes binary, counts binary"
@@ -42,27 +42,43 @@ class Lattice:
 
     def __init__(self, counts: dict[str, int], byte_counts: list[int], ends: int, smoothing: float = 0.5):
         size = sum(counts.values()) + sum(byte_counts) + ends + smoothing * (len(counts) + 257)
-        prob = lambda n: math.log((n + smoothing) / size)
+        prob = lambda n: log((n + smoothing) / size)
         self.pieces = {piece: prob(n) for piece, n in counts.items()}
         self.bytes = [prob(n) for n in byte_counts]
         self.end = prob(ends)
-        self.longest = max(map(len, counts), default=1)
+        # Every beginning of a piece is a key; those that are no pieces weigh 0.
+        self.starts = {piece[:k]: 0.0 for piece in counts for k in range(1, len(piece))} | self.pieces
+        self.characters: dict[str, float] = {}
         self.known: dict[bytes, float] = {}
 
+    def _character(self, character: str) -> float:
+        """A character written as its bytes."""
+        weight = self.characters[character] = sum(self.bytes[b] for b in character.encode("utf-8", "replace"))
+        return weight
+
     def word(self, word: bytes) -> float:
         text = SPACE + word.decode("utf-8", "replace")
-        pieces, longest = self.pieces, self.longest
-        forward = [0.0]
-        for end in range(1, len(text) + 1):
+        starts, characters, size = self.starts, self.characters, len(text)
+        ways: list[list[float]] = [[] for _ in range(size + 1)]
+        before = 0.0
+        for start in range(size):
+            character = text[start]
             # Any character can also be written as its bytes.
-            ways = [forward[-1] + sum(self.bytes[b] for b in text[end - 1].encode("utf-8", "replace"))]
-            for start in range(max(0, end - longest), end):
-                weight = pieces.get(text[start:end])
-                if weight is not None:
-                    ways.append(forward[start] + weight)
-            most = max(ways)
-            forward.append(most + math.log(sum([math.exp(w - most) for w in ways])))
-        return forward[-1]
+            ways[start + 1].append(before + (characters.get(character) or self._character(character)))
+            for end in range(start + 1, size + 1):
+                weight = starts.get(text[start:end])
+                if weight is None:
+                    break
+                if weight:
+                    ways[end].append(before + weight)
+            found = ways[start + 1]
+            if len(found) == 1:
+                before = found[0]
+            else:
+                most = max(found)
+                before = most + log(sum([exp(way - most) for way in found]))
+            ways[start + 1] = []
+        return before
 
     def text(self, text: bytes) -> float:
         """The log10 probability of a lower-cased text, its end included."""
@@ -76,7 +92,7 @@ class Lattice:
             for word in new:
                 known[word] = self.word(word)
             total += sum(map(known.__getitem__, words))
-        return total / math.log(10)
+        return total / log(10)
 
 
 def piece_counts(texts: DataFrame, model: bytes) -> list[tuple[int, int]]:
