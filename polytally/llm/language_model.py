@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from polytally.llm.blocks import bucket_count, bucket_of, by_bucket, joined
 from polytally.llm.quality_rules import Pieces
 from polytally.llm.tables import read_documents, stored
-from polytally.llm.vocabularies import vocabulary
+from polytally.llm.vocabularies import of_worker, vocabulary
 from polytally.llm.words import slices, word_hashes
 
 SPACE = "▁"
@@ -100,7 +100,7 @@ def piece_counts(texts: DataFrame, model: bytes) -> list[tuple[int, int]]:
     content = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces.of(content.value)
+        pieces = of_worker(Pieces, content.value)
         total = np.zeros(len(pieces.is_byte), np.int64)
         for batch in batches:
             words: Counter[bytes] = Counter()
@@ -122,7 +122,7 @@ def piece_counts(texts: DataFrame, model: bytes) -> list[tuple[int, int]]:
 def train(texts: DataFrame, model: bytes) -> Lattice:
     """Piece probabilities from the training ``texts``; pieces never used keep a small one."""
     found = dict(piece_counts(texts, model))
-    processor = Pieces.of(model).model
+    processor = Pieces(model).model
     counts, byte_counts = {}, [0] * 256
     for i in range(processor.get_piece_size()):
         if processor.is_byte(i):

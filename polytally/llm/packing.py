@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polytally.llm.tables import read_documents, stored
-from polytally.llm.vocabularies import WordIds, vocabulary
+from polytally.llm.vocabularies import WordIds, of_worker, vocabulary
 
 ENCODED = "doc_id long, part int, before long, tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -38,7 +38,7 @@ def pack(documents: DataFrame, tokenizer: bytes, end_id: int, length: int = 4096
     content = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordIds.of(content.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = of_worker(WordIds, content.value), TaskContext.get().partitionId(), 0
         end = encoder.pack(end_id)
         for batch in batches:
             ids = [encoder.encode(text or b"") + end for text in batch["text"].to_pylist()]
@@ -56,7 +56,7 @@ def pack(documents: DataFrame, tokenizer: bytes, end_id: int, length: int = 4096
             before = int(sums[-1]) if len(sums) else before
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = WordIds.of(content.value).kind
+        kind = of_worker(WordIds, content.value).kind
         for batch in batches:
             rows = []
             for doc_id, place, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "place", "ids"))):

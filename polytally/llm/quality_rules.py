@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polytally.llm.tables import read_documents, stored
-from polytally.llm.vocabularies import vocabulary
+from polytally.llm.vocabularies import of_worker, vocabulary
 from polytally.llm.words import covered, slices, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -34,19 +34,11 @@ LEAST_DEVIATION = {"chars_per_token": 0.25, "byte_share": 0.25, "token_entropy":
 class Pieces:
     """Token ids of words under a SentencePiece model, remembered per worker process."""
 
-    _shared: dict[bytes, Pieces] = {}
-
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
         self.known: dict[bytes, bytes] = {}
 
-    @classmethod
-    def of(cls, model: bytes) -> Pieces:
-        if model not in cls._shared:
-            cls._shared[model] = cls(model)
-        return cls._shared[model]
-
     def _learn(self, words: list[bytes]) -> None:
         new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > MOST_WORDS:
@@ -100,7 +92,7 @@ def measured(documents: DataFrame, model: bytes) -> DataFrame:
     schema = T.StructType([*documents.schema, *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces.of(content.value)
+        pieces = of_worker(Pieces, content.value)
         for batch in batches:
             rows = [measure(text or b"", pieces) for text in batch["text"].cast(pa.binary()).to_pylist()]
             columns = zip(*rows) if rows else [[]] * len(fields)

@@ -24,25 +24,28 @@ def vocabulary(path: str | None, name: str) -> bytes:
         return file.read()
 
 
+def of_worker(kind: type, content: bytes):
+    """The worker process's ``kind`` of encoder for a vocabulary, kept for later
+    tasks. Another vocabulary replaces it, so one word memory exists at a time."""
+    if _encoder.get("key") != (kind, content):
+        _encoder.clear()
+        _encoder.update(key=(kind, content), encoder=kind(content))
+    return _encoder["encoder"]
+
+
+_encoder: dict = {}
+
+
 class WordIds:
     """Token ids of texts as little-endian numbers of type ``kind``, for a
     tokenizer that drops white space and letter case."""
 
-    _shared: dict[bytes, WordIds] = {}
-
     def __init__(self, content: bytes):
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
-    @classmethod
-    def of(cls, content: bytes) -> WordIds:
-        """One instance per worker process, so that later tasks find its words."""
-        if content not in cls._shared:
-            cls._shared[content] = cls(content)
-        return cls._shared[content]
-
     def pack(self, token_id: int) -> bytes:
         return token_id.to_bytes(self.kind.itemsize, "little")
 

@@ -9,7 +9,7 @@ from collections import defaultdict
 
 from polytally.llm.line_dedup import documents_without_common_lines
 from polytally.llm.substring_dedup import documents_without_repeats
-from tests.llm.conftest import ODD_TEXTS
+from llm.conftest import ODD_TEXTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

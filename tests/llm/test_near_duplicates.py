@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from polytally.llm import near_duplicates as N
-from tests.llm.conftest import ODD_TEXTS
+from llm.conftest import ODD_TEXTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from polytally.llm.mixing import fill_budget, mixed_documents
 from polytally.llm.packing import packed_documents
 from polytally.llm.sharding import permuted, shard_documents
-from tests.llm.conftest import ODD_TEXTS
+from llm.conftest import ODD_TEXTS
 
 
 def odd_rows():

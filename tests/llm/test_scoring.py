@@ -16,7 +16,7 @@ from polytally.llm.language_model import Lattice, document_likelihood
 from polytally.llm.quality_classifier import isotonic, scored_documents
 from polytally.llm.quality_rules import document_quality
 from polytally.llm.vector_search import nearest_embeddings
-from tests.llm.conftest import ODD_TEXTS
+from llm.conftest import ODD_TEXTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
