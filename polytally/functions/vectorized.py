@@ -20,11 +20,15 @@ from pyspark.sql.types import StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Unicode's White_Space characters; str.strip() would also take U+001C to U+001F.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
 def fold_name_text(s: str) -> str:
     """NFD, combining marks removed, lower-cased, surrounding white space removed."""
     decomposed = unicodedata.normalize("NFD", s)
-    kept = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return kept.lower().strip()
+    kept = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+    return kept.lower().strip(WHITE_SPACE)
 
 
 @F.pandas_udf(StringType())

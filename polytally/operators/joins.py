@@ -21,7 +21,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     Runs one count over ``df``; only call it on a narrow, already projected table.
     """
-    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
+    if max_rows > 0 and df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

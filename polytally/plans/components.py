@@ -1,18 +1,7 @@
 """Families of origins: connected components of the "listed together" graph.
 
 Nodes are the origin keys (``?`` excluded); two keys are linked when some
-visible line lists both. Components are found by iterated min-label
-propagation with pointer jumping, as DataFrame joins and aggregations:
-
-1. every node takes the smallest label among itself and its neighbours;
-2. every node then takes the label of its label (pointer jumping), which
-   roughly halves the remaining distance to the component's smallest key.
-
-The loop stops when no label changes. Each round's labels are checkpointed to
-the session's checkpoint folder, which cuts the lineage (a lost executor
-recomputes one round, not all of them). The label table is joined with a
-checked-size broadcast; beyond the limit Spark shuffles it, and AQE splits the
-hot partition of a component's root key.
+visible line lists both. A line of k keys gives k-1 edges.
 """
 
 from __future__ import annotations
@@ -22,14 +11,11 @@ from pyspark.sql import functions as F
 
 from polytally.operators import aggregates as A
 from polytally.operators import values as V
-from polytally.operators.joins import broadcast_if_small
+from polytally.operators.components import connected_components
 from polytally.plans import lines as L
-from polytally.plans.breakdowns import origin_pairs
-from polytally.session import checkpoint_root
 from polytally.sources.register import register_lines
 
 BAD = V.BAD
-MAX_ROUNDS = 64
 
 
 def origin_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,50 +28,16 @@ def origin_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         BAD, F.explode(F.when(F.col(BAD), F.array(F.lit(None).cast("string"))).otherwise(F.col("keys"))).alias("node")
     )
     nodes = V.fail_if_flagged(flagged_nodes.distinct(), "node", L.SHORT_FOR_ORIGINS)
-    pairs = V.keep_where(per_line, ~F.col(BAD)).select(F.explode(origin_pairs(F.col("keys"))).alias("p"))
+    # Linking each key to the next one connects a line's keys without all pairs.
+    following = F.slice("keys", 2, F.greatest(F.size("keys") - 1, F.lit(0)))
+    neighbours = F.zip_with(F.slice("keys", 1, F.size(following)), following, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = V.keep_where(per_line, ~F.col(BAD)).select(F.explode(neighbours).alias("p"))
     edges = pairs.select(F.col("p.a").alias("a"), F.col("p.b").alias("b")).distinct()
     return nodes, edges
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """``node, component``: the smallest node (in the column's order) of each node's component."""
-    checkpoint_root(spark)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        small = broadcast_if_small(labels)
-        neighbour_min = (
-            both.join(small.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("component").alias("_nmin"))
-            .withColumnRenamed("src", "node")
-        )
-        hooked = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("component", F.coalesce("_nmin", "component")).alias("component")
-        )
-        parents = broadcast_if_small(
-            hooked.select(F.col("node").alias("component"), F.col("component").alias("_grand"))
-        )
-        jumped = hooked.join(parents, "component").select("node", F.col("_grand").alias("component"))
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "_old"), "node")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def origin_cooccurrence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``origin, component``: each origin key with the smallest key of its family."""
     nodes, edges = origin_graph(register_lines(spark, tables_dir, ()))
-    comps = connected_components(spark, nodes, edges)
+    comps = connected_components(nodes, edges)
     return A.sort_by_key(comps.select(F.col("node").alias("origin"), "component"), "origin")

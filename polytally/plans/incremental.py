@@ -56,6 +56,16 @@ def batch_bounds(lines: DataFrame, after: dt.datetime | None, span: dt.timedelta
     return bounds
 
 
+def _progress_of(bound: dt.datetime) -> str:
+    """Microseconds since 1970 in UTC, which mean the same in every time zone."""
+    return str(int(bound.replace(microsecond=0).timestamp()) * 1_000_000 + bound.microsecond)
+
+
+def _time_of(progress: str) -> dt.datetime:
+    seconds, micros = divmod(int(progress), 1_000_000)
+    return dt.datetime.fromtimestamp(seconds) + dt.timedelta(microseconds=micros)
+
+
 def update_origin_counts(
     spark: SparkSession,
     lines: DataFrame,
@@ -71,7 +81,7 @@ def update_origin_counts(
     """
     log = CommitLog(spark, table_dir)
     last = log.last()
-    after = dt.datetime.fromisoformat(last.progress) if last and last.progress else None
+    after = _time_of(last.progress) if last and last.progress else None
     next_id = last.batch_id + 1 if last else 0
     bounds = batch_bounds(lines, after, span)
     if max_batches is not None:
@@ -79,7 +89,7 @@ def update_origin_counts(
     for i, hi in enumerate(bounds):
         lo = after if i == 0 else bounds[i - 1]
         counts = batch_counts(lines, files, lo, hi)
-        apply_batch(log, next_id + i, counts, ["origin"], COUNTS_SCHEMA, progress=hi.isoformat())
+        apply_batch(log, next_id + i, counts, ["origin"], COUNTS_SCHEMA, progress=_progress_of(hi))
     return log
 
 

@@ -40,7 +40,7 @@ def write_origin_counts(lines: DataFrame, output_dir: str) -> None:
 
 def read_text_with_positions(spark: SparkSession, path: str) -> DataFrame:
     """``pos, line``: every line of the text files at ``path`` with its 1-based position."""
-    return with_positions(spark.read.text(path).withColumnRenamed("value", "line")).select("pos", "line")
+    return with_positions(spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")).select("pos", "line")
 
 
 def origin_counts_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ RECORD_COLUMNS = ("line_id", "file_id", "name", "genders", "origins", "frequency
 
 # A plain decimal number: optional sign, digits, an optional '.' or ',' decimal
 # point with optional digits (or a point followed by digits).
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\z"
 
 
 def parse_decimal(c: Column | str) -> Column:

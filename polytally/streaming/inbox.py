@@ -3,12 +3,9 @@
 The inbox is read with Structured Streaming's file source (Parquet files that
 land in a folder, in arrival order). Each job:
 
-1. drops resent messages with ``dropDuplicatesWithinWatermark("msg_id")`` on
-   an event-time watermark over ``received_at``: the seen ids live in Spark's
-   checkpointed state store, so a copy arriving in a later micro-batch or after
-   a restart is dropped, and ids older than the horizon are evicted so the state
-   stays bounded. Copies repeat the whole row, ``received_at`` included, so the
-   horizon only has to cover how far out of arrival order files can land;
+1. drops resent messages: the ids seen live in Spark's checkpointed state store,
+   so a copy arriving in a later micro-batch or after a restart is dropped, and
+   a first delivery counts however late it lands;
 2. in ``foreachBatch``, classifies each new message, sets unusable ones aside
    in the quarantine side table, counts the usable ones and adds the counts to
    a stored result table (:mod:`polytally.sources.stored`), committing the
@@ -64,9 +61,6 @@ QUARANTINE_SCHEMA = StructType(
     ]
 )
 
-# How far out of arrival order inbox files may land and still be deduplicated.
-DEFAULT_DEDUPE_HORIZON = "7 days"
-
 
 @dataclass(frozen=True)
 class StreamReport:
@@ -97,7 +91,7 @@ def _gender_counts(usable: DataFrame) -> DataFrame:
 
 
 def _hourly_counts(usable: DataFrame) -> DataFrame:
-    hourly = usable.withColumn("hour_start", F.date_trunc("hour", "sent_at"))
+    hourly = usable.withColumn("hour_start", F.timestamp_seconds(3600 * F.floor(F.unix_seconds("sent_at") / 3600)))
     return IN.origin_counts_of_messages(hourly, "hour_start")
 
 
@@ -145,9 +139,12 @@ def inbox_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
-    """Each ``msg_id`` once across micro-batches and restarts (state bounded by ``horizon``)."""
-    return stream.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Each ``msg_id`` once across micro-batches and restarts, however late it lands.
+
+    No watermark: the ids seen stay in the state store, so no first delivery is lost.
+    """
+    return stream.dropDuplicates(["msg_id"])
 
 
 def batch_writer(spark: SparkSession, log: CommitLog, report: StreamReport):
@@ -174,7 +171,6 @@ def run_inbox_report(
     state_dir: str,
     report: StreamReport,
     max_files_per_trigger: int | None = None,
-    horizon: str = DEFAULT_DEDUPE_HORIZON,
 ) -> CommitLog:
     """Process every inbox file available at ``source`` and stop (``availableNow``).
 
@@ -182,7 +178,7 @@ def run_inbox_report(
     progress (new files only, copies of earlier messages still dropped).
     """
     log = CommitLog(spark, f"{state_dir}/result")
-    stream = deduplicated(inbox_stream(spark, source, max_files_per_trigger), horizon)
+    stream = deduplicated(inbox_stream(spark, source, max_files_per_trigger))
     query = (
         stream.writeStream.foreachBatch(batch_writer(spark, log, report))
         .option("checkpointLocation", f"{state_dir}/checkpoint")

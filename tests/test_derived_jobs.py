@@ -6,13 +6,18 @@ import datetime as dt
 import os
 import unicodedata
 
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from conftest import rows_of, sf_dir
 from polytally.plans import breakdowns as B
+from polytally.functions.vectorized import fold_name_text
+from polytally.operators.components import connected_components
 from polytally.plans import components as C
+from polytally.plans.records import parse_decimal
 from polytally.plans import estimates as E
 from polytally.plans import incremental as INC
 from polytally.plans import inbox as IN
@@ -56,15 +61,26 @@ def test_components_match_union_find(spark, sf):
     assert set(got.values()) <= set(got)
 
 
-def test_components_of_a_chain_need_several_rounds(spark):
-    nodes = spark.createDataFrame([(f"n{i:02d}",) for i in range(40)], "node string")
-    edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(39)] + [], "a string, b string")
-    extra = spark.createDataFrame([("z1",), ("z2",)], "node string")
-    comps = dict(rows_of(C.connected_components(spark, nodes.unionByName(extra), edges)))
-    assert all(v == "n00" for k, v in comps.items() if k.startswith("n"))
+def test_components_of_a_shuffled_chain(spark):
+    order = [f"n{i:04d}" for i in range(1000)]
+    random.Random(1).shuffle(order)
+    nodes = spark.createDataFrame([(n,) for n in [*order, "z1", "z2"]], "node string")
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a string, b string")
+    comps = dict(rows_of(connected_components(nodes, edges)))
+    assert all(v == "n0000" for k, v in comps.items() if k.startswith("n"))
     assert comps["z1"] == "z1" and comps["z2"] == "z2"
 
 
+def test_marks_and_white_space_of_names():
+    assert fold_name_text("\u3000E\u0301a\u20dd\xa0") == "ea"
+    assert fold_name_text("\x1ca") == "\x1ca"
+
+
+def test_decimals_end_where_the_field_ends(spark):
+    fields = spark.createDataFrame([("5",), ("5\r",), ("5\u2028",), ("5\x85",)], "f string")
+    assert [r[0] for r in fields.select(parse_decimal("f")).collect()] == [5.0, None, None, None]
+
+
 def test_gender_model_beats_accuracy_floor_on_held_out_lines(spark):
     lines = register_lines(spark, sf_dir("sf0.01"), ("line_id",))
     predictions, accuracy = LR.gender_model(lines)
