@@ -1,7 +1,6 @@
 """The few pieces of per-row logic Spark has no built-in function for.
 
-They run inside Spark tasks on Arrow batches (``pandas_udf`` and
-``mapInPandas``) and use only pandas and the standard library. The module is
+They run inside Spark tasks on Arrow batches (``pandas_udf``) and use only pandas and the standard library. The module is
 registered with cloudpickle to be shipped by value, so executors run it
 without having this package installed.
 """
@@ -10,7 +9,6 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,37 +33,3 @@ def fold_name_text(s: str) -> str:
 def fold_name(names: pd.Series) -> pd.Series:
     """Vectorised :func:`fold_name_text` (Spark has no Unicode normalization)."""
     return names.map(lambda s: None if s is None else fold_name_text(s))
-
-
-def prune_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` Misra-Gries counters: subtract the (k+1)-th largest from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def misra_gries(column: str, k: int, fail_flag: str | None, fail_message: str) -> Callable:
-    """A ``mapInPandas`` function: a summary of at most ``k`` ``(item, c)`` counters
-    plus one ``is_total`` row holding the partition's row count."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            if fail_flag is not None and pdf[fail_flag].any():
-                raise ValueError(fail_message)
-            values = pdf[column]
-            total += len(values)
-            batch = values.value_counts(dropna=False)
-            counts = prune_counters(counts.add(batch, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame(
-            {
-                "item": list(counts.index) + [None],
-                "c": list(counts.values.astype("int64")) + [total],
-                "is_total": [False] * len(counts) + [True],
-            }
-        )
-
-    return summarize

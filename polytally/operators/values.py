@@ -22,17 +22,16 @@ def _col(c: Column | str) -> Column:
 BAD = "_bad"
 
 
-def fail_if_flagged(df: DataFrame, key: str, message: str, flag: str = BAD) -> DataFrame:
+def fail_if_flagged(df: DataFrame, message: str, flag: str = BAD) -> DataFrame:
     """Drop the ``flag`` column, failing the job on any row where it is true.
 
-    The failure is raised while computing ``key`` (a column every consumer
-    reads), on rows that are already filtered and usually already
-    aggregated. Row-level parsing therefore never raises, and the optimizer
-    may move row-level filters freely (for example below the join that picks
-    visible files) without failing on lines a job is not meant to read.
+    The check is a filter with a non-deterministic condition. The optimizer
+    neither prunes such a filter (a bare ``count()`` evaluates it too) nor moves
+    it or later filters past each other, so it sees exactly the rows that reach
+    this point: none of a hidden file, and all that a caller filters out later.
     """
-    raising = F.when(F.col(flag), F.raise_error(F.lit(message))).otherwise(F.col(key))
-    return df.select(*[raising.alias(key) if c == key else F.col(c) for c in df.columns if c != flag])
+    always = F.monotonically_increasing_id() >= 0
+    return df.where(F.when(F.col(flag), F.raise_error(F.lit(message))).otherwise(always)).drop(flag)
 
 
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
@@ -133,7 +132,7 @@ def with_value_count(df: DataFrame, col: str, out: str) -> DataFrame:
 
 def keep_single_valued(df: DataFrame, col: str) -> DataFrame:
     """Keep rows whose list has exactly one value (a null list counts as ``[""]``)."""
-    return df.where(F.size(F.coalesce(F.col(col), F.array(F.lit("")))) == 1)
+    return keep_where(df, F.size(F.coalesce(F.col(col), F.array(F.lit("")))) == 1)
 
 
 def label_by_prefix(

@@ -66,7 +66,7 @@ def gender_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = recs.select(V.value_count(T.split_keep_leading("genders", ",")).alias("n_genders"), BAD)
     flagged = counted.select("n_genders", (F.col(BAD) | F.col("n_genders").isNull()).alias(BAD))
     counts = A.count_by(flagged, BAD, "n_genders")
-    return A.sort_by_key(V.fail_if_flagged(counts, "n_genders", L.SHORT_OR_NO_FIRST_GENDER), "n_genders")
+    return A.sort_by_key(V.fail_if_flagged(counts, L.SHORT_OR_NO_FIRST_GENDER), "n_genders")
 
 
 def origin_count_histogram_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def origin_pair_counts_of(lines: DataFrame) -> DataFrame:
     exploded = recs.select(BAD, F.explode(pairs.otherwise(origin_pairs(keys))).alias("p"))
     flat = exploded.select(F.col("p.a").alias("origin_a"), F.col("p.b").alias("origin_b"), BAD)
     counts = A.count_by(flat, BAD, "origin_a", "origin_b")
-    return A.sort_by_key(V.fail_if_flagged(counts, "origin_a", L.SHORT_FOR_ORIGINS), "origin_a", "origin_b")
+    return A.sort_by_key(V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS), "origin_a", "origin_b")
 
 
 def origin_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def origin_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_id, origin, n``: origin mentions per delivered (visible) file."""
     mentions = L.origin_mentions_flagged(_lines(spark, tables_dir, "file_id"), ("file_id",))
     counts = A.count_by(mentions, BAD, "file_id", "origin")
-    return A.sort_by_key(V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS), "file_id", "origin")
+    return A.sort_by_key(V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS), "file_id", "origin")
 
 
 def origin_counts_per_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,13 +135,13 @@ def origin_counts_per_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     senders = visible_files(name_files(spark, tables_dir)).select("file_id", "sender")
     with_sender = join_bounded(per_file, senders, "file_id")
     counts = with_sender.groupBy(BAD, "sender", "origin").agg(F.sum("n").cast("long").alias("n"))
-    return A.sort_by_key(V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS), "sender", "origin")
+    return A.sort_by_key(V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS), "sender", "origin")
 
 
 def top_origins(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """``rank, origin, n``: the ``k`` most mentioned origin keys, ties by key bytes."""
     counts = A.count_by(L.origin_mentions_flagged(_lines(spark, tables_dir)), BAD, "origin")
-    checked = V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS)
+    checked = V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS)
     ranked = A.top_k(checked, k, [F.col("n").desc(), F.col("origin").asc()])
     return ranked.select("rank", "origin", "n")
 
@@ -153,7 +153,7 @@ def clean_count_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     arr = F.when(F.col(BAD), F.array(F.lit(None).cast("string"))).otherwise(folded)
     exploded = recs.select(BAD, F.explode(arr).alias("origin"))
     counts = A.count_by(exploded, BAD, "origin")
-    return A.sort_by_key(V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS), "origin")
+    return A.sort_by_key(V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS), "origin")
 
 
 def distinct_name_pairs(lines: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def distinct_names_per_origin(spark: SparkSession, tables_dir: str) -> DataFrame
     """``origin, names``: distinct first names (as written) among lines giving each key."""
     pairs = distinct_name_pairs(_lines(spark, tables_dir))
     counts = A.count_by(pairs, BAD, "origin", out="names")
-    return A.sort_by_key(V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS), "origin")
+    return A.sort_by_key(V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS), "origin")
 
 
 def shared_forms(df: DataFrame, form: str) -> DataFrame:
@@ -187,7 +187,7 @@ def shared_forms(df: DataFrame, form: str) -> DataFrame:
 def origin_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``clean_origin, origin, n``: keys whose trimmed, lower-cased form is shared by another key."""
     counts = A.count_by(L.origin_mentions_flagged(_lines(spark, tables_dir)), BAD, "origin")
-    checked = V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS)
+    checked = V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS)
     with_clean = checked.withColumn("clean_origin", F.lower(T.trim_unicode_space("origin")))
     variants = shared_forms(with_clean, "clean_origin")
     return A.sort_by_key(variants.select("clean_origin", "origin", "n"), "clean_origin", "origin")
@@ -205,14 +205,14 @@ def names_with_conflicting_genders(spark: SparkSession, tables_dir: str) -> Data
         F.count(F.when(F.col("gender") == "female", F.lit(1))).alias("female_lines"),
     )
     both = per_name.where(F.col(BAD) | ((F.col("male_lines") > 0) & (F.col("female_lines") > 0)))
-    return A.sort_by_key(V.fail_if_flagged(both, "name", L.SHORT_FOR_GENDERS), "name")
+    return A.sort_by_key(V.fail_if_flagged(both, L.SHORT_FOR_GENDERS), "name")
 
 
 def gender_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``genders, n, label``: each distinct written genders field, its lines and its label."""
     recs = V.to_records(_lines(spark, tables_dir), {"genders": L.GENDERS})
     counts = A.count_by(recs, BAD, "genders")
-    checked = V.fail_if_flagged(counts, "genders", L.SHORT_FOR_GENDERS)
+    checked = V.fail_if_flagged(counts, L.SHORT_FOR_GENDERS)
     return A.sort_by_key(checked.withColumn("label", L.gender_label("genders")), "genders")
 
 

@@ -27,7 +27,7 @@ def origin_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     flagged_nodes = checked.select(
         BAD, F.explode(F.when(F.col(BAD), F.array(F.lit(None).cast("string"))).otherwise(F.col("keys"))).alias("node")
     )
-    nodes = V.fail_if_flagged(flagged_nodes.distinct(), "node", L.SHORT_FOR_ORIGINS)
+    nodes = V.fail_if_flagged(flagged_nodes.distinct(), L.SHORT_FOR_ORIGINS)
     # Linking each key to the next one connects a line's keys without all pairs.
     following = F.slice("keys", 2, F.greatest(F.size("keys") - 1, F.lit(0)))
     neighbours = F.zip_with(F.slice("keys", 1, F.size(following)), following, lambda a, b: F.struct(a.alias("a"), b.alias("b")))

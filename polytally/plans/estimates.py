@@ -3,7 +3,7 @@
 * ``approx_distinct_names_per_origin``: HyperLogLog++ per origin key
   (``approx_count_distinct``), a fixed-size sketch merged map-side, instead of
   shuffling every distinct ``(origin, name)`` pair;
-* ``approx_top_origins``: Misra-Gries heavy hitters in one bounded-memory pass;
+* ``approx_top_origins``: frequent-items sketches (``approx_top_k``) in one bounded-memory pass;
 * ``sampled_gender_percentage``: gender shares from a Bernoulli sample of the
   single-gender lines.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from polytally.functions.arith import pct_exact
 from polytally.operators import aggregates as A
 from polytally.operators import values as V
-from polytally.operators.sketches import heavy_hitters
 from polytally.plans import lines as L
 from polytally.sources.register import register_lines
 
@@ -26,9 +25,9 @@ BAD = V.BAD
 # allowed 5% error is five standard deviations away.
 DISTINCT_RSD = 0.01
 
-# Misra-Gries counters per partition: estimates are short by at most
-# total / (k + 1), i.e. 0.05% of all mentions with k = 1999.
-HEAVY_HITTER_COUNTERS = 1999
+# Counters per sketch: an estimate exceeds the exact count by at most 3.5 / m of
+# all mentions, m being the power of two from TRACKED_KEYS / 0.75 on (0.02% here).
+TRACKED_KEYS = 10_000
 
 # Keys whose share is at least REPORT_SHARE (1%) must be reported, keys below
 # IGNORE_SHARE (0.5%) must not; reporting at the midpoint leaves a margin on
@@ -45,22 +44,23 @@ def approx_distinct_names_per_origin(
     est = mentions.groupBy(BAD, "origin").agg(
         F.approx_count_distinct("name", rsd).cast("long").alias("names_est")
     )
-    return A.sort_by_key(V.fail_if_flagged(est, "origin", L.SHORT_FOR_ORIGINS), "origin")
+    return A.sort_by_key(V.fail_if_flagged(est, L.SHORT_FOR_ORIGINS), "origin")
 
 
-def approx_top_origins(
-    spark: SparkSession, tables_dir: str, k: int = HEAVY_HITTER_COUNTERS
-) -> DataFrame:
+def approx_top_origins(spark: SparkSession, tables_dir: str, tracked: int = TRACKED_KEYS) -> DataFrame:
     """``origin, n_est``: origin keys holding about 1% or more of all mentions.
 
-    Every key with at least 1% is reported and none below 0.5%; each ``n_est``
-    is within ``total / (k + 1)`` below the exact count.
+    Every key with at least 1% is reported and none below 0.5%; ``n_est`` is never
+    below the exact count (see ``TRACKED_KEYS`` for how far it may lie above).
     """
+    threshold = (REPORT_SHARE + IGNORE_SHARE) / 2
     mentions = L.origin_mentions_flagged(register_lines(spark, tables_dir, ()))
-    estimates, total = heavy_hitters(mentions, "origin", k, BAD, L.SHORT_FOR_ORIGINS)
-    threshold = total * F.lit((REPORT_SHARE + IGNORE_SHARE) / 2)
-    heavy = estimates.where(F.col("c") >= threshold)
-    return A.sort_by_key(heavy.select(F.col("item").alias("origin"), F.col("c").alias("n_est")), "origin")
+    # No more than 1 / threshold keys can reach the threshold; sketch errors add a few.
+    most = F.call_function("approx_top_k", F.col("origin"), F.lit(int(2 / threshold)), F.lit(tracked))
+    summary = mentions.agg(most.alias("top"), F.count(F.lit(1)).alias("total"), F.coalesce(F.max(BAD), F.lit(False)).alias(BAD))
+    top = V.fail_if_flagged(summary, L.SHORT_FOR_ORIGINS).select("total", F.inline("top").alias("origin", "n_est"))
+    heavy = top.where(F.col("origin").isNotNull() & (F.col("n_est") >= F.col("total") * threshold))
+    return A.sort_by_key(heavy.select("origin", "n_est"), "origin")
 
 
 def sampled_gender_percentage(
@@ -83,7 +83,7 @@ def sampled_gender_percentage(
         F.count("gender").alias("n_all"),
         F.count(F.when(F.col("_in_sample"), F.col("gender"))).alias("n_sample"),
     )
-    checked = V.fail_if_flagged(counts.where(F.col(BAD) | (F.col("n_all") > 0)), "gender", L.SHORT_FOR_GENDERS)
+    checked = V.fail_if_flagged(counts.where(F.col(BAD) | (F.col("n_all") > 0)), L.SHORT_FOR_GENDERS)
     totals = checked.agg(F.sum("n_all").alias("all"), F.sum("n_sample").alias("sample"))
     use_all = totals.select((F.col("all") * F.lit(fraction) < F.lit(min_expected)).alias("u")).scalar()
     n = F.when(use_all, F.col("n_all")).otherwise(F.col("n_sample"))

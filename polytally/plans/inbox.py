@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from polytally.functions import text as T
 from polytally.operators import aggregates as A
 from polytally.plans import lines as L
+from polytally.session import work_dir
 from polytally.sources.register import inbox_lines
+from polytally.sources.stored import written
 
 MESSAGE_COLUMNS = ("msg_id", "sender", "sent_at", "received_at", "value")
 
 
 def dedupe_messages(inbox: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` (copies are equal rows, so any copy will do)."""
-    return inbox.dropDuplicates(["msg_id"])
+    """Each message once. Copies are equal rows, so all columns are the key and a
+    hash aggregation does it without sorting."""
+    return inbox.distinct()
 
 
 def message_status(value: Column | str, min_fields: int = 3, origins: bool = True) -> Column:
@@ -74,8 +77,7 @@ def origin_counts_of_messages(usable: DataFrame, *keys: str) -> DataFrame:
 
 def dedupe_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``msg_id, sender, sent_at, received_at, value``: each message once."""
-    messages = dedupe_messages(inbox_lines(spark, tables_dir).select(*MESSAGE_COLUMNS))
-    return A.sort_by_key(messages, "msg_id")
+    return dedupe_messages(inbox_lines(spark, tables_dir).select(*MESSAGE_COLUMNS))
 
 
 def validate_inbox_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,15 +87,17 @@ def validate_inbox_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``(msg_id, n_fields, status)`` crosses the deduplication shuffle."""
     inbox = inbox_lines(spark, tables_dir).select("msg_id", "value")
     classified = classify(inbox).select("msg_id", "n_fields", "status")
-    return A.sort_by_key(dedupe_messages(classified), "msg_id")
+    return dedupe_messages(classified)
 
 
-def inbox_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inbox_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Messages the origin reports cannot use, with their raw value and the reason.
 
-    Rows are classified before deduplication, so only unusable messages are shuffled."""
+    Rows are classified before deduplication, so only unusable messages are
+    shuffled. The table is stored in a new folder, by default in the session's
+    checkpoint folder, and returned from there."""
     inbox = inbox_lines(spark, tables_dir).select("msg_id", "sender", "received_at", "value")
-    return A.sort_by_key(dedupe_messages(quarantine_of(classify(inbox))), "msg_id")
+    return written(dedupe_messages(quarantine_of(classify(inbox))), quarantine_path or work_dir(spark, "inbox-quarantine"))
 
 
 def inbox_count_by_origin(
@@ -104,12 +108,11 @@ def inbox_count_by_origin(
     Copies of a message are equal rows, so each row is classified and its
     origin elements are extracted before deduplication: the shuffle on
     ``msg_id`` then carries a short element array instead of the raw line, which can be
-    kilobytes of junk. With ``quarantine_path`` the unusable messages are first
-    written there as Parquet (a new folder); they never fail the job.
+    kilobytes of junk. The unusable messages are first stored in a new folder
+    (see :func:`inbox_quarantine`); they never fail the job.
     """
-    inbox = inbox_lines(spark, tables_dir).select("msg_id", "sender", "received_at", "value")
-    if quarantine_path:
-        dedupe_messages(quarantine_of(classify(inbox))).write.mode("errorifexists").parquet(quarantine_path)
+    inbox_quarantine(spark, tables_dir, quarantine_path)
+    inbox = inbox_lines(spark, tables_dir).select("msg_id", "value")
     status = message_status("value")
     origins = F.get(T.leading_fields("value", ";", 3), 2)
     keyed = inbox.select(

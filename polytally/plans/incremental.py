@@ -40,7 +40,7 @@ def batch_counts(lines: DataFrame, files: DataFrame, lo: dt.datetime | None, hi:
         window = window & (F.col("received_at") > F.lit(lo))
     batch = visible_lines_of(lines.where(window), files, ())
     counts = A.count_by(L.origin_mentions_flagged(batch), V.BAD, "origin")
-    return V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS)
+    return V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS)
 
 
 def batch_bounds(lines: DataFrame, after: dt.datetime | None, span: dt.timedelta) -> list[dt.datetime]:

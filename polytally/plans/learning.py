@@ -27,8 +27,9 @@ from polytally.functions import text as T
 from polytally.operators import values as V
 from polytally.operators.joins import broadcast_if_small
 from polytally.plans import lines as L
-from polytally.session import checkpoint_root
+from polytally.session import checkpoint_root, work_dir
 from polytally.sources.register import register_lines
+from polytally.sources.stored import written
 
 BAD = V.BAD
 SUFFIX_LENGTHS = (3, 2, 1)
@@ -66,7 +67,7 @@ def labelled_names(lines: DataFrame) -> DataFrame:
     recs = V.to_records(lines, {"name": L.NAME, "genders": L.GENDERS}, keep=("line_id",))
     lab = recs.select("line_id", normalized_name("name").alias("name"), L.gender_label("genders").alias("gender"), BAD)
     kept = V.keep_where(lab, F.col(BAD) | F.col("gender").isNotNull())
-    return V.fail_if_flagged(kept, "gender", L.SHORT_FOR_GENDERS)
+    return V.fail_if_flagged(kept, L.SHORT_FOR_GENDERS)
 
 
 def is_holdout(line_id: Column | str) -> Column:
@@ -127,12 +128,12 @@ def gender_model(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def gender_from_name(spark: SparkSession, tables_dir: str, metrics_path: str | None = None) -> DataFrame:
     """``name, gender`` predicted from spelling for every name in the visible lines.
 
-    With ``metrics_path`` the held-out accuracy is written there as Parquet."""
+    The held-out accuracy is stored in a new folder, by default in the session's
+    checkpoint folder."""
     checkpoint_root(spark)
     predictions, accuracy = gender_model(register_lines(spark, tables_dir, ("line_id",)))
-    if metrics_path:
-        accuracy.write.mode("errorifexists").parquet(metrics_path)
-    return predictions.orderBy("name")
+    written(accuracy, metrics_path or work_dir(spark, "gender-accuracy"))
+    return predictions
 
 
 # ------------------------------------------------------------------ origins
@@ -146,7 +147,7 @@ def origin_evidence(lines: DataFrame) -> DataFrame:
     )
     arr = F.when(F.col(BAD), F.array(F.lit(None).cast("string"))).otherwise(keys)
     ev = recs.select(normalized_name("name").alias("name"), BAD, F.explode(arr).alias("origin"))
-    return V.fail_if_flagged(ev, "origin", L.SHORT_FOR_ORIGINS)
+    return V.fail_if_flagged(ev, L.SHORT_FOR_ORIGINS)
 
 
 def names_without_origins(lines: DataFrame) -> DataFrame:
@@ -195,4 +196,4 @@ def origin_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested origins for names listed without any, learned from names that list some."""
     checkpoint_root(spark)
     lines = register_lines(spark, tables_dir, ())
-    return suggest_origins(names_without_origins(lines), origin_evidence(lines)).orderBy("name", "rank")
+    return suggest_origins(names_without_origins(lines), origin_evidence(lines))

@@ -137,13 +137,13 @@ def origin_mentions(lines: DataFrame, keep: tuple[str, ...] = (), pos: str | Non
     """One row per origin element: ``keep``, optional ``pos`` and ``origin``.
 
     Fails on a line with fewer than three fields."""
-    return V.fail_if_flagged(origin_mentions_flagged(lines, keep, pos), "origin", SHORT_FOR_ORIGINS)
+    return V.fail_if_flagged(origin_mentions_flagged(lines, keep, pos), SHORT_FOR_ORIGINS)
 
 
 def origin_count_per_line(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` plus ``n_origins``; fails on short lines and origins of only commas."""
     return V.fail_if_flagged(
-        origin_count_per_line_flagged(lines, keep), "n_origins", SHORT_OR_NO_FIRST_ORIGIN
+        origin_count_per_line_flagged(lines, keep), SHORT_OR_NO_FIRST_ORIGIN
     )
 
 
@@ -151,7 +151,7 @@ def gender_labels(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` plus ``gender`` for every single-gender line; fails on lines with fewer than 2 fields."""
     labelled = gender_labels_flagged(lines, keep)
     kept = V.keep_where(labelled, F.col(BAD) | F.col("gender").isNotNull())
-    return V.fail_if_flagged(kept, "gender", SHORT_FOR_GENDERS)
+    return V.fail_if_flagged(kept, SHORT_FOR_GENDERS)
 
 
 def count_labelled(df: DataFrame, *keys: str, label: str = "gender", message: str = SHORT_FOR_GENDERS) -> DataFrame:
@@ -162,7 +162,7 @@ def count_labelled(df: DataFrame, *keys: str, label: str = "gender", message: st
     """
     counts = df.groupBy(BAD, *keys).agg(F.count(label).alias("n"))
     kept = counts.where(F.col(BAD) | (F.col("n") > 0))
-    return V.fail_if_flagged(kept, keys[0], message)
+    return V.fail_if_flagged(kept, message)
 
 
 def line_fields(lines: DataFrame) -> DataFrame:

@@ -39,14 +39,14 @@ def _records(spark: SparkSession, tables_dir: str, fields: dict[str, int]) -> Da
     return V.to_records(lines, fields, keep=("line_id",))
 
 
-def _checked(df: DataFrame, key: str, need: int) -> DataFrame:
+def _checked(df: DataFrame, need: int) -> DataFrame:
     message = L.SHORT_FOR_ORIGINS if need >= 3 else L.SHORT_FOR_GENDERS
-    return V.fail_if_flagged(df, key, message)
+    return V.fail_if_flagged(df, message)
 
 
 def to_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = _records(spark, tables_dir, {"name": 0, "genders": 1, "origins": 2})
-    return A.sort_by_key(_checked(recs, "name", 3), "line_id")
+    return _checked(recs, 3)
 
 
 def _split_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,57 +58,55 @@ def _split_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_values_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = _split_origins(spark, tables_dir).transform(V.explode_values, "origins", "value", pos="pos")
-    checked = _checked(parts.select("line_id", F.col("pos").cast("int").alias("pos"), "value", BAD), "pos", 3)
-    return A.sort_by_key(checked, "line_id", "pos")
+    checked = _checked(parts.select("line_id", F.col("pos").cast("int").alias("pos"), "value", BAD), 3)
+    return checked
 
 
 def explode_values_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = _split_origins(spark, tables_dir).transform(V.explode_values, "origins", "origin")
-    checked = _checked(parts.select("line_id", "origin", BAD), "line_id", 3)
-    return A.sort_by_key(checked, "line_id")
+    checked = _checked(parts.select("line_id", "origin", BAD), 3)
+    return checked
 
 
 def normalize_values_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = _split_origins(spark, tables_dir).transform(V.explode_values, "origins", "origin", pos="pos")
     cleaned = parts.transform(V.normalize_values, "origin")
-    checked = _checked(cleaned.select("line_id", F.col("pos").cast("int").alias("pos"), "origin", BAD), "pos", 3)
-    return A.sort_by_key(checked, "line_id", "pos")
+    checked = _checked(cleaned.select("line_id", F.col("pos").cast("int").alias("pos"), "origin", BAD), 3)
+    return checked
 
 
 def with_value_count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _records(spark, tables_dir, {"origins": 2}).transform(V.split_values, "origins")
     counted = split.transform(V.with_value_count, "origins", "n_origins")
     flagged = counted.select("line_id", "n_origins", (F.col(BAD) | F.col("n_origins").isNull()).alias(BAD))
-    return A.sort_by_key(V.fail_if_flagged(flagged, "n_origins", L.SHORT_OR_NO_FIRST_ORIGIN), "line_id")
+    return V.fail_if_flagged(flagged, L.SHORT_OR_NO_FIRST_ORIGIN)
 
 
 def _single_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = _records(spark, tables_dir, {"genders": 1})
     split = recs.transform(V.split_values, "genders", out="_list")
-    return V.keep_where(split, F.col(BAD) | (F.size("_list") == 1))
+    return split.transform(V.keep_single_valued, "_list")
 
 
 def keep_single_valued_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = _single_gender(spark, tables_dir).select("line_id", "genders", BAD)
-    return A.sort_by_key(_checked(kept, "line_id", 2), "line_id")
+    return _checked(kept, 2)
 
 
 def label_by_prefix_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     single = _single_gender(spark, tables_dir)
     labelled = single.transform(V.label_by_prefix, F.get("_list", 0), "gender", "m", "male", "female")
-    return A.sort_by_key(_checked(labelled.select("line_id", "gender", BAD), "gender", 2), "line_id")
+    return _checked(labelled.select("line_id", "gender", BAD), 2)
 
 
 def count_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     mentions = L.origin_mentions_flagged(register_lines(spark, tables_dir, ()))
     counts = A.count_by(mentions, BAD, "origin")
-    return A.sort_by_key(_checked(counts, "origin", 3), "origin")
+    return A.sort_by_key(_checked(counts, 3), "origin")
 
 
 def total_count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = L.gender_labels_flagged(register_lines(spark, tables_dir, ()))
-    totals = labelled.agg(F.count("gender").alias("total"), F.coalesce(F.max(BAD), F.lit(False)).alias(BAD))
-    return _checked(totals, "total", 2)
+    return _checked(_single_gender(spark, tables_dir), 2).transform(A.total_count)
 
 
 def percent_of_total_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +116,7 @@ def percent_of_total_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_by_key_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     mentions = L.origin_mentions_flagged(register_lines(spark, tables_dir, ()))
-    counts = _checked(A.count_by(mentions, BAD, "origin"), "origin", 3)
+    counts = _checked(A.count_by(mentions, BAD, "origin"), 3)
     return counts.transform(lambda df: A.sort_by_key(df, "origin"))
 
 

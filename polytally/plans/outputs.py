@@ -97,7 +97,7 @@ def report_rows(lines: DataFrame) -> DataFrame:
     counts = coded.select(
         BAD, F.element_at(names, F.col("_code").cast("int") + 1).alias("report"), "key", "value"
     )
-    checked = V.fail_if_flagged(counts, "report", L.SHORT_OR_NO_FIRST_ORIGIN).checkpoint()
+    checked = V.fail_if_flagged(counts, L.SHORT_OR_NO_FIRST_ORIGIN).checkpoint()
     genders = checked.where(F.col("report") == "gender")
     total = genders.agg(F.sum("value").cast("long")).scalar()
     pct = genders.select(
@@ -123,13 +123,12 @@ def write_report_rows(rows: DataFrame, output_dir: str) -> None:
 def name_report_bundle(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """``report, key, value`` of the four register reports from one read of the lines.
 
-    With ``output_dir`` the rows, already computed and kept in the session's
-    checkpoint folder (so a failing report writes nothing), are written one
-    folder per report.
+    The rows, computed before anything is written (so a failing report writes
+    nothing), go to one folder per report in ``output_dir``, by default a new
+    folder in the session's checkpoint folder.
     """
     rows = report_rows(register_lines(spark, tables_dir, ()))
-    if output_dir:
-        write_report_rows(rows, output_dir)
+    write_report_rows(rows, output_dir or work_dir(spark, "name-reports"))
     return rows.orderBy("report", "key")
 
 

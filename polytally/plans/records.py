@@ -17,7 +17,9 @@ from polytally.functions import text as T
 from polytally.operators import aggregates as A
 from polytally.operators import values as V
 from polytally.plans import sql as S
+from polytally.session import work_dir
 from polytally.sources.register import name_records, register_lines
+from polytally.sources.stored import written
 
 RECORD_COLUMNS = ("line_id", "file_id", "name", "genders", "origins", "frequency")
 
@@ -62,18 +64,15 @@ def lines_to_records(
 ) -> DataFrame:
     """The visible register lines as typed records; short lines are quarantined, not loaded.
 
-    With ``records_path`` / ``quarantine_path`` the typed table and the
-    quarantined ``line_id, file_id, value`` rows are written as Parquet.
+    The typed table and the quarantined ``line_id, file_id, value`` rows are stored
+    in new folders, by default in the session's checkpoint folder.
     """
     lines = register_lines(spark, tables_dir, ("line_id", "file_id"))
     recs = records_of(lines)
-    if quarantine_path:
-        short = lines.where(F.coalesce(T.field_count("value", ";"), F.lit(0)) < 3)
-        short.select("line_id", "file_id", "value").write.mode("errorifexists").parquet(quarantine_path)
+    short = lines.where(F.coalesce(T.field_count("value", ";"), F.lit(0)) < 3)
+    written(short.select("line_id", "file_id", "value"), quarantine_path or work_dir(spark, "short-lines"))
     loaded = V.keep_where(recs, ~F.col(V.BAD)).select(*RECORD_COLUMNS)
-    if records_path:
-        loaded.write.mode("errorifexists").parquet(records_path)
-    return A.sort_by_key(loaded, "line_id")
+    return written(loaded, records_path or work_dir(spark, "typed-records"))
 
 
 # ------------------------------------------------------------------ typed register
@@ -141,11 +140,9 @@ def latest_record_per_name(
 ) -> DataFrame:
     """``name, record_id, genders, origins, frequency, updated_at``: the current register.
 
-    With ``output_path`` the result is also written there as Parquet."""
+    It is stored in a new folder, by default in the session's checkpoint folder."""
     current = latest_records(name_records(spark, tables_dir))
-    if output_path:
-        current.write.mode("errorifexists").parquet(output_path)
-    return A.sort_by_key(current, "name")
+    return written(current, output_path or work_dir(spark, "current-register"))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -32,7 +32,7 @@ def origin_counts_of(lines: DataFrame) -> DataFrame:
 
     Fails on a line with fewer than three fields."""
     counts = A.count_by(L.origin_mentions_flagged(lines), BAD, "origin")
-    return A.sort_by_key(V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS), "origin")
+    return A.sort_by_key(V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS), "origin")
 
 
 def origin_histogram_of(lines: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def origin_histogram_of(lines: DataFrame) -> DataFrame:
 
     Fails on a short line or an origins field made only of commas."""
     counts = A.count_by(L.origin_count_per_line_flagged(lines), BAD, "n_origins")
-    checked = V.fail_if_flagged(counts, "n_origins", L.SHORT_OR_NO_FIRST_ORIGIN)
+    checked = V.fail_if_flagged(counts, L.SHORT_OR_NO_FIRST_ORIGIN)
     return A.sort_by_key(checked, "n_origins")
 
 
@@ -72,7 +72,7 @@ def gender_percentage_exact_of(lines: DataFrame) -> DataFrame:
 def origin_percentage_of(lines: DataFrame) -> DataFrame:
     """``origin string, n bigint, pct int``: exact truncated share of all origin mentions."""
     counts = A.count_by(L.origin_mentions_flagged(lines), BAD, "origin")
-    checked = V.fail_if_flagged(counts, "origin", L.SHORT_FOR_ORIGINS)
+    checked = V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS)
     return A.sort_by_key(A.percent_of_total(checked, float32=False), "origin")
 
 
@@ -117,7 +117,7 @@ def name_line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("gender").alias("single_gender_lines"),
         F.coalesce(F.max(BAD), F.lit(False)).alias(BAD),
     )
-    return V.fail_if_flagged(totals, "lines", L.SHORT_OR_NO_FIRST_ORIGIN)
+    return V.fail_if_flagged(totals, L.SHORT_OR_NO_FIRST_ORIGIN)
 
 
 # ------------------------------------------------------------ reference SQL

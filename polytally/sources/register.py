@@ -22,18 +22,22 @@ from polytally.functions.text import is_visible_path, strip_bom
 from polytally.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join_bounded
 
 
+# A scan is split into tasks of 128 MB, so one of fewer tasks than this reads a few GB at most.
+SPREAD_BELOW_TASKS = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's parallelism).
 
     A table stored as a few large row groups, or as unsplittable compressed
     files, is scanned by a few tasks only; everything after the scan would run
-    on those few cores. Only such under-partitioned inputs are hash-partitioned
-    on all their columns (rows of one file or one repeated value still spread
-    out); a large table already split into many scan tasks is left untouched,
-    so big inputs are never shuffled for this.
+    on those few cores. Only inputs of fewer than ``SPREAD_BELOW_TASKS`` tasks are
+    hash-partitioned on all their columns (rows of one file or one repeated
+    value still spread out); a large table is never shuffled for this, however
+    many cores the cluster has.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if df.rdd.getNumPartitions() < min(want, SPREAD_BELOW_TASKS):
         return df.repartition(want, *df.columns)
     return df
 

@@ -133,9 +133,9 @@ def test_heavy_hitters_with_few_counters_stay_within_their_bound(spark):
     d = sf_dir("sf0.01")
     exact = dict(rows_of(R.count_by_origin(spark, d)))
     total = sum(exact.values())
-    got = dict(rows_of(E.approx_top_origins(spark, d, k=60)))
+    got = dict(rows_of(E.approx_top_origins(spark, d, tracked=600)))
     assert {k for k, v in exact.items() if v >= 0.01 * total} <= set(got)
-    assert all(0 <= exact[k] - got[k] <= total / 61 for k in got)
+    assert all(0 <= got[k] - exact[k] <= total * 3.5 / 1024 for k in got)
 
 
 def test_sampled_percentage_close_to_exact(spark):
