@@ -1,16 +1,22 @@
 """Keep the origin report current as register files and late lines arrive.
 
 Lines are taken in arrival order (``received_at``) in batches of a fixed span:
-batch ``k`` holds the visible lines received in ``(t[k-1], t[k]]``, which covers
-newly delivered files and lines that arrive late for older files alike. Each
-batch's origin counts are added to a stored table (:mod:`polytally.sources.stored`)
-together with the batch's upper time bound as recorded progress. A restart
-continues after the last committed bound, so no batch is skipped or repeated;
-a batch holding a malformed line fails before its commit and leaves the stored
+batch ``k`` holds the visible lines received in ``(t[k-1], t[k]]``. Each batch's
+origin counts are added to a stored table (:mod:`polytally.sources.stored`)
+together with the places (file and line number) of the lines it counted and its
+upper time bound. A restart continues after the last committed bound.
+
+Some lines escape these spans: they land after their span was counted, have no
+time, or belong to a file that became known later. Once the spans are done, a
+last batch takes every visible line that no batch has counted. Days on which as
+many lines are counted as stored hold none, so places are compared for the
+other days only.
+
+A batch holding a malformed line fails before its commit and leaves the stored
 table unchanged. Once every line is processed, the stored table equals the
 batch origin report over all visible lines.
 
-The time filter on ``received_at`` reaches the Parquet scan, so each batch
+The time filter on ``received_at`` reaches the Parquet scan, so each span
 reads only its own row groups when the table is laid out by arrival time.
 """
 
@@ -24,25 +30,49 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from polytally.operators import aggregates as A
 from polytally.operators import values as V
+from polytally.operators.joins import semi_join_bounded
 from polytally.plans import lines as L
 from polytally.plans import reports as R
 from polytally.session import work_dir
-from polytally.sources.register import name_files, name_lines, visible_lines_of
+from polytally.sources.register import name_files, name_lines, visible_files, visible_lines_of
 from polytally.sources.stored import CommitLog, apply_batch
 
 COUNTS_SCHEMA = StructType([StructField("origin", StringType()), StructField("n", LongType())])
 
 
-def batch_counts(lines: DataFrame, files: DataFrame, lo: dt.datetime | None, hi: dt.datetime) -> DataFrame:
-    """Checked origin counts of the visible lines received in ``(lo, hi]``."""
+PLACE = ("file_id", "line_no", "received_at")
+
+
+def received(lines: DataFrame, lo: dt.datetime | None, hi: dt.datetime) -> DataFrame:
+    """The lines received in ``(lo, hi]``."""
     window = F.col("received_at") <= F.lit(hi)
-    if lo is not None:
-        window = window & (F.col("received_at") > F.lit(lo))
-    batch = visible_lines_of(lines.where(window), files, ())
-    counts = A.count_by(L.origin_mentions_flagged(batch), V.BAD, "origin")
+    return lines.where(window if lo is None else window & (F.col("received_at") > F.lit(lo)))
+
+
+def batch_counts(batch: DataFrame, files: DataFrame) -> DataFrame:
+    """Checked origin counts of the visible lines of ``batch``."""
+    counts = A.count_by(L.origin_mentions_flagged(visible_lines_of(batch, files, ())), V.BAD, "origin")
     return V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS)
 
 
+def visible_places(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return semi_join_bounded(lines.select(*PLACE), visible_files(files).select("file_id"), "file_id")
+
+
+def uncounted(lines: DataFrame, files: DataFrame, counted: DataFrame) -> DataFrame | None:
+    """The visible lines whose places are not in ``counted``, or None if there are none."""
+    day = F.coalesce(F.to_date("received_at").cast("string"), F.lit("none"))
+    stored = A.count_by(visible_places(lines, files).select(day.alias("day")), "day")
+    known = A.count_by(counted.select(day.alias("day")), "day", out="known")
+    differing = stored.join(known, "day", "left").where(F.col("n") != F.coalesce("known", F.lit(0)))
+    days = [row.day for row in differing.select("day").collect()]
+    if not days:
+        return None
+    rows, done = lines.where(day.isin(days)).alias("l"), counted.where(day.isin(days)).alias("c")
+    same = (F.col("l.file_id") == F.col("c.file_id")) & F.col("l.line_no").eqNullSafe(F.col("c.line_no"))
+    return rows.join(done, same, "left_anti")
+
+
 def batch_bounds(lines: DataFrame, after: dt.datetime | None, span: dt.timedelta) -> list[dt.datetime]:
     """Upper bounds of the batches still to process (one small aggregate over ``received_at``)."""
     seen = lines if after is None else lines.where(F.col("received_at") > F.lit(after))
@@ -83,13 +113,19 @@ def update_origin_counts(
     last = log.last()
     after = _time_of(last.progress) if last and last.progress else None
     next_id = last.batch_id + 1 if last else 0
+
+    def add(batch: DataFrame, progress: str | None) -> None:
+        places = visible_places(batch, files)
+        apply_batch(log, next_id, batch_counts(batch, files), ["origin"], COUNTS_SCHEMA, places, progress)
+
     bounds = batch_bounds(lines, after, span)
-    if max_batches is not None:
-        bounds = bounds[:max_batches]
-    for i, hi in enumerate(bounds):
-        lo = after if i == 0 else bounds[i - 1]
-        counts = batch_counts(lines, files, lo, hi)
-        apply_batch(log, next_id + i, counts, ["origin"], COUNTS_SCHEMA, progress=_progress_of(hi))
+    for hi in bounds[:max_batches]:
+        add(received(lines, after, hi), _progress_of(hi))
+        after, next_id = hi, next_id + 1
+    if max_batches is None or len(bounds) < max_batches:
+        rest = uncounted(lines, files, log.appended(lines.select(*PLACE).schema))
+        if rest is not None:
+            add(rest, log.last().progress if log.last() else None)
     return log
 
 

@@ -239,3 +239,24 @@ def test_incremental_failing_batch_leaves_table_unchanged(spark, scratch):
         INC.update_origin_counts(spark, lines.unionByName(bad), files, target, dt.timedelta(days=3650))
     after = sorted(rows_of(INC.CommitLog(spark, target).snapshot(INC.COUNTS_SCHEMA)))
     assert after == before
+
+
+def test_incremental_counts_lines_that_land_after_their_span(spark, scratch):
+    # made-up lines: (file, line, text, day of receipt); file 2 is not known at first
+    kinds = "file_id long, line_no int, value string, received_at timestamp"
+    day = lambda n: dt.datetime(2024, 1, n)
+    first = [(1, 1, "ada;f;x", day(1)), (1, 2, "bo;m;x", day(9)), (2, 1, "cy;m;y", day(2)), (3, 1, "hidden", day(3))]
+    later = [(1, 3, "dee;f;x", day(9)), (1, 4, "eve;f;y", day(1)), (1, 5, "fay;f;z", None), (1, 6, "gus;m;x", day(12))]
+    files = [(1, "in/a.txt"), (3, "in/_b.txt")]
+
+    def counts(lines, files):
+        lines = spark.createDataFrame(lines, kinds)
+        known = spark.createDataFrame(files, "file_id long, file_path string")
+        log = INC.update_origin_counts(spark, lines, known, os.path.join(scratch, "stored"), dt.timedelta(days=4))
+        return dict(rows_of(log.snapshot(INC.COUNTS_SCHEMA))), log.last().batch_id
+
+    assert counts(first, files)[0] == {"x": 2}
+    assert counts(first + later, files)[0] == {"x": 4, "y": 1, "z": 1}
+    found, batch = counts(first + later, [*files, (2, "in/c.txt")])
+    assert found == {"x": 4, "y": 2, "z": 1}
+    assert counts(first + later, [*files, (2, "in/c.txt")]) == (found, batch)
