@@ -1 +1 @@
-"""DataFrame operators: records and values, aggregates, bounded joins, pairs, sketches."""
+"""DataFrame operators: records and values, aggregates, bounded joins, pairs."""
