@@ -35,7 +35,7 @@ from polytally.plans import lines as L
 from polytally.plans import reports as R
 from polytally.session import work_dir
 from polytally.sources.register import name_files, name_lines, visible_files, visible_lines_of
-from polytally.sources.stored import CommitLog, apply_batch
+from polytally.sources.stored import CommitLog, SideRows
 
 COUNTS_SCHEMA = StructType([StructField("origin", StringType()), StructField("n", LongType())])
 
@@ -116,14 +116,14 @@ def update_origin_counts(
 
     def add(batch: DataFrame, progress: str | None) -> None:
         places = visible_places(batch, files)
-        apply_batch(log, next_id, batch_counts(batch, files), ["origin"], COUNTS_SCHEMA, places, progress)
+        log.apply(next_id, batch_counts(batch, files), [SideRows("places", places)], progress)
 
     bounds = batch_bounds(lines, after, span)
     for hi in bounds[:max_batches]:
         add(received(lines, after, hi), _progress_of(hi))
         after, next_id = hi, next_id + 1
     if max_batches is None or len(bounds) < max_batches:
-        rest = uncounted(lines, files, log.appended(lines.select(*PLACE).schema))
+        rest = uncounted(lines, files, log.side_rows("places", lines.select(*PLACE).schema))
         if rest is not None:
             add(rest, log.last().progress if log.last() else None)
     return log

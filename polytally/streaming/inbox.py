@@ -3,17 +3,17 @@
 The inbox is read with Structured Streaming's file source (Parquet files that
 land in a folder, in arrival order). Each job:
 
-1. drops resent messages: the ids seen live in Spark's checkpointed state store,
-   so a copy arriving in a later micro-batch or after a restart is dropped, and
-   a first delivery counts however late it lands;
-2. in ``foreachBatch``, classifies each new message, sets unusable ones aside
-   in the quarantine side table, counts the usable ones and adds the counts to
-   a stored result table (:mod:`polytally.sources.stored`), committing the
-   micro-batch id so a replayed batch is skipped.
-
-Progress (source offsets and dedupe state) is recorded in the checkpoint
-folder; restarting a job with the same ``state_dir`` resumes without loss or
-double counting.
+1. in ``foreachBatch``, drops resent messages: the ids counted so far are kept in
+   a side table by day of receipt. A copy repeats that day, so a batch compares
+   its messages with its own days only, and a first delivery counts however
+   late it lands;
+2. classifies each new message, sets unusable ones aside in the quarantine side
+   table, counts the usable ones and adds the counts to a stored result table
+   (:mod:`polytally.sources.stored`). Ids, quarantine and counts are committed
+   together with the micro-batch id, so a replayed batch is skipped.
+
+The checkpoint folder records which files were read; restarting a job with the
+same ``state_dir`` resumes without loss or double counting.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from polytally.plans import inbox as IN
 from polytally.plans import lines as L
 from polytally.session import work_dir
 from polytally.sources.register import table_path
-from polytally.sources.stored import CommitLog, apply_batch
+from polytally.sources.stored import CommitLog, SideRows
 
 INBOX_SCHEMA = StructType(
     [
@@ -61,6 +61,10 @@ QUARANTINE_SCHEMA = StructType(
     ]
 )
 
+COUNTED_SCHEMA = StructType([StructField("msg_id", LongType(), True), StructField("day", IntegerType(), True)])
+
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class StreamReport:
@@ -131,34 +135,36 @@ HOURLY_ORIGIN_COUNTS = StreamReport(
 )
 
 
-def inbox_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def inbox_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The inbox Parquet files at ``source`` (a folder or glob) as a streaming DataFrame."""
-    reader = spark.readStream.schema(INBOX_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(INBOX_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Each ``msg_id`` once across micro-batches and restarts, however late it lands.
-
-    No watermark: the ids seen stay in the state store, so no first delivery is lost.
-    """
-    return stream.dropDuplicates(["msg_id"])
+def new_messages(batch: DataFrame, log: CommitLog) -> DataFrame:
+    """The messages of ``batch`` that no committed batch held, each once, with
+    their UTC ``day`` of receipt."""
+    day = F.floor(F.unix_seconds("received_at") / 86400).cast("int")
+    messages = IN.dedupe_messages(batch).withColumn("day", day)
+    days = [row.day for row in batch.select(day.alias("day")).distinct().collect()]
+    counted = log.side_rows("counted", COUNTED_SCHEMA).where(F.col("day").isin(days))
+    return messages.join(counted, ["msg_id", "day"], "left_anti")
 
 
-def batch_writer(spark: SparkSession, log: CommitLog, report: StreamReport):
-    """The ``foreachBatch`` function: quarantine, count and commit one micro-batch."""
+def batch_writer(log: CommitLog, report: StreamReport):
+    """The ``foreachBatch`` function: deduplicate, quarantine, count and commit one micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if log.applied(batch_id):
             return
-        messages = batch.persist()
+        messages = new_messages(batch, log).persist()
         try:
             classified = IN.classify(messages, report.min_fields, report.check_origins)
-            quarantine = IN.quarantine_of(classified)
-            counts = report.count(IN.usable_of(classified))
-            apply_batch(log, batch_id, counts, report.keys, report.schema, appends=quarantine)
+            sides = [
+                SideRows("quarantine", IN.quarantine_of(classified)),
+                SideRows("counted", messages.select("msg_id", "day"), by=("day",)),
+            ]
+            log.apply(batch_id, report.count(IN.usable_of(classified)), sides)
         finally:
             messages.unpersist()
 
@@ -170,7 +176,7 @@ def run_inbox_report(
     source: str,
     state_dir: str,
     report: StreamReport,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> CommitLog:
     """Process every inbox file available at ``source`` and stop (``availableNow``).
 
@@ -178,9 +184,9 @@ def run_inbox_report(
     progress (new files only, copies of earlier messages still dropped).
     """
     log = CommitLog(spark, f"{state_dir}/result")
-    stream = deduplicated(inbox_stream(spark, source, max_files_per_trigger))
+    stream = inbox_stream(spark, source, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(batch_writer(spark, log, report))
+        stream.writeStream.foreachBatch(batch_writer(log, report))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -194,7 +200,7 @@ def stored_counts(log: CommitLog, report: StreamReport) -> DataFrame:
 
 
 def quarantined(log: CommitLog) -> DataFrame:
-    return log.appended(QUARANTINE_SCHEMA)
+    return log.side_rows("quarantine", QUARANTINE_SCHEMA)
 
 
 def inbox_source(tables_dir: str) -> str:
