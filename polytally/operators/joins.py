@@ -1,8 +1,8 @@
 """Joins whose small side is broadcast only after its size has been checked.
 
 A broadcast copies one side to every executor. That is only safe when the side
-has a proven bound, so the helpers here count the rows first and fall back to a
-shuffled join (planned by Spark, with AQE's skew handling) beyond the limit.
+has a proven bound, so the helpers here measure its bytes first and fall back to
+a shuffled join (planned by Spark, with AQE's skew handling) beyond the limit.
 """
 
 from __future__ import annotations
@@ -10,29 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a key-only table (a few 8-byte columns) that may be broadcast:
-# two million rows stay well below the default 8 GiB broadcast ceiling and
-# cost a few tens of MiB per executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Written out as text; in memory a row takes a few times that.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+def written_bytes(df: DataFrame) -> int:
+    """The length of all rows of ``df`` written as JSON, names left out."""
+    names = [f"c{i}" for i in range(len(df.columns))]
+    row = F.to_json(F.struct(*names))
+    return df.toDF(*names).agg(F.coalesce(F.sum(F.octet_length(row)), F.lit(0))).first()[0]
 
-    Runs one count over ``df``; only call it on a narrow, already projected table.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_bytes``, else ``df`` unchanged.
+
+    Reads ``df`` once to measure it; only call it on a narrow, already projected table.
     """
-    if max_rows > 0 and df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if written_bytes(df) <= max_bytes else df
 
 
 def semi_join_bounded(
-    big: DataFrame, small: DataFrame, on: str | list[str], max_rows: int = DEFAULT_BROADCAST_ROWS
+    big: DataFrame, small: DataFrame, on: str | list[str], max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Rows of ``big`` with a match in ``small`` (a left semi join), broadcasting
-    ``small`` only when it is within ``max_rows``."""
+    ``small`` only when it is within ``max_bytes``."""
     keys = [on] if isinstance(on, str) else list(on)
-    return big.join(broadcast_if_small(small.select(*keys).distinct(), max_rows), keys, "left_semi")
+    return big.join(broadcast_if_small(small.select(*keys).distinct(), max_bytes), keys, "left_semi")
 
 
 def join_bounded(
@@ -40,10 +43,10 @@ def join_bounded(
     small: DataFrame,
     on: str | list[str],
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """``big.join(small, on, how)`` with ``small`` broadcast when within ``max_rows``.
+    """``big.join(small, on, how)`` with ``small`` broadcast when within ``max_bytes``.
 
     ``small`` must be unique on ``on`` for the result to keep ``big``'s row count.
     """
-    return big.join(broadcast_if_small(small, max_rows), on, how)
+    return big.join(broadcast_if_small(small, max_bytes), on, how)

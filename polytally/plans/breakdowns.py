@@ -223,7 +223,7 @@ def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("name").isNotNull()
     )
     per_name = A.count_by(names, "name")
-    folded = per_name.withColumn("folded_name", fold_name("name")).where(F.col("folded_name") != "")
+    folded = V.keep_where(per_name.withColumn("folded_name", fold_name("name")), F.col("folded_name") != "")
     variants = shared_forms(folded, "folded_name")
     return A.sort_by_key(variants.select("folded_name", "name", "n"), "folded_name", "name")
 

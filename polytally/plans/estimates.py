@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polytally.functions.arith import pct_exact
@@ -84,11 +84,9 @@ def sampled_gender_percentage(
         F.count(F.when(F.col("_in_sample"), F.col("gender"))).alias("n_sample"),
     )
     checked = V.fail_if_flagged(counts.where(F.col(BAD) | (F.col("n_all") > 0)), L.SHORT_FOR_GENDERS)
-    totals = checked.agg(F.sum("n_all").alias("all"), F.sum("n_sample").alias("sample"))
-    use_all = totals.select((F.col("all") * F.lit(fraction) < F.lit(min_expected)).alias("u")).scalar()
-    n = F.when(use_all, F.col("n_all")).otherwise(F.col("n_sample"))
-    total = totals.select(
-        F.when(F.col("all") * F.lit(fraction) < F.lit(min_expected), F.col("all")).otherwise(F.col("sample"))
-    ).scalar()
-    shares = checked.select("gender", n.alias("n")).where(F.col("n") > 0)
-    return A.sort_by_key(shares.select("gender", pct_exact(F.col("n"), total).alias("pct_est")), "gender")
+    # A window over the few labels: their totals come with the counts, in the same pass.
+    both = Window.partitionBy()
+    few = F.sum("n_all").over(both) * F.lit(fraction) < F.lit(min_expected)
+    used = checked.withColumn("n", F.when(few, F.col("n_all")).otherwise(F.col("n_sample")))
+    shares = used.withColumn("total", F.sum("n").over(both)).where(F.col("n") > 0)
+    return A.sort_by_key(shares.select("gender", pct_exact(F.col("n"), F.col("total")).alias("pct_est")), "gender")

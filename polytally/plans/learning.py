@@ -10,7 +10,8 @@ joins, with "most specific evidence first" backoff over spelling features:
 A name is predicted from the most specific level for which training lines
 exist. Training, prediction and evaluation are distributed: feature counts
 are a partial aggregation, and names meet the count table through a join on
-``(level, feature)`` whose small side is broadcast behind a size check.
+``(level, feature)`` whose small side is broadcast behind a size check. The
+overall counts are one value and take no part in the join.
 
 Gender: lines whose ``line_id`` is divisible by 10 are held out and only
 used to measure accuracy; every other labelled line trains the model.
@@ -34,6 +35,7 @@ from polytally.sources.stored import written
 BAD = V.BAD
 SUFFIX_LENGTHS = (3, 2, 1)
 HOLDOUT_MODULUS = 10
+OVERALL = len(SUFFIX_LENGTHS) + 1
 LEVEL_NAMES = ("name", "suffix3", "suffix2", "suffix1", "overall")
 
 
@@ -48,7 +50,7 @@ def spelling_features(name: Column | str) -> Column:
     feats = [F.struct(F.lit(0).alias("level"), n.alias("feature"))]
     for i, k in enumerate(SUFFIX_LENGTHS, start=1):
         feats.append(F.struct(F.lit(i).alias("level"), F.substring(n, -k, k).alias("feature")))
-    feats.append(F.struct(F.lit(len(SUFFIX_LENGTHS) + 1).alias("level"), F.lit("").alias("feature")))
+    feats.append(F.struct(F.lit(OVERALL).alias("level"), F.lit("").alias("feature")))
     return F.array(*feats)
 
 
@@ -59,6 +61,21 @@ def _with_features(df: DataFrame, name: str = "name") -> DataFrame:
     )
 
 
+def closest_evidence(names: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each ``name`` with the ``found`` value and ``level`` of the most specific
+    feature in ``evidence`` (``level, feature, found``); none without any evidence.
+
+    ``evidence`` should be materialized: it is read for the size check, the
+    overall value and the join."""
+    overall = evidence.where(F.col("level") == OVERALL).select(F.struct("level", "found")).scalar()
+    features = V.keep_where(_with_features(names.select("name")), F.col("level") < OVERALL)
+    specific = broadcast_if_small(evidence.where(F.col("level") < OVERALL))
+    joined = features.join(specific, ["level", "feature"], "left")
+    best = F.min(F.when(F.col("found").isNotNull(), F.struct("level", "found")))
+    closest = joined.groupBy("name").agg(best.alias("best")).withColumn("best", F.coalesce("best", overall))
+    return closest.where(F.col("best").isNotNull()).select("name", "best.level", "best.found")
+
+
 # ------------------------------------------------------------------ gender
 
 
@@ -87,17 +104,12 @@ def predict_gender(names: DataFrame, counts: DataFrame) -> DataFrame:
     """``name, gender`` for every distinct ``name``: the majority label of the most
     specific feature with training evidence (ties go to the overall majority).
 
-    ``counts`` should be materialized (it is read for the size check, the
-    overall majority and the join)."""
-    overall = counts.where(F.col("level") == len(SUFFIX_LENGTHS) + 1).select(
-        (F.col("male") > F.col("female")).alias("_male_overall")
-    )
-    feats = _with_features(names.select("name").distinct())
-    joined = feats.join(broadcast_if_small(counts), ["level", "feature"])
-    best = joined.groupBy("name").agg(F.min_by(F.struct("male", "female"), F.col("level")).alias("c"))
-    male_overall = overall.scalar()
-    male = (F.col("c.male") > F.col("c.female")) | (
-        (F.col("c.male") == F.col("c.female")) & male_overall
+    ``counts`` should be materialized, as in :func:`closest_evidence`."""
+    evidence = counts.select("level", "feature", F.struct("male", "female").alias("found"))
+    majority = counts.where(F.col("level") == OVERALL).select(F.col("male") > F.col("female")).scalar()
+    best = closest_evidence(names.select("name").distinct(), evidence)
+    male = (F.col("found.male") > F.col("found.female")) | (
+        (F.col("found.male") == F.col("found.female")) & majority
     )
     return best.select("name", F.when(male, "male").otherwise("female").alias("gender"))
 
@@ -164,10 +176,8 @@ def suggest_origins(targets: DataFrame, evidence: DataFrame, k: int = 3) -> Data
     """``name, rank, origin, score, evidence``: up to ``k`` origins per target name.
 
     ``score`` is the origin's share of its evidence group; ``evidence`` says
-    which spelling level was used. The ranked evidence table is materialized
-    in the checkpoint folder, then broadcast to the targets when its size check
-    passes; each target keeps the rows of its most specific level (at most
-    five levels of ``k`` rows per name).
+    which spelling level was used. The best origins of every feature are stored
+    in the checkpoint folder as one short list each.
     """
     counts = _with_features(V.keep_where(evidence, F.col("name") != "")).groupBy("level", "feature", "origin").agg(
         F.count(F.lit(1)).alias("n")
@@ -177,17 +187,15 @@ def suggest_origins(targets: DataFrame, evidence: DataFrame, k: int = 3) -> Data
         counts.withColumn("score", F.col("n") / F.sum("n").over(group))
         .withColumn("rank", F.row_number().over(group.orderBy(F.col("n").desc(), F.col("origin"))))
         .where(F.col("rank") <= k)
-        .checkpoint()
     )
-    joined = _with_features(targets).join(broadcast_if_small(ranked), ["level", "feature"])
-    closest = joined.withColumn("_best", F.min("level").over(Window.partitionBy("name")))
-    chosen = closest.where(F.col("level") == F.col("_best"))
+    lists = ranked.groupBy("level", "feature").agg(F.collect_list(F.struct("rank", "origin", "score")).alias("found"))
+    closest = closest_evidence(targets, lists.checkpoint())
     names = F.array(*[F.lit(n) for n in LEVEL_NAMES])
-    return chosen.select(
+    return closest.select("name", "level", F.inline("found")).select(
         "name",
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         "origin",
-        F.col("score").cast("double").alias("score"),
+        "score",
         F.element_at(names, F.col("level") + 1).alias("evidence"),
     )
 

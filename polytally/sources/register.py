@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytally.functions.text import is_visible_path, strip_bom
-from polytally.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join_bounded
+from polytally.operators.joins import semi_join_bounded
 
 
 # A scan is split into tasks of 128 MB, so one of fewer tasks than this reads a few GB at most.
@@ -87,21 +87,19 @@ def visible_lines_of(
     lines: DataFrame,
     files: DataFrame,
     columns: tuple[str, ...] = ("line_id", "file_id", "line_no"),
-    max_broadcast_files: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Lines of visible files, with one U+FEFF removed from the start of line 1.
 
     Lines whose ``file_id`` has no file row are not read. Nothing is dropped
     for its content. The visible file ids are joined as a left semi join,
-    broadcast only when there are at most ``max_broadcast_files`` of them;
-    beyond that Spark shuffles both sides and AQE splits the partition of a
+    broadcast only after a check of their size; beyond the limit Spark shuffles both sides and AQE splits the partition of a
     hot file (one file holding much of the data).
     """
     keep = [c for c in columns if c != "value"]
     need = set(keep) | {"file_id", "line_no", "value"}
     picked = spread(lines.select(*[c for c in lines.columns if c in need]))
     shown = visible_files(files).select("file_id")
-    visible = semi_join_bounded(picked, shown, "file_id", max_broadcast_files)
+    visible = semi_join_bounded(picked, shown, "file_id")
     return visible.select(*keep, parse_barrier(strip_bom("value", "line_no")).alias("value"))
 
 

@@ -1,0 +1,58 @@
+"""Stored count tables and the inbox jobs that keep them current."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+import pytest
+
+from conftest import rows_of
+from polytally.sources.stored import FAN_IN, CommitLog, SideRows
+from polytally.streaming import inbox as ST
+
+
+def test_parts_merge_in_levels_and_sum_to_the_table(spark, scratch):
+    log = CommitLog(spark, scratch)
+    for batch in range(FAN_IN + 1):
+        counts = spark.createDataFrame([("a", 1), (None, 2), (f"k{batch}", 1)], ST.ORIGIN_COUNTS.schema)
+        rows = spark.createDataFrame([(batch, None), (batch, 3)], ST.COUNTED_SCHEMA)
+        assert log.apply(batch, counts, [SideRows("ids", rows, by=("day",))], str(batch))
+    assert not log.apply(FAN_IN, counts)
+    again = CommitLog(spark, scratch)
+    assert [level for level, _ in again.last().parts] == [1, 0]
+    assert again.last().progress == str(FAN_IN)
+    table = dict(rows_of(again.snapshot(ST.ORIGIN_COUNTS.schema)))
+    assert table == {"a": FAN_IN + 1, None: 2 * FAN_IN + 2} | {f"k{i}": 1 for i in range(FAN_IN + 1)}
+    ids = rows_of(again.side_rows("ids", ST.COUNTED_SCHEMA))
+    assert sorted(ids, key=repr) == sorted([(i, day) for i in range(FAN_IN + 1) for day in (None, 3)], key=repr)
+
+
+def test_side_rows_of_a_batch_that_never_committed_do_not_show(spark, scratch):
+    rows = spark.createDataFrame([(1, 1)], ST.COUNTED_SCHEMA)
+    rows.selectExpr("*", "'lost' AS commit_id").write.partitionBy("commit_id").parquet(f"{scratch}/ids")
+    assert rows_of(CommitLog(spark, scratch).side_rows("ids", ST.COUNTED_SCHEMA)) == []
+
+
+@pytest.mark.parametrize(
+    "report,want",
+    [
+        (ST.ORIGIN_COUNTS, {("x",): 2, ("y",): 1}),
+        (ST.ORIGIN_HISTOGRAM, {(1,): 3}),
+        (ST.GENDER_COUNTS, {("female",): 2, ("male",): 1}),
+        (ST.HOURLY_ORIGIN_COUNTS, {(dt.datetime(2024, 3, 1, 5), "x"): 2, (dt.datetime(2024, 3, 1, 5), "y"): 1}),
+    ],
+    ids=["origins", "histogram", "genders", "hours"],
+)
+def test_first_deliveries_count_however_late_and_copies_never(spark, scratch, report, want):
+    # made-up messages; the second file brings a first delivery of 29 days earlier
+    sent = dt.datetime(2024, 3, 1, 5, 30)
+    new, old = dt.datetime(2024, 3, 30), dt.datetime(2024, 3, 1, 6)
+    ada, bo, cy = (1, "s", sent, new, "ada;f;x"), (2, "s", sent, old, "bo;m;x"), (3, "s", sent, new, "cy;f;y")
+    short = (4, "s", sent, old, "short")
+    for number, messages in enumerate([[ada, ada], [bo, ada, short], [bo, cy, short]]):
+        folder = os.path.join(scratch, "inbox", f"day={number}")
+        spark.createDataFrame(messages, ST.INBOX_SCHEMA).coalesce(1).write.parquet(folder)
+        log = ST.run_inbox_report(spark, os.path.join(scratch, "inbox", "*"), os.path.join(scratch, "state"), report)
+    assert {row[:-1]: row[-1] for row in rows_of(ST.stored_counts(log, report))} == want
+    assert [row.msg_id for row in ST.quarantined(log).collect()] == [4]
