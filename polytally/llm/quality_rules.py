@@ -25,8 +25,12 @@ SYMBOLS = b"#*$%&|<>"
 MOST_WORDS = 500_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["chars_per_token", "byte_share", "token_entropy"]
+# Tokens over which entropy is taken: it depends on length, so all texts need the same.
+ENTROPY_WINDOW = 128
 # How far from its language's median a document may lie, in median deviations.
-# Deviations shrink with the root of a text's length, so they are scaled by it.
+# Deviations shrink with the root of a text's length, so they are scaled by it. Past
+# MOST_TOKENS they no longer do: long texts differ by subject and style, not by chance.
+MOST_TOKENS = 4096
 DEVIATIONS = {"chars_per_token": 5.5, "byte_share": 8.0, "token_entropy": 16.0}
 LEAST_DEVIATION = {"chars_per_token": 0.25, "byte_share": 0.25, "token_entropy": 0.5}
 
@@ -57,6 +61,19 @@ class Pieces:
         return ids, [len(self.known[w]) // 4 for w in words]
 
 
+def entropy_share(tokens: np.ndarray) -> float:
+    """Token entropy as a share of what the tokens could reach, averaged over
+    windows of ``ENTROPY_WINDOW`` tokens that cover the text. Windows overlap
+    where the length is no multiple; a shorter text is one window."""
+    size = min(len(tokens), ENTROPY_WINDOW)
+    starts = np.linspace(0, len(tokens) - size, -(-len(tokens) // size)).round().astype(np.int64)
+    windows = np.sort(np.lib.stride_tricks.sliding_window_view(tokens, size)[starts], axis=1)
+    first = np.ones(windows.shape, bool)
+    first[:, 1:] = windows[:, 1:] != windows[:, :-1]
+    n = np.diff(np.flatnonzero(first), append=windows.size)
+    return float(np.log2(size) - (n * np.log2(n)).sum() / windows.size) / max(1.0, float(np.log2(size)))
+
+
 def measure(text: bytes, pieces: Pieces) -> tuple:
     """The document's counts (``COUNTS``) and tokenizer rates (``RATES``; null without words)."""
     n_words = n_bytes = 0
@@ -77,11 +94,7 @@ def measure(text: bytes, pieces: Pieces) -> tuple:
     tokens = np.concatenate(ids)
     if not len(tokens):
         return (*found, None, None, None)
-    n = np.unique(tokens, return_counts=True)[1]
-    entropy = float(np.log2(len(tokens)) - (n * np.log2(n)).sum() / len(tokens))
-    # As a share of what this many tokens could reach, long and short texts compare.
-    entropy /= max(1.0, float(np.log2(min(len(tokens), len(pieces.is_byte)))))
-    return (*found, found[1] / len(tokens), float(pieces.is_byte[tokens].mean()), entropy)
+    return (*found, found[1] / len(tokens), float(pieces.is_byte[tokens].mean()), entropy_share(tokens))
 
 
 def measured(documents: DataFrame, model: bytes) -> DataFrame:
@@ -113,15 +126,16 @@ def with_verdict(measures: DataFrame, language: str = "lang") -> DataFrame:
 
     Each language (null is one of its own) gets a band per rate around its
     median: ``DEVIATIONS`` times the median deviation, which is taken, like the
-    document's own, times the root of its number of tokens. Documents that fail
-    the base rules do not shape the bands. ``measures`` is read three times and
-    should be a stored table.
+    document's own, times the root of its number of tokens (``MOST_TOKENS`` at
+    most, so the band of long texts stays open). Documents that fail the base
+    rules do not shape the bands. ``measures`` is read three times and should be
+    a stored table.
     """
     names = measures.columns
     rows = measures.withColumn("base_failed", base_failed()).withColumn(
         "__lang", F.coalesce(F.concat(F.lit("="), language), F.lit(""))
     )
-    root = F.sqrt(F.col("word_chars") / F.col("chars_per_token"))
+    root = F.sqrt(F.least(F.col("word_chars") / F.col("chars_per_token"), F.lit(float(MOST_TOKENS))))
 
     def medians(table: DataFrame, columns: dict[str, Column]) -> DataFrame:
         found = [F.percentile_approx(value, 0.5, 1000).alias(name) for name, value in columns.items()]

@@ -57,6 +57,18 @@ def test_symbols_in_every_word_are_rejected(spark, corpus):
     assert not got.base_failed and not got.kept
 
 
+def test_long_clean_texts_are_kept(spark, corpus):
+    pick = random.Random(8)
+    syllables = "ba de fi go lu ma ne pi ro su ta ve".split()
+    words = ["".join(pick.choice(syllables) for _ in range(pick.randrange(1, 5))) for _ in range(5000)]
+    often = [1 / (k + 10) for k in range(len(words))]
+    lengths = [pick.randrange(80, 800) for _ in range(150)] + [5000, 20_000]
+    rows = [(i, " ".join(pick.choices(words, often, k=n)), "en", "a") for i, n in enumerate(lengths)]
+    got = {r.n_words: r for r in document_quality(spark, corpus(rows)).collect()}
+    assert not got[5000].base_failed and not got[20_000].base_failed
+    assert got[5000].kept and got[20_000].kept
+
+
 def test_isotonic_fit_averages_violators():
     at, values = isotonic(np.array([0.0, 1, 2, 3]), np.array([0.0, 1, 0, 1]), np.array([1, 1, 1, 2]))
     assert at.tolist() == [0, 1.5, 3] and values.tolist() == [0, 0.5, 1]
