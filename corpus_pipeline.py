@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a ``documents`` table and returns what is left of it, with the
-same columns; the last one returns the pieces of the packed sequences. Between
-stages the table is written to shared storage and read again.
+same columns; the last one returns the pieces of the packed sequences. Line dedup
+adds a few columns for the next stage, which drops them. Between stages the table
+is written to shared storage and read again.
 """
 
 from __future__ import annotations
@@ -26,16 +27,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents without the lines that at least five of them share, but for one copy of each line."""
+    """All documents without the lines that at least five of them share, but for
+    one copy of each line. ``row_number`` tells rows apart, ids or not."""
     cleaned = drop_common_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return cleaned.select(*docs.columns, F.monotonically_increasing_id().alias("row_number"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, and those without an id."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "duplicate-ids")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every near-duplicate group. One without
+    an id stands for a group only if none has one."""
+    if "row_number" not in docs.columns:
+        docs = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(docs.select(F.col("row_number").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_number"), F.col("component_id").alias("group"))
+    groups = groups.join(docs.select("row_number", "doc_id"), "row_number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    chosen = stored(groups.groupBy("group").agg(F.min_by("row_number", order).alias("row_number")), "chosen-documents")
+    return docs.join(chosen, "row_number", "left_semi").drop("row_number")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,5 +30,14 @@ def test_every_stage_takes_effect(spark, corpus):
     assert sum(r.start == 0 for r in kept["packing"]) == len(ids["source mix"])
 
 
+def test_copies_without_an_id_of_their_own_go(spark, corpus):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(80))
+    rows = [(None, text("a")), (None, text("a")), (None, text("a") + " end"), (5, text("b")), (5, text("b")), (None, text("b")), (6, text("c"))]
+    docs = spark.read.parquet(f"{corpus([(*r, 'en', 'a') for r in rows])}/documents.parquet")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((r.text[0], r.doc_id) for r in got.collect()) == [("a", None), ("b", 5), ("c", 6)]
+
+
 def test_no_documents_pass_through(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).count() == 0
