@@ -26,24 +26,41 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return with_verdict(measures).where("kept").select(docs.columns)
 
 
+def with_size(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the lines that at least five of them share, but for
-    one copy of each line. ``row_number`` tells rows apart, ids or not."""
-    cleaned = drop_common_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns, F.monotonically_increasing_id().alias("row_number"))
+    one copy of each line, which ``shared_lines`` names. ``row_number`` tells
+    rows apart, ids or not."""
+    cleaned = with_size(drop_common_lines(docs, name_kept=True))
+    return cleaned.select(*docs.columns, "shared_lines", F.monotonically_increasing_id().alias("row_number"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group. One without
-    an id stands for a group only if none has one."""
+    """The document with the largest id of every near-duplicate group. One without
+    an id stands for a group only if none has one.
+
+    Line dedup leaves a shared line in the largest id too, so most stay in place.
+    A shared line held only by a copy that goes moves to the end of the document
+    that stands for its group.
+    """
     if "row_number" not in docs.columns:
         docs = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicates(docs.select(F.col("row_number").alias("doc_id"), "text"))
     groups = groups.select(F.col("doc_id").alias("row_number"), F.col("component_id").alias("group"))
-    groups = groups.join(docs.select("row_number", "doc_id"), "row_number")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    chosen = stored(groups.groupBy("group").agg(F.min_by("row_number", order).alias("row_number")), "chosen-documents")
-    return docs.join(chosen, "row_number", "left_semi").drop("row_number")
+    groups = stored(groups.join(docs.select("row_number", "doc_id"), "row_number").withColumnRenamed("doc_id", "id"), "document-groups")
+    largest = F.max_by("row_number", F.struct("id", "row_number"))
+    chosen = stored(groups.groupBy("group").agg(largest.alias("chosen")), "chosen-documents")
+    kept = docs.join(chosen, docs["row_number"] == chosen["chosen"], "left_semi")
+    if "shared_lines" in docs.columns:
+        held = docs.select("row_number", F.explode(F.col("shared_lines").cast("array<string>")).alias("line"))
+        moved = held.join(groups, "row_number").join(chosen, "group").where("row_number <> chosen")
+        moved = moved.groupBy(F.col("chosen").alias("row_number")).agg(F.sort_array(F.collect_set("line")).alias("moved"))
+        new = F.array_except("moved", F.col("shared_lines").cast("array<string>"))
+        kept = with_size(kept.join(moved, "row_number", "left").withColumn("text", F.concat_ws("\n", "text", new)))
+    return kept.drop("row_number", "shared_lines", "moved")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

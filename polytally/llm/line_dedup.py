@@ -86,7 +86,7 @@ class LineRuns:
 
 
 def drop_common_lines(
-    documents: DataFrame, least_length: int = 40, least_documents: int = 5, batches: int = BATCHES
+    documents: DataFrame, least_length: int = 40, least_documents: int = 5, batches: int = BATCHES, name_kept: bool = False
 ) -> DataFrame:
     """``documents`` with ``text`` cleared of lines that many documents hold, plus
     ``n_lines`` (before) and ``n_dropped``.
@@ -97,6 +97,8 @@ def drop_common_lines(
     down, so the first document to bring a line is its keeper. A null text
     becomes an empty one (one empty line). Documents without an id keep all
     their lines and count for none; rows that share an id count as one document.
+    With ``name_kept``, ``shared_lines`` lists the common lines that stay in a
+    document, as bytes, for steps that drop documents later.
     """
 
     def keys(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,11 @@ def drop_common_lines(
 
     def clean(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tables:
-            texts, n_lines, n_dropped = [], [], []
+            texts, n_lines, n_dropped, shared = [], [], [], []
+            if name_kept:
+                for text, keys in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["__kept"].to_pylist()):
+                    own = {line_key(line, least_length): line for line in text.split(b"\n")} if keys else {}
+                    shared.append([own[key] for key in keys or [] if key in own])
             for text, gone in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["__gone"].to_pylist()):
                 text = text or b""
                 n_lines.append(text.count(b"\n") + 1)
@@ -126,11 +132,12 @@ def drop_common_lines(
                 "text": pa.array(texts, pa.binary()).view(pa.string()),
                 "n_lines": pa.array(n_lines, pa.int64()),
                 "n_dropped": pa.array(n_dropped, pa.int64()),
+                "shared_lines": pa.array(shared, pa.list_(pa.binary())),
             }
             yield pa.record_batch([new[c] if c in new else batch[c] for c in names], names=names)
 
     spark = documents.sparkSession
-    documents = documents.drop("n_lines", "n_dropped")
+    documents = documents.drop("n_lines", "n_dropped", "shared_lines")
     named = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = stored(named.mapInArrow(keys, "key binary, doc_id long").distinct(), "line-keys")
     cuts = [F.percentile_approx("doc_id", F.lit(k / batches)) for k in range(1, batches)]
@@ -154,6 +161,11 @@ def drop_common_lines(
     )
     marked = documents.join(gone, documents["doc_id"] == gone["__doc_id"], "left").drop("__doc_id")
     schema = T.StructType([*documents.schema, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    if name_kept:
+        keepers = lines.groupBy("key").agg(F.max("doc_id").alias("__keeper")).join(common, "key", "left_semi")
+        kept = keepers.groupBy("__keeper").agg(F.collect_list("key").alias("__kept"))
+        marked = marked.join(kept, marked["doc_id"] == kept["__keeper"], "left").drop("__keeper")
+        schema.add("shared_lines", T.ArrayType(T.BinaryType()))
     names = schema.names
     return marked.mapInArrow(clean, schema)
 

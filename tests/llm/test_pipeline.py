@@ -24,12 +24,26 @@ def test_every_stage_takes_effect(spark, corpus):
     assert not {200, 201, 202} & set(ids["quality rules"]) and len(ids["quality rules"]) >= 60
     assert sum(shared in r.text for r in kept["line dedup"] if r.doc_id is not None) == 1
     assert all(r.n_chars == len(r.text) for r in kept["line dedup"])
-    assert not set(range(100, 105)) & set(ids["near duplicates"]) and len(ids["near duplicates"]) >= 55
+    assert set(range(100, 105)) <= set(ids["near duplicates"]) and not set(range(5)) & set(ids["near duplicates"]) and len(ids["near duplicates"]) >= 55
     assert len(ids["source mix"]) > len(set(ids["source mix"]))
     assert sum(r.length for r in kept["packing"] if r.start + r.length == r.doc_tokens) > 0
     assert sum(r.start == 0 for r in kept["packing"]) == len(ids["source mix"])
 
 
+def test_shared_lines_outlast_their_keepers(spark, corpus):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(100))
+    first, second = (f"This {n} line stands on a great many pages of the corpus." for n in ("first", "second"))
+    rows = [(i, f"{text(f'n{i}x')}\n{first if i < 6 else second}") for i in range(12)]
+    rows[3] = (3, f"{rows[5][1]}\ncopy")  # 5 keeps the first line and has a near copy with a smaller id.
+    rows.append((20, text("n11x")))  # 11 keeps the second line; its near copy with a larger id never had it.
+    docs = spark.read.parquet(f"{corpus([(*r, 'en', 'a') for r in rows])}/documents.parquet")
+    cleaned = corpus_pipeline.stored(corpus_pipeline.drop_shared_lines(spark, docs, ""), "cleaned")
+    got = corpus_pipeline.keep_one_of_each_group(spark, cleaned, "").select(docs.columns).collect()
+    assert {r.doc_id for r in got} == {*range(12), 20} - {3, 11}
+    assert all(sum(r.text.split("\n").count(line) for r in got) == 1 for line in (first, second))
+    assert all(r.n_chars == len(r.text) for r in got)
+
+
 def test_copies_without_an_id_of_their_own_go(spark, corpus):
     text = lambda name: " ".join(f"{name}{k}" for k in range(80))
     rows = [(None, text("a")), (None, text("a")), (None, text("a") + " end"), (5, text("b")), (5, text("b")), (None, text("b")), (6, text("c"))]
