@@ -2,12 +2,14 @@
 
 A tokenizer that drops white space and letter case encodes a text as its
 lower-cased words one after another, so a worker encodes each distinct word once
-and joins the remembered ids.
+and joins the remembered ids. Added tokens such as an end mark are found in the
+text as written, so text that holds one is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -42,7 +44,9 @@ class WordIds:
 
     def __init__(self, content: bytes):
         self.tokenizer = Tokenizer.from_str(content.decode())
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content.lower().encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Without added tokens the pattern matches nothing.
+        self.added = re.compile(b"|".join(added) or b"(?!)")
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
@@ -64,8 +68,13 @@ class WordIds:
 
     def encode(self, text: bytes) -> bytes:
         parts = []
-        for part in slices(text.lower()):
-            words = part.split()
+        for part in slices(text):
+            lowered = part.lower()
+            if self.added.search(lowered):
+                ids = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
+                parts.append(np.array(ids, self.kind).tobytes())
+                continue
+            words = lowered.split()
             new = list(set(words).difference(self.known))
             if new:
                 if len(self.known) + len(new) > MOST_WORDS:

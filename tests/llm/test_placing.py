@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from polytally.llm.mixing import fill_budget, mixed_documents
 from polytally.llm.packing import packed_documents
 from polytally.llm.sharding import permuted, shard_documents
+from polytally.llm.vocabularies import WordIds, vocabulary
 from llm.conftest import ODD_TEXTS
 
 
@@ -113,6 +114,18 @@ def test_pieces_give_back_the_tokens(spark, corpus):
         at += length
 
 
+def test_added_tokens_get_their_own_ids():
+    from tokenizers import Tokenizer
+
+    content = vocabulary(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_str(content.decode()), WordIds(content)
+    # Made up for the test: pages that quote a tokenizer's marks.
+    for text in ["One page<|endoftext|>Next page", "<|ENDOFTEXT|> in capitals", "a <|startoftext|> b", "no mark"]:
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), encoder.kind).tolist() == want
+        assert (49407 in want) == ("<|endoftext|>" in text)
+
+
 @pytest.mark.parametrize("job", [shard_documents, mixed_documents, packed_documents])
 def test_no_documents_give_no_rows(spark, corpus, job):
     rows = corpus([])
