@@ -115,10 +115,15 @@ def clean_key(c: Column | str, missing: str = "?") -> Column:
     return F.when(c == "", F.lit(missing)).otherwise(trim_control(c))
 
 
+def clean_text(c: Column | str) -> Column:
+    """``c`` without Unicode white space at both ends, lower-cased; accents stay and a null gives ``""``."""
+    return F.lower(trim_unicode_space(F.coalesce(_col(c), F.lit(""))))
+
+
 def fold_key(c: Column | str, missing: str = "?") -> Column:
     """A case- and white-space-insensitive key: Unicode-trimmed, lower-cased,
     with empty and ``"?"`` folded into ``missing``."""
-    k = F.lower(trim_unicode_space(F.coalesce(_col(c), F.lit(""))))
+    k = clean_text(c)
     return F.when((k == "") | (k == "?"), F.lit(missing)).otherwise(k)
 
 

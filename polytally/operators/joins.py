@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Written out as text; in memory a row takes a few times that.
 BROADCAST_BYTES = 64 << 20
+# Rows of one key that a spread join leaves in one task.
+ROWS_PER_PART = 10_000
 
 
 def written_bytes(df: DataFrame) -> int:
@@ -50,3 +52,18 @@ def join_bounded(
     ``small`` must be unique on ``on`` for the result to keep ``big``'s row count.
     """
     return big.join(broadcast_if_small(small, max_bytes), on, how)
+
+
+def join_spread(left: DataFrame, right: DataFrame, on: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """``left.join(right, on)`` for keys that very many rows of both sides may share.
+
+    The left rows of such a key are dealt to parts of about ``rows_per_part``
+    rows, and the right rows are copied to each part, so that the key's matches
+    are made in many tasks. Other keys have one part. Reads ``left`` twice.
+    """
+    sizes = left.groupBy(on).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_part)
+    parts = broadcast_if_small(sizes.select(on, F.ceil(F.col("_n") / rows_per_part).cast("int").alias("_parts")))
+    n = F.coalesce("_parts", F.lit(1))
+    dealt = left.join(parts, on, "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), n).cast("int")).drop("_parts")
+    copied = right.join(parts, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1))).drop("_parts")
+    return dealt.join(copied, [on, "_part"]).drop("_part")

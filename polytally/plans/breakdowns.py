@@ -19,7 +19,9 @@ from polytally.operators import values as V
 from polytally.operators.joins import join_bounded
 from polytally.plans import lines as L
 from polytally.plans import sql as S
+from polytally.session import work_dir
 from polytally.sources.register import name_files, register_lines, visible_files
+from polytally.sources.stored import written
 
 BAD = V.BAD
 
@@ -138,6 +140,39 @@ def origin_counts_per_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sort_by_key(V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS), "sender", "origin")
 
 
+def origin_drift_of(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_id, sender, mentions, drift`` of each of ``files`` from its ``file_id, origin, n`` counts.
+
+    Keys that a file lacks add their share among the sender's other files. These
+    shares sum to what the file's own keys leave over, so no file meets a key that
+    it does not hold. All sums are whole numbers; one division ends them."""
+    whole = "decimal(38,0)"
+    per_file = counts.join(files.select("file_id", "sender"), "file_id")
+    per_key = per_file.groupBy("sender", "origin").agg(F.sum("n").alias("sender_n"))
+    sizes = counts.groupBy("file_id").agg(F.sum("n").alias("mentions"))
+    sized = files.select("file_id", "sender").join(sizes, "file_id", "left").withColumn("mentions", F.coalesce("mentions", F.lit(0)))
+    totals = sized.groupBy("sender").agg(F.sum("mentions").alias("total"))
+    sized = join_bounded(sized, totals, "sender").withColumn("others", F.col("total") - F.col("mentions"))
+    met = join_bounded(per_file.drop("sender"), sized, "file_id").join(per_key, ["sender", "origin"])
+    own, other = F.col("n").cast(whole), (F.col("sender_n") - F.col("n")).cast(whole)
+    gap = F.abs(own * F.col("others") - other * F.col("mentions")).cast(whole)
+    gaps = met.groupBy("file_id").agg(F.sum(gap).alias("gap"), F.sum("sender_n").alias("covered"))
+    missing = (F.col("total") - F.col("covered")).cast(whole) * F.col("mentions")
+    scale = 2.0 * F.col("mentions") * F.col("others")
+    drift = F.when(scale > 0, (F.col("gap") + missing).cast("double") / scale)
+    return sized.join(gaps, "file_id", "left").select("file_id", "sender", "mentions", drift.alias("drift"))
+
+
+def file_origin_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each visible file's mix of origins is from its sender's other files.
+
+    ``drift`` is half the sum of the differences of all shares: 0 for equal mixes,
+    1 for mixes without a common key, null when either side has no origin."""
+    mentions = L.origin_mentions(_lines(spark, tables_dir, "file_id"), ("file_id",))
+    counts = written(A.count_by(mentions, "file_id", "origin"), work_dir(spark, "file-origin-counts"))
+    return origin_drift_of(counts, visible_files(name_files(spark, tables_dir)))
+
+
 def top_origins(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """``rank, origin, n``: the ``k`` most mentioned origin keys, ties by key bytes."""
     counts = A.count_by(L.origin_mentions_flagged(_lines(spark, tables_dir)), BAD, "origin")
@@ -276,6 +311,20 @@ SELECT nf.sender, k.origin, count(*)::BIGINT AS n
 FROM k JOIN name_files nf ON k.file_id = nf.file_id GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+FILE_ORIGIN_DRIFT_SQL = MENTION_ROWS_SQL + """
+, v AS (SELECT DISTINCT f.file_id, f.sender FROM name_files f
+        WHERE NOT (starts_with(regexp_extract(f.file_path, '[^/]*$'), '_') OR starts_with(regexp_extract(f.file_path, '[^/]*$'), '.'))),
+c AS (SELECT file_id, origin, count(*) AS n FROM k GROUP BY 1, 2),
+fk AS (SELECT v.file_id, v.sender, o.origin, coalesce(c.n, 0) AS n
+       FROM v CROSS JOIN (SELECT DISTINCT origin FROM k) o LEFT JOIN c ON c.file_id = v.file_id AND c.origin = o.origin),
+sh AS (SELECT *, sum(n) OVER (PARTITION BY file_id) AS mine, sum(n) OVER (PARTITION BY sender, origin) - n AS other_n,
+              sum(n) OVER (PARTITION BY sender) AS total FROM fk)
+SELECT file_id, sender, max(mine)::BIGINT AS mentions,
+       CASE WHEN max(mine) > 0 AND max(total - mine) > 0
+            THEN sum(abs(n / greatest(mine, 1) - other_n / greatest(total - mine, 1))) / 2 END AS drift
+FROM sh GROUP BY 1, 2 ORDER BY 1
+"""
+
 TOP_ORIGINS_SQL = MENTION_ROWS_SQL + """
 , c AS (SELECT origin, count(*)::BIGINT AS n FROM k GROUP BY 1)
 SELECT rank::INT AS rank, origin, n FROM (
@@ -299,22 +348,16 @@ GENDER_VALUE_PROFILE_SQL = "WITH " + S.VISIBLE_LINES_CTE + f"""
 SELECT genders, n, {S.gender_label(S.split_list('genders'))} AS label FROM c ORDER BY 1
 """
 
-_UNICODE_TRIM = (
-    "'^[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
-    "\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$'"
-)
-
 CLEAN_COUNT_BY_ORIGIN_SQL = "WITH " + S.VISIBLE_LINES_CTE + f"""
 , m AS (SELECT line_id, unnest({S.split_list('f[3]')}) AS e FROM fields),
-c AS (SELECT line_id, lower(regexp_replace(e, {_UNICODE_TRIM}, '', 'g')) AS k FROM m),
+c AS (SELECT line_id, {S.clean_text('e')} AS k FROM m),
 d AS (SELECT DISTINCT line_id, CASE WHEN k = '' OR k = '?' THEN '?' ELSE k END AS origin FROM c)
 SELECT origin, count(*)::BIGINT AS n FROM d GROUP BY 1 ORDER BY 1
 """
 
 ORIGIN_LABEL_VARIANTS_SQL = MENTION_ROWS_SQL + f"""
 , c AS (SELECT origin, count(*)::BIGINT AS n FROM k GROUP BY 1),
-v AS (SELECT lower(regexp_replace(origin, {_UNICODE_TRIM}, '', 'g')) AS clean_origin, origin, n FROM c)
+v AS (SELECT {S.clean_text('origin')} AS clean_origin, origin, n FROM c)
 SELECT clean_origin, origin, n FROM v
 WHERE clean_origin IN (SELECT clean_origin FROM v GROUP BY 1 HAVING count(*) > 1)
 ORDER BY 1, 2

@@ -1,147 +1,69 @@
 """Keep the origin report current as register files and late lines arrive.
 
-Lines are taken in arrival order (``received_at``) in batches of a fixed span:
-batch ``k`` holds the visible lines received in ``(t[k-1], t[k]]``. Each batch's
-origin counts are added to a stored table (:mod:`polytally.sources.stored`)
-together with the places (file and line number) of the lines it counted and its
-upper time bound. A restart continues after the last committed bound.
-
-Some lines escape these spans: they land after their span was counted, have no
-time, or belong to a file that became known later. Once the spans are done, a
-last batch takes every visible line that no batch has counted. Days on which as
-many lines are counted as stored hold none, so places are compared for the
-other days only.
-
-A batch holding a malformed line fails before its commit and leaves the stored
-table unchanged. Once every line is processed, the stored table equals the
-batch origin report over all visible lines.
-
-The time filter on ``received_at`` reaches the Parquet scan, so each span
-reads only its own row groups when the table is laid out by arrival time.
+Lines are read as a stream of the files that land in the line table's folder, so
+each is counted once, however late it comes and whatever stops happened before.
+Counts are kept per register file. Which of these are visible is decided when the
+table is read, so a file that becomes known after its lines still counts.
+
+A batch that holds a malformed line of a visible file fails and leaves the stored
+table as it was. See :mod:`polytally.streaming.tables` for how it is stored.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from polytally.functions import text as T
 from polytally.operators import aggregates as A
 from polytally.operators import values as V
-from polytally.operators.joins import semi_join_bounded
+from polytally.operators.joins import join_bounded
 from polytally.plans import lines as L
 from polytally.plans import reports as R
 from polytally.session import work_dir
-from polytally.sources.register import name_files, name_lines, visible_files, visible_lines_of
-from polytally.sources.stored import CommitLog, SideRows
-
-COUNTS_SCHEMA = StructType([StructField("origin", StringType()), StructField("n", LongType())])
-
-
-PLACE = ("file_id", "line_no", "received_at")
-
-
-def received(lines: DataFrame, lo: dt.datetime | None, hi: dt.datetime) -> DataFrame:
-    """The lines received in ``(lo, hi]``."""
-    window = F.col("received_at") <= F.lit(hi)
-    return lines.where(window if lo is None else window & (F.col("received_at") > F.lit(lo)))
-
-
-def batch_counts(batch: DataFrame, files: DataFrame) -> DataFrame:
-    """Checked origin counts of the visible lines of ``batch``."""
-    counts = A.count_by(L.origin_mentions_flagged(visible_lines_of(batch, files, ())), V.BAD, "origin")
-    return V.fail_if_flagged(counts, L.SHORT_FOR_ORIGINS)
-
-
-def visible_places(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return semi_join_bounded(lines.select(*PLACE), visible_files(files).select("file_id"), "file_id")
-
-
-def uncounted(lines: DataFrame, files: DataFrame, counted: DataFrame) -> DataFrame | None:
-    """The visible lines whose places are not in ``counted``, or None if there are none."""
-    day = F.coalesce(F.to_date("received_at").cast("string"), F.lit("none"))
-    stored = A.count_by(visible_places(lines, files).select(day.alias("day")), "day")
-    known = A.count_by(counted.select(day.alias("day")), "day", out="known")
-    differing = stored.join(known, "day", "left").where(F.col("n") != F.coalesce("known", F.lit(0)))
-    days = [row.day for row in differing.select("day").collect()]
-    if not days:
-        return None
-    rows, done = lines.where(day.isin(days)).alias("l"), counted.where(day.isin(days)).alias("c")
-    same = (F.col("l.file_id") == F.col("c.file_id")) & F.col("l.line_no").eqNullSafe(F.col("c.line_no"))
-    return rows.join(done, same, "left_anti")
-
-
-def batch_bounds(lines: DataFrame, after: dt.datetime | None, span: dt.timedelta) -> list[dt.datetime]:
-    """Upper bounds of the batches still to process (one small aggregate over ``received_at``)."""
-    seen = lines if after is None else lines.where(F.col("received_at") > F.lit(after))
-    row = seen.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    if row is None or row.lo is None:
-        return []
-    bounds, t = [], (after or row.lo - dt.timedelta(microseconds=1))
-    while t < row.hi:
-        t = min(t + span, row.hi)
-        bounds.append(t)
-    return bounds
+from polytally.sources.register import name_files, table_path, visible_files
+from polytally.streaming import tables as ST
 
+LINES_SCHEMA = "line_id long, file_id long, line_no int, value string, received_at timestamp"
+COUNTS_SCHEMA = f"{V.BAD} boolean, file_id long, origin string, n long"
 
-def _progress_of(bound: dt.datetime) -> str:
-    """Microseconds since 1970 in UTC, which mean the same in every time zone."""
-    return str(int(bound.replace(microsecond=0).timestamp()) * 1_000_000 + bound.microsecond)
 
+def file_origin_counts(lines: DataFrame) -> DataFrame:
+    """``_bad, file_id, origin, n`` of all lines; malformed ones are counted under ``_bad``."""
+    cleaned = lines.select("file_id", T.strip_bom("value", "line_no").alias("value"))
+    return A.count_by(L.origin_mentions_flagged(cleaned, ("file_id",)), V.BAD, "file_id", "origin")
 
-def _time_of(progress: str) -> dt.datetime:
-    seconds, micros = divmod(int(progress), 1_000_000)
-    return dt.datetime.fromtimestamp(seconds) + dt.timedelta(microseconds=micros)
 
+def checked(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """``counts`` with ``shown``, whether the file is visible; fails on malformed lines of visible files."""
+    shown = visible_files(files).select("file_id", F.lit(True).alias("shown")).distinct()
+    marked = join_bounded(counts, shown, "file_id", "left")
+    marked = marked.withColumn("_malformed", F.col(V.BAD) & F.col("shown").isNotNull())
+    return V.fail_if_flagged(marked, L.SHORT_FOR_ORIGINS, "_malformed")
 
-def update_origin_counts(
-    spark: SparkSession,
-    lines: DataFrame,
-    files: DataFrame,
-    table_dir: str,
-    span: dt.timedelta = dt.timedelta(days=30),
-    max_batches: int | None = None,
-) -> CommitLog:
-    """Process the batches not yet in the stored table at ``table_dir``.
 
-    ``max_batches`` stops early (a later call continues from the recorded
-    progress).
-    """
-    log = CommitLog(spark, table_dir)
-    last = log.last()
-    after = _time_of(last.progress) if last and last.progress else None
-    next_id = last.batch_id + 1 if last else 0
+def update_origin_counts(spark: SparkSession, source: str, files: DataFrame, folder: str, files_per_batch: int = ST.FILES_PER_BATCH) -> None:
+    """Counts the lines of all files at ``source`` that the table in ``folder`` has not seen."""
+    counts = file_origin_counts(ST.file_stream(spark, source, LINES_SCHEMA, files_per_batch))
+    ST.follow(counts, folder, lambda batch: checked(batch, files).select(*counts.columns))
 
-    def add(batch: DataFrame, progress: str | None) -> None:
-        places = visible_places(batch, files)
-        log.apply(next_id, batch_counts(batch, files), [SideRows("places", places)], progress)
 
-    bounds = batch_bounds(lines, after, span)
-    for hi in bounds[:max_batches]:
-        add(received(lines, after, hi), _progress_of(hi))
-        after, next_id = hi, next_id + 1
-    if max_batches is None or len(bounds) < max_batches:
-        rest = uncounted(lines, files, log.side_rows("places", lines.select(*PLACE).schema))
-        if rest is not None:
-            add(rest, log.last().progress if log.last() else None)
-    return log
+def stored_origin_counts(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+    """``origin, n`` over the visible ones of ``files``. A file's count only grows, so the greatest is the present one."""
+    rows = ST.changes(spark, folder, COUNTS_SCHEMA)
+    present = rows.groupBy(V.BAD, "file_id", "origin").agg(F.max("n").alias("n"))
+    return checked(present, files).where("shown").groupBy("origin").agg(F.sum("n").alias("n"))
 
 
-def incremental_count_by_origin(
-    spark: SparkSession, tables_dir: str, table_dir: str | None = None, span_days: int = 61
-) -> DataFrame:
-    """``origin, n`` from the stored table after processing every available batch."""
-    target = table_dir or work_dir(spark, "incremental-count-by-origin")
-    lines = name_lines(spark, tables_dir).select("file_id", "line_no", "value", "received_at")
-    log = update_origin_counts(
-        spark, lines, name_files(spark, tables_dir), target, dt.timedelta(days=span_days)
-    )
-    return log.snapshot(COUNTS_SCHEMA).orderBy("origin")
+def incremental_count_by_origin(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """``origin, n`` from the stored table after counting every line that has arrived."""
+    folder = folder or work_dir(spark, "incremental-count-by-origin")
+    files = name_files(spark, tables_dir)
+    update_origin_counts(spark, table_path(tables_dir, "name_lines") + "*", files, folder)
+    return stored_origin_counts(spark, files, folder).orderBy("origin")
 
 
 # ------------------------------------------------------------ reference SQL
 
-# Once every batch is processed the stored table equals the batch origin report.
+# Once every line is counted the stored table equals the batch origin report.
 INCREMENTAL_COUNT_BY_ORIGIN_SQL = R.COUNT_BY_ORIGIN_SQL

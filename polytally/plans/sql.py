@@ -38,6 +38,18 @@ def split_list(expr: str, sep: str = ",") -> str:
     )
 
 
+_UNICODE_TRIM = (
+    "'^[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+    "\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$'"
+)
+
+
+def clean_text(expr: str) -> str:
+    """SQL for ``expr`` without Unicode white space at both ends, lower-cased."""
+    return f"lower(regexp_replace({expr}, {_UNICODE_TRIM}, '', 'g'))"
+
+
 def clean_key(expr: str) -> str:
     """SQL for the origin key of an element: '?' when empty, else trimmed of U+0000-U+0020."""
     return (

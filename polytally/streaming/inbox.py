@@ -1,19 +1,13 @@
 """Inbox reports maintained from the inbox read as a stream.
 
-The inbox is read with Structured Streaming's file source (Parquet files that
-land in a folder, in arrival order). Each job:
-
-1. in ``foreachBatch``, drops resent messages: the ids counted so far are kept in
-   a side table by day of receipt. A copy repeats that day, so a batch compares
-   its messages with its own days only, and a first delivery counts however
-   late it lands;
-2. classifies each new message, sets unusable ones aside in the quarantine side
-   table, counts the usable ones and adds the counts to a stored result table
-   (:mod:`polytally.sources.stored`). Ids, quarantine and counts are committed
-   together with the micro-batch id, so a replayed batch is skipped.
-
-The checkpoint folder records which files were read; restarting a job with the
-same ``state_dir`` resumes without loss or double counting.
+Each report is one streaming query: messages are classified, resent ones are
+dropped by their id however late the copy comes, and what is left is counted per
+key. Messages that a report cannot use travel along as keys of their own and end
+up in its quarantine. See :mod:`polytally.streaming.tables` for how results are
+stored and resumed.
+
+Every message id stays in the state, which :func:`polytally.session.tune` keeps in
+RocksDB, so it may outgrow the executors' memory.
 """
 
 from __future__ import annotations
@@ -21,16 +15,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from polytally.functions import text as T
 from polytally.functions.arith import pct_float32
@@ -39,168 +25,79 @@ from polytally.plans import inbox as IN
 from polytally.plans import lines as L
 from polytally.session import work_dir
 from polytally.sources.register import table_path
-from polytally.sources.stored import CommitLog, SideRows
-
-INBOX_SCHEMA = StructType(
-    [
-        StructField("msg_id", LongType(), True),
-        StructField("sender", StringType(), True),
-        StructField("sent_at", TimestampType(), True),
-        StructField("received_at", TimestampType(), True),
-        StructField("value", StringType(), True),
-    ]
-)
-
-QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("msg_id", LongType(), True),
-        StructField("sender", StringType(), True),
-        StructField("received_at", TimestampType(), True),
-        StructField("value", StringType(), True),
-        StructField("reason", StringType(), True),
-    ]
-)
-
-COUNTED_SCHEMA = StructType([StructField("msg_id", LongType(), True), StructField("day", IntegerType(), True)])
+from polytally.streaming import tables as ST
 
-FILES_PER_BATCH = 1000
+INBOX_SCHEMA = "msg_id long, sender string, sent_at timestamp, received_at timestamp, value string"
+REFUSED = "struct<msg_id: long, sender: string, received_at: timestamp, value: string, reason: string>"
 
 
 @dataclass(frozen=True)
 class StreamReport:
-    """What one streaming report counts: key columns, the stored schema and the counting step."""
-
-    keys: list[str]
-    schema: StructType
-    min_fields: int
-    check_origins: bool
-    count: Callable[[DataFrame], DataFrame]
-
-
-def _origin_counts(usable: DataFrame) -> DataFrame:
-    return IN.origin_counts_of_messages(usable)
-
-
-def _histogram_counts(usable: DataFrame) -> DataFrame:
-    origins = F.get(T.leading_fields("value", ";", 3), 2)
-    per_msg = usable.select(V.value_count(L.origins_list(origins)).alias("n_origins"))
-    return per_msg.groupBy("n_origins").agg(F.count(F.lit(1)).alias("n"))
+    """What a report counts: messages per ``keys``, or their origin elements with ``each_origin``.
 
+    ``schema`` lists the key columns, ``origin`` last if there is one."""
 
-def _gender_counts(usable: DataFrame) -> DataFrame:
-    genders = F.get(T.leading_fields("value", ";", 2), 1)
-    labelled = usable.select(L.gender_label(genders).alias("gender"))
-    counts = labelled.groupBy("gender").agg(F.count("gender").alias("n"))
-    return counts.where(F.col("n") > 0)
+    schema: str
+    keys: Callable[[], dict[str, Column]] = dict
+    each_origin: bool = False
+    min_fields: int = 3
+    check_origins: bool = True
 
 
-def _hourly_counts(usable: DataFrame) -> DataFrame:
-    hourly = usable.withColumn("hour_start", F.timestamp_seconds(3600 * F.floor(F.unix_seconds("sent_at") / 3600)))
-    return IN.origin_counts_of_messages(hourly, "hour_start")
+def _field(position: int) -> Column:
+    return F.get(T.leading_fields("value", ";", 3), position)
 
 
-ORIGIN_COUNTS = StreamReport(
-    ["origin"],
-    StructType([StructField("origin", StringType()), StructField("n", LongType())]),
-    3,
-    True,
-    _origin_counts,
-)
-ORIGIN_HISTOGRAM = StreamReport(
-    ["n_origins"],
-    StructType([StructField("n_origins", IntegerType()), StructField("n", LongType())]),
-    3,
-    True,
-    _histogram_counts,
-)
-GENDER_COUNTS = StreamReport(
-    ["gender"],
-    StructType([StructField("gender", StringType()), StructField("n", LongType())]),
-    2,
-    False,
-    _gender_counts,
-)
+ORIGIN_COUNTS = StreamReport("origin string", each_origin=True)
+ORIGIN_HISTOGRAM = StreamReport("n_origins int", lambda: {"n_origins": V.value_count(L.origins_list(_field(2)))})
+GENDER_COUNTS = StreamReport("gender string", lambda: {"gender": L.gender_label(_field(1))}, min_fields=2, check_origins=False)
 HOURLY_ORIGIN_COUNTS = StreamReport(
-    ["hour_start", "origin"],
-    StructType(
-        [
-            StructField("hour_start", TimestampType()),
-            StructField("origin", StringType()),
-            StructField("n", LongType()),
-        ]
-    ),
-    3,
-    True,
-    _hourly_counts,
+    "hour_start timestamp, origin string",
+    lambda: {"hour_start": F.timestamp_seconds(3600 * F.floor(F.unix_seconds("sent_at") / 3600))},
+    each_origin=True,
 )
 
 
-def inbox_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """The inbox Parquet files at ``source`` (a folder or glob) as a streaming DataFrame."""
-    reader = spark.readStream.schema(INBOX_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def new_messages(batch: DataFrame, log: CommitLog) -> DataFrame:
-    """The messages of ``batch`` that no committed batch held, each once, with
-    their UTC ``day`` of receipt."""
-    day = F.floor(F.unix_seconds("received_at") / 86400).cast("int")
-    messages = IN.dedupe_messages(batch).withColumn("day", day)
-    days = [row.day for row in batch.select(day.alias("day")).distinct().collect()]
-    counted = log.side_rows("counted", COUNTED_SCHEMA).where(F.col("day").isin(days))
-    return messages.join(counted, ["msg_id", "day"], "left_anti")
+def refused(min_fields: int = 3, origins: bool = True) -> Column:
+    """The message with the reason why it cannot be used; null for a usable one."""
+    status = IN.message_status("value", min_fields, origins)
+    return F.when(status != "ok", F.struct("msg_id", "sender", "received_at", "value", status.alias("reason")))
 
 
-def batch_writer(log: CommitLog, report: StreamReport):
-    """The ``foreachBatch`` function: deduplicate, quarantine, count and commit one micro-batch."""
+def keyed_counts(stream: DataFrame, report: StreamReport) -> DataFrame:
+    """``refused``, the report's keys and ``n``, over distinct messages.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if log.applied(batch_id):
-            return
-        messages = new_messages(batch, log).persist()
-        try:
-            classified = IN.classify(messages, report.min_fields, report.check_origins)
-            sides = [
-                SideRows("quarantine", IN.quarantine_of(classified)),
-                SideRows("counted", messages.select("msg_id", "day"), by=("day",)),
-            ]
-            log.apply(batch_id, report.count(IN.usable_of(classified)), sides)
-        finally:
-            messages.unpersist()
+    Only ids, keys and short lists reach the state; raw lines do for refused messages."""
+    elements = L.origins_list(_field(2)) if report.each_origin else F.array(F.lit(""))
+    marked = stream.withColumn("refused", refused(report.min_fields, report.check_origins))
+    usable = F.col("refused").isNull()
+    keys = {name: F.when(usable, key).alias(name) for name, key in report.keys().items()}
+    listed = F.when(usable, elements).otherwise(F.array(F.lit(""))).alias("elements")
+    messages = marked.select("msg_id", "refused", *keys.values(), listed).dropDuplicates(["msg_id"])
+    rows = messages.select("refused", *keys, F.explode("elements").alias("element"))
+    names = list(keys)
+    if report.each_origin:
+        rows = rows.withColumn("origin", F.when(usable, T.clean_key("element")))
+        names.append("origin")
+    return rows.groupBy("refused", *names).agg(F.count(F.lit(1)).alias("n"))
 
-    return write
 
+def run_inbox_report(spark: SparkSession, source: str, folder: str, report: StreamReport, files_per_batch: int = ST.FILES_PER_BATCH) -> None:
+    """Counts every inbox file at ``source`` that the table in ``folder`` has not seen, then stops."""
+    ST.follow(keyed_counts(ST.file_stream(spark, source, INBOX_SCHEMA, files_per_batch), report), folder)
 
-def run_inbox_report(
-    spark: SparkSession,
-    source: str,
-    state_dir: str,
-    report: StreamReport,
-    max_files_per_trigger: int = FILES_PER_BATCH,
-) -> CommitLog:
-    """Process every inbox file available at ``source`` and stop (``availableNow``).
 
-    Run it again with the same ``state_dir`` to continue from the recorded
-    progress (new files only, copies of earlier messages still dropped).
-    """
-    log = CommitLog(spark, f"{state_dir}/result")
-    stream = inbox_stream(spark, source, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(batch_writer(log, report))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return log
+def stored_counts(spark: SparkSession, folder: str, report: StreamReport) -> DataFrame:
+    """The report's keys and ``n``. A count only grows, so the greatest is the present one."""
+    rows = ST.changes(spark, folder, f"refused {REFUSED}, {report.schema}, n long").where(F.col("refused").isNull())
+    keys = [name for name in rows.columns if name not in ("refused", "n")]
+    return rows.groupBy(*keys).agg(F.max("n").alias("n"))
 
 
-def stored_counts(log: CommitLog, report: StreamReport) -> DataFrame:
-    return log.snapshot(report.schema)
-
-
-def quarantined(log: CommitLog) -> DataFrame:
-    return log.side_rows("quarantine", QUARANTINE_SCHEMA)
+def quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """``msg_id, sender, received_at, value, reason`` of the messages that could not be used."""
+    rows = ST.changes(spark, folder, f"refused {REFUSED}").where(F.col("refused").isNotNull())
+    return rows.select("refused.*").distinct()
 
 
 def inbox_source(tables_dir: str) -> str:
@@ -211,47 +108,41 @@ def inbox_source(tables_dir: str) -> str:
 # ------------------------------------------------------------------ jobs
 
 
-def streaming_count_by_origin(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def _streamed(spark: SparkSession, tables_dir: str, report: StreamReport, folder: str) -> DataFrame:
+    run_inbox_report(spark, inbox_source(tables_dir), folder, report)
+    return stored_counts(spark, folder, report)
+
+
+def streaming_count_by_origin(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """``origin, n``: origin mentions of usable inbox messages, maintained from the stream."""
-    state = state_dir or work_dir(spark, "streaming-count-by-origin")
-    log = run_inbox_report(spark, inbox_source(tables_dir), state, ORIGIN_COUNTS)
-    return stored_counts(log, ORIGIN_COUNTS).orderBy("origin")
+    counts = _streamed(spark, tables_dir, ORIGIN_COUNTS, folder or work_dir(spark, "streaming-count-by-origin"))
+    return counts.orderBy("origin")
 
 
-def streaming_origin_count_histogram(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None
-) -> DataFrame:
+def streaming_origin_count_histogram(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """``n_origins, n``: usable inbox messages per number of origins, from the stream."""
-    state = state_dir or work_dir(spark, "streaming-origin-count-histogram")
-    log = run_inbox_report(spark, inbox_source(tables_dir), state, ORIGIN_HISTOGRAM)
-    return stored_counts(log, ORIGIN_HISTOGRAM).orderBy("n_origins")
+    counts = _streamed(spark, tables_dir, ORIGIN_HISTOGRAM, folder or work_dir(spark, "streaming-origin-count-histogram"))
+    return counts.orderBy("n_origins")
 
 
 def gender_shares(counts: DataFrame) -> DataFrame:
-    """``gender, pct``: float32-truncated shares from stored ``gender, n`` counts."""
-    total = counts.agg(F.sum("n").cast("long")).scalar()
-    return counts.select("gender", pct_float32(F.col("n"), total).alias("pct")).orderBy("gender")
+    """``gender, pct``: float32-truncated shares from ``gender, n`` counts; messages without a label don't count."""
+    labelled = counts.where(F.col("gender").isNotNull())
+    total = labelled.agg(F.sum("n").cast("long")).scalar()
+    return labelled.select("gender", pct_float32(F.col("n"), total).alias("pct")).orderBy("gender")
 
 
-def streaming_gender_percentage(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None
-) -> DataFrame:
+def streaming_gender_percentage(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """``gender, pct``: each label's share of single-gender inbox messages, from the stream."""
-    state = state_dir or work_dir(spark, "streaming-gender-percentage")
-    log = run_inbox_report(spark, inbox_source(tables_dir), state, GENDER_COUNTS)
-    return gender_shares(stored_counts(log, GENDER_COUNTS))
+    return gender_shares(_streamed(spark, tables_dir, GENDER_COUNTS, folder or work_dir(spark, "streaming-gender-percentage")))
 
 
-def streaming_hourly_origin_counts(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None
-) -> DataFrame:
+def streaming_hourly_origin_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """``hour_start, origin, n``: origin mentions per UTC hour of ``sent_at``.
 
-    A late message (received days after it was sent) is added to its own,
-    earlier hour in the stored table."""
-    state = state_dir or work_dir(spark, "streaming-hourly-origin-counts")
-    log = run_inbox_report(spark, inbox_source(tables_dir), state, HOURLY_ORIGIN_COUNTS)
-    return stored_counts(log, HOURLY_ORIGIN_COUNTS).orderBy("hour_start", "origin")
+    A late message (received days after it was sent) is added to its own, earlier hour."""
+    counts = _streamed(spark, tables_dir, HOURLY_ORIGIN_COUNTS, folder or work_dir(spark, "streaming-hourly-origin-counts"))
+    return counts.orderBy("hour_start", "origin")
 
 
 # ------------------------------------------------------------ reference SQL

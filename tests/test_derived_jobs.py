@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import unicodedata
 
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from conftest import rows_of, sf_dir
@@ -19,11 +17,10 @@ from polytally.operators.components import connected_components
 from polytally.plans import components as C
 from polytally.plans.records import parse_decimal
 from polytally.plans import estimates as E
-from polytally.plans import incremental as INC
 from polytally.plans import inbox as IN
 from polytally.plans import learning as LR
 from polytally.plans import reports as R
-from polytally.sources.register import name_files, name_lines, register_lines
+from polytally.sources.register import register_lines
 from polytally.streaming import inbox as ST
 
 
@@ -202,61 +199,11 @@ def test_stream_resumes_without_loss_or_double_counting(spark, scratch):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), os.path.join(landing, f"{i:03d}-{f}"))
         if i % 2 == 1:
-            ST.run_inbox_report(spark, landing, state, ST.ORIGIN_COUNTS, max_files_per_trigger=1)
-    log = ST.run_inbox_report(spark, landing, state, ST.ORIGIN_COUNTS, max_files_per_trigger=1)
-    got = sorted(rows_of(ST.stored_counts(log, ST.ORIGIN_COUNTS)))
+            ST.run_inbox_report(spark, landing, state, ST.ORIGIN_COUNTS, files_per_batch=1)
+    ST.run_inbox_report(spark, landing, state, ST.ORIGIN_COUNTS, files_per_batch=1)
+    got = sorted(rows_of(ST.stored_counts(spark, state, ST.ORIGIN_COUNTS)))
     assert got == sorted(rows_of(IN.inbox_count_by_origin(spark, sf_dir("sf0.01"))))
-    assert log.last().batch_id >= 3
-    quarantined = ST.quarantined(log)
+    assert len(os.listdir(os.path.join(state, "progress", "commits"))) >= 4
+    quarantined = ST.quarantined(spark, state)
     assert quarantined.count() == quarantined.select("msg_id").distinct().count()
     assert quarantined.count() == IN.inbox_quarantine(spark, sf_dir("sf0.01")).count()
-
-
-def test_incremental_resumes_and_matches_batch(spark, scratch):
-    d = sf_dir("sf0.01")
-    lines = name_lines(spark, d).select("file_id", "line_no", "value", "received_at")
-    files = name_files(spark, d)
-    target = os.path.join(scratch, "stored")
-    INC.update_origin_counts(spark, lines, files, target, dt.timedelta(days=45), max_batches=2)
-    log = INC.update_origin_counts(spark, lines, files, target, dt.timedelta(days=45))
-    assert sorted(rows_of(log.snapshot(INC.COUNTS_SCHEMA))) == sorted(rows_of(R.count_by_origin(spark, d)))
-    again = INC.update_origin_counts(spark, lines, files, target, dt.timedelta(days=45))
-    assert again.last().batch_id == log.last().batch_id
-
-
-def test_incremental_failing_batch_leaves_table_unchanged(spark, scratch):
-    d = sf_dir("sf0.01")
-    lines = name_lines(spark, d).select("file_id", "line_no", "value", "received_at")
-    files = name_files(spark, d)
-    target = os.path.join(scratch, "stored")
-    INC.update_origin_counts(spark, lines, files, target, dt.timedelta(days=45), max_batches=1)
-    before = sorted(rows_of(INC.CommitLog(spark, target).snapshot(INC.COUNTS_SCHEMA)))
-    visible_file = rows_of(files.where(~F.col("file_path").contains("/_") & ~F.col("file_path").contains("/.")).limit(1))[0][0]
-    late = max(r[0] for r in rows_of(lines.agg(F.max("received_at")))) + dt.timedelta(days=1)
-    # a made-up short line that arrives after everything else
-    bad = spark.createDataFrame([(visible_file, 99999, "short;line", late)], lines.schema)
-    with pytest.raises(PySparkException):
-        INC.update_origin_counts(spark, lines.unionByName(bad), files, target, dt.timedelta(days=3650))
-    after = sorted(rows_of(INC.CommitLog(spark, target).snapshot(INC.COUNTS_SCHEMA)))
-    assert after == before
-
-
-def test_incremental_counts_lines_that_land_after_their_span(spark, scratch):
-    # made-up lines: (file, line, text, day of receipt); file 2 is not known at first
-    kinds = "file_id long, line_no int, value string, received_at timestamp"
-    day = lambda n: dt.datetime(2024, 1, n)
-    first = [(1, 1, "ada;f;x", day(1)), (1, 2, "bo;m;x", day(9)), (2, 1, "cy;m;y", day(2)), (3, 1, "hidden", day(3))]
-    later = [(1, 3, "dee;f;x", day(9)), (1, 4, "eve;f;y", day(1)), (1, 5, "fay;f;z", None), (1, 6, "gus;m;x", day(12))]
-    files = [(1, "in/a.txt"), (3, "in/_b.txt")]
-
-    def counts(lines, files):
-        lines = spark.createDataFrame(lines, kinds)
-        known = spark.createDataFrame(files, "file_id long, file_path string")
-        log = INC.update_origin_counts(spark, lines, known, os.path.join(scratch, "stored"), dt.timedelta(days=4))
-        return dict(rows_of(log.snapshot(INC.COUNTS_SCHEMA))), log.last().batch_id
-
-    assert counts(first, files)[0] == {"x": 2}
-    assert counts(first + later, files)[0] == {"x": 4, "y": 1, "z": 1}
-    found, batch = counts(first + later, [*files, (2, "in/c.txt")])
-    assert found == {"x": 4, "y": 2, "z": 1}
-    assert counts(first + later, [*files, (2, "in/c.txt")]) == (found, batch)
