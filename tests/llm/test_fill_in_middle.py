@@ -27,7 +27,7 @@ def plainly(doc_id, text):
 def test_outputs_equal_plain_slices_and_give_the_text_back(spark, corpus):
     pick = random.Random(3)
     texts = [*ODD_TEXTS, "holds <P> itself", "<M>", "<<P", "ends <", "S>"]
-    texts += ["".join(pick.choice("ab <>PSM\né中\U0001f600") for _ in range(pick.randrange(60))) for _ in range(300)]
+    texts += ["".join(pick.choice("ab <>PSM\n\u00e9\u4e2d\U0001f600") for _ in range(pick.randrange(60))) for _ in range(300)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, "no id"), (9, "same id"), (9, "same id")]
     want, sha = [], lambda s: hashlib.sha256(s.encode()).hexdigest()
     for i, t in rows:
@@ -44,7 +44,7 @@ def test_outputs_equal_plain_slices_and_give_the_text_back(spark, corpus):
 @pytest.mark.parametrize("form", ["psm", "spm"])
 def test_cuts_fall_between_characters_across_chunks(monkeypatch, form):
     monkeypatch.setattr(FIM, "CHUNK", 5)
-    text = "éa\U0001f600中<b" * 4
+    text = "\u00e9a\U0001f600\u4e2d<b" * 4
     raw = text.encode()
     counts = FIM.characters(raw)
     assert counts.sum() == len(text)
