@@ -5,7 +5,7 @@
   sizes the batch span of incremental updates;
 * ``inbox_delay_by_sender``: per registry, inbox messages (each once), those
   received more than an hour after they were sent, and the longest delay;
-  this sizes the dedupe horizon of the streaming jobs;
+  this shows how late copies and first deliveries come;
 * ``inbox_delay_quantiles``: per registry, approximate median, 90th and 99th
   percentile of the inbox delay, which the maximum alone overstates when a
   few messages arrive very late;
