@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polytally.llm.tables import read_documents, shuffle_partitions, stored
+from polytally.llm.tables import few_rows, read_documents, shuffle_partitions, stored
 
 FAN_IN = 3
 BATCHES = 4
@@ -97,12 +97,13 @@ def drop_common_lines(
     down, so the first document to bring a line is its keeper. A null text
     becomes an empty one (one empty line). Documents without an id keep all
     their lines and count for none; rows that share an id count as one document.
+    New columns replace own columns of these names; all others stay as they are.
     With ``name_kept``, ``shared_lines`` lists the common lines that stay in a
     document, as bytes, for steps that drop documents later.
     """
 
     def keys(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tables:
+        for batch in few_rows(tables):
             found, ids = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                 own = {line_key(line, least_length) for line in (text or b"").split(b"\n")} - {None}
@@ -111,7 +112,7 @@ def drop_common_lines(
             yield pa.record_batch({"key": pa.array(found, pa.binary()), "doc_id": pa.array(ids, pa.int64())})
 
     def clean(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tables:
+        for batch in few_rows(tables):
             texts, n_lines, n_dropped, shared = [], [], [], []
             if name_kept:
                 for text, keys in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["__kept"].to_pylist()):
@@ -145,10 +146,12 @@ def drop_common_lines(
 
     index = LineRuns(spark)
     repeats = []
-    for low, high in zip([*bounds, None], [None, *bounds]):
-        batch = lines if low is None else lines.where(F.col("doc_id") > low)
-        repeats.append(index.add(batch if high is None else batch.where(F.col("doc_id") <= high)))
-    index.close()
+    try:
+        for low, high in zip([*bounds, None], [None, *bounds]):
+            batch = lines if low is None else lines.where(F.col("doc_id") > low)
+            repeats.append(index.add(batch if high is None else batch.where(F.col("doc_id") <= high)))
+    finally:
+        index.close()
     repeated = repeats[0]
     for more in repeats[1:]:
         repeated = repeated.unionByName(more)

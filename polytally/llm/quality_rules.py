@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polytally.llm.tables import read_documents, stored
+from polytally.llm.tables import few_rows, read_documents, stored
 from polytally.llm.vocabularies import of_worker, vocabulary
 from polytally.llm.words import covered, slices, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
-MOST_WORDS = 500_000
+# Bytes of remembered words and ids in one generation; a dictionary entry takes about ENTRY more.
+MEMORY = 24_000_000
+ENTRY = 150
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["chars_per_token", "byte_share", "token_entropy"]
 # Tokens over which entropy is taken: it depends on length, so all texts need the same.
@@ -36,20 +38,31 @@ LEAST_DEVIATION = {"chars_per_token": 0.25, "byte_share": 0.25, "token_entropy":
 
 
 class Pieces:
-    """Token ids of words under a SentencePiece model, remembered per worker process."""
+    """Token ids of words under a SentencePiece model, remembered in bounded memory.
+
+    When a generation of words is full, the next one takes over only those that are
+    met again, so rare words go and common ones stay."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.size = 0
 
     def _learn(self, words: list[bytes]) -> None:
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = list(set(words))
+        if self.size > MEMORY:
+            self.older, self.known, self.size = self.known, {}, 0
+        new = set(words).difference(self.known)
+        met = {w: self.older[w] for w in new if w in self.older}
+        new = list(new.difference(met))
         ids = self.model.encode([w.decode("utf-8", "replace") for w in new], num_threads=1) if new else []
-        self.known.update((w, np.array(i, np.uint32).tobytes()) for w, i in zip(new, ids))
+        met.update((w, np.array(i, np.uint32).tobytes()) for w, i in zip(new, ids))
+        self.known.update(met)
+        self.size += ENTRY * len(met) + sum(map(len, met)) + sum(map(len, met.values()))
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         self._learn(words)
@@ -106,12 +119,14 @@ def measured(documents: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = of_worker(Pieces, content.value)
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = [measure(text or b"", pieces) for text in batch["text"].cast(pa.binary()).to_pylist()]
             columns = zip(*rows) if rows else [[]] * len(fields)
             kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(RATES)
             new = [pa.array(c, k) for c, k in zip(columns, kinds)]
             yield pa.record_batch([*batch.columns, *new], names=schema.names)
+        # The worker process may serve other stages next.
+        pieces.forget()
 
     return documents.mapInArrow(run, schema)
 

@@ -55,3 +55,20 @@ def test_copies_without_an_id_of_their_own_go(spark, corpus):
 
 def test_no_documents_pass_through(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).count() == 0
+
+
+def test_own_columns_stay_with_their_documents(spark, corpus):
+    pick = random.Random(4)
+    text = lambda: " ".join(pick.choice("river stone garden music window market quiet early under letter".split()) + str(pick.randrange(30)) for _ in range(90))
+    shared = "This line stands on a great many pages of the corpus."
+    rows = [(i, f"{text()}\n{shared}", "en", f"s{i % 2}") for i in range(40)]
+    docs = spark.read.parquet(f"{corpus(rows)}/documents.parquet")
+    own = ["row_number", "key", "kept", "base_failed", "n_words", "n_lines", "shared_lines", "times", "group", "a.b"]
+    names = [*docs.columns[:2], *own, *docs.columns[2:]]
+    docs = docs.selectExpr("*", *[f"concat('{name} of ', doc_id) AS `{name}`" for name in own]).select(*[f"`{c}`" for c in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+        found = docs.collect()
+        assert [c for c in docs.columns if not c.startswith("__")] == names
+        assert len({r.doc_id for r in found}) > 20 and all(r[c] == f"{c} of {r.doc_id}" for r in found for c in own)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0
