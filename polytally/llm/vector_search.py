@@ -1,9 +1,11 @@
 """Exact top-k search by inner product, with MaxScore pruning.
 
 A query's terms are its vector's dimensions, and a dimension's postings are the
-candidates' values in it. Ordered by the most that each term can add to a score,
-the terms split in two: the essential ones are summed for every candidate, the
-others only for candidates that could still reach the query's k-th best score.
+candidates' values in it. What a term can add to a score lies between two bounds.
+Once ``k`` scores are known, the terms split in two: the non-essential ones
+together cannot lift any candidate from the least to the ``k``-th best score.
+Essential terms are summed for every candidate, the others only for candidates
+that could still reach that score.
 """
 
 from __future__ import annotations
@@ -19,33 +21,41 @@ from polytally.llm.tables import stored
 
 QUERIES_AT_ONCE = 16_384
 CANDIDATES_AT_ONCE = 8_192
+PROBED = 8
 EXACT = float(1 << 53)
+LARGEST = (1 << 63) - 1
+
+
+def essential_terms(reach: np.ndarray, needed: float) -> int:
+    """How many of the terms, in descending order of ``reach``, are essential: the
+    rest together stay below ``needed``. All are if nothing is needed yet."""
+    together = np.append(np.cumsum(reach[::-1])[::-1], 0.0)
+    return int(np.argmax(together < needed)) if needed > 0 else len(reach)
 
 
 def best_of_shard(query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, floor: float) -> np.ndarray:
-    """Positions of all candidates that may be among the ``k`` best and above ``floor``.
+    """Positions of all candidates that may be among the ``k`` best and reach ``floor``.
 
     ``postings`` has a row per dimension, ``low`` and ``high`` its extremes.
     """
-    most = np.maximum(query * low, query * high)
-    reach = most - np.minimum(query * low, query * high)
-    order = np.argsort(-reach, kind="stable")
+    ends = np.stack([query * low, query * high])
+    least, most = ends.min(axis=0), ends.max(axis=0)
+    order = np.argsort(least - most, kind="stable")
     rest = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)
-    half = len(order) // 2
-    essential, others = order[:half], order[half:]
-    partial = query[essential] @ postings[essential]
-    # The k candidates that lead on the essential terms give a first threshold.
-    if partial.shape[0] > k:
-        lead = np.argpartition(-partial, k)[: k + 1]
-        full = partial[lead] + query[others] @ postings[np.ix_(others, lead)]
-        floor = max(floor, np.sort(full)[-k])
-    alive = np.flatnonzero(partial + rest[half] >= floor)
+    partial = query[order[:PROBED]] @ postings[order[:PROBED]]
+    # The k candidates that lead on the widest terms give a first threshold.
+    if len(partial) > k:
+        lead = np.argpartition(-partial, k - 1)[:k]
+        floor = max(floor, float((query @ postings[:, lead]).min()))
+    split = max(PROBED, essential_terms((most - least)[order], floor - least.sum()))
+    partial += query[order[PROBED:split]] @ postings[order[PROBED:split]]
+    alive = np.flatnonzero(partial + rest[min(split, len(order))] >= floor)
     scores = partial[alive]
     # Non-essential terms are probed while a candidate is competitive.
-    for at in range(half, len(order), 8):
-        terms = order[at : at + 8]
+    for at in range(split, len(order), PROBED):
+        terms = order[at : at + PROBED]
         scores = scores + query[terms] @ postings[np.ix_(terms, alive)]
-        stay = scores + rest[min(at + 8, len(order))] >= floor
+        stay = scores + rest[min(at + PROBED, len(order))] >= floor
         alive, scores = alive[stay], scores[stay]
     return alive
 
@@ -55,24 +65,27 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     Both inputs have ``vec_id`` and ``vector``, an array of whole numbers as
     doubles; ids tell rows apart, and a query never finds its own id. Ties go to
-    the smaller id. Queries take turns in blocks of ``QUERIES_AT_ONCE``, which
-    are sent to all tasks; every task searches its shard of the candidates, and
-    the shards' lists are merged. Vectors of another length than the query's
-    score nothing.
+    the smaller id. Vectors of another length than the query's score nothing. A
+    score among a query's best that does not fit into 64 bits ends the job with an
+    error that names both vectors.
+
+    Queries take turns in blocks of about ``QUERIES_AT_ONCE``. A block is sent to all
+    tasks, each of which searches its shard of the candidates; the merged lists are
+    stored before the next block is sent, so the driver holds one block at a time.
     """
     spark = queries.sparkSession
-    numbered = stored(queries.withColumn("__block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, queries.count() // (QUERIES_AT_ONCE // 2))))), "queries")
-    found = None
-    for (block,) in sorted(numbered.select("__block").distinct().collect()):
-        rows = numbered.where(F.col("__block") == block).select("vec_id", "vector").collect()
+    n_blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
+    numbered = stored(queries.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block")), "queries")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for block in range(n_blocks):
+        rows = numbered.where(F.col("block") == block).select("vec_id", "vector").collect()
         sent = spark.sparkContext.broadcast([(r[0], np.array(r[1])) for r in rows])
         best = candidates.select("vec_id", "vector").mapInArrow(_searcher(sent, k), "query_id long, vec_id long, score long")
-        found = best if found is None else found.unionByName(best)
-    if found is None:
-        found = spark.createDataFrame([], "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        found = found.unionByName(stored(ranked, "nearest-vectors"))
+        sent.unpersist()
+    return found
 
 
 def _searcher(sent, k: int):
@@ -103,6 +116,9 @@ def _searcher(sent, k: int):
                     if new:
                         best[query_id] = sorted(so_far + new)[:k]
         rows = [(q, i, -s) for q, found in best.items() for s, i in found]
+        for query_id, vec_id, score in rows:
+            if abs(score) > LARGEST:
+                raise OverflowError(f"the inner product of vectors {query_id} and {vec_id} does not fit into 64 bits")
         columns = zip(*rows) if rows else [[]] * 3
         yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 

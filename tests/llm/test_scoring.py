@@ -11,10 +11,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from polytally.llm.language_model import Lattice, document_likelihood
 from polytally.llm.quality_classifier import isotonic, scored_documents
 from polytally.llm.quality_rules import document_quality
+from polytally.llm import vector_search
 from polytally.llm.vector_search import nearest_embeddings
 from llm.conftest import ODD_TEXTS
 
@@ -133,6 +135,39 @@ def test_search_is_exact(spark, scratch):
     assert sorted(map(tuple, nearest_embeddings(spark, scratch).collect())) == sorted(want)
 
 
+def whole_vectors(spark, rows):
+    return spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(3)
+
+
+def test_blocks_of_queries_are_searched_one_after_another(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", 7)
+    random = np.random.default_rng(3)
+    vectors = {i: v.tolist() for i, v in enumerate(random.integers(-90, 90, (150, 24)).astype(float))}
+    rows = whole_vectors(spark, list(vectors.items()))
+    got = vector_search.top_k(rows.where("vec_id % 3 = 0"), rows, k=4)
+    want = []
+    for q in range(0, 150, 3):
+        scores = sorted((-sum(int(a * b) for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:4]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_essential_terms_follow_the_bounds():
+    reach = np.array([9.0, 5.0, 2.0, 1.0])
+    assert [vector_search.essential_terms(reach, needed) for needed in (-1, 0.5, 2, 4, 8.5, 20)] == [4, 4, 3, 2, 1, 0]
+
+
+def test_scores_beyond_64_bits_name_their_vectors(spark):
+    rows = whole_vectors(spark, [(1, [2.0**40] * 2), (2, [2.0**40] * 2), (3, [1.0, 1.0])])
+    with pytest.raises(PySparkException, match="vectors 1 and 2"):
+        vector_search.top_k(rows.where("vec_id = 1"), rows).collect()
+
+
+def test_no_vectors_find_nothing(spark, scratch):
+    spark.createDataFrame([(None, None, 1)], "vec_id long, embedding array<float>, label int").write.parquet(f"{scratch}/embeddings.parquet")
+    assert nearest_embeddings(spark, scratch).collect() == []
+
+
 @pytest.mark.parametrize("job", [document_quality, document_likelihood])
 def test_no_documents_give_no_rows(spark, corpus, job):
     assert job(spark, corpus([])).count() == 0
