@@ -6,8 +6,9 @@ rarest lead. Shingles found in one set only link nothing, and most documents
 consist of them; these leave at once. Lists of the index tie the remaining sets
 into families, and each family is searched on its own.
 
-In a family the sets lie in order of size, so a search skips the blocks whose
-sizes rule a match out. The answers of one set serve its near copies too: by the
+A family is searched through lists of its own, ordered by the position that a
+shingle has in each set. All entries from some position on are skipped together,
+because too little of their sets is left to match. The answers of one set serve its near copies too: by the
 triangle inequality of the Jaccard distance, a copy close to a searched set has
 no other partners unless some set lies just outside that set's own answers.
 Only copies for which this is open are searched themselves.
@@ -132,40 +133,80 @@ def candidate_sets(answers: DataFrame, percent: int) -> DataFrame:
     return packed.groupBy("part").applyInArrow(gather, "node long, size int, shared binary, prefix array<long>")
 
 
+class PositionLists:
+    """Index lists over a family of sets: for every term the sets that hold it in
+    their prefix, ordered by its position there.
+
+    Terms stand rarest first in every set, after the shingles that no other set
+    has. Two sets of similarity ``near`` or more share a term in their prefixes.
+    Behind a term, neither set has more to share than what is left of it, so the
+    end of a list, from some position on, is skipped at once.
+    """
+
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, near: float):
+        self.sizes, self.near = sizes, near
+        lengths = np.array([len(s) for s in sets], np.int64)
+        self.starts = np.concatenate([[0], np.cumsum(lengths)])
+        owner = np.repeat(np.arange(len(sets)), lengths)
+        _, terms, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rank = np.empty(len(counts), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        self.terms = np.sort(owner * len(counts) + rank[terms]) - owner * len(counts)
+        self.positions = np.arange(len(terms)) - (self.starts[1:] - sizes)[owner]
+        self.in_prefix = self.positions <= (sizes - np.ceil(near * sizes - 1e-6))[owner]
+        # Terms and positions in one ascending number, to find the end of many lists at once.
+        self.span = int(sizes.max()) + 2
+        places = self.terms[self.in_prefix] * self.span + self.positions[self.in_prefix]
+        order = np.argsort(places)
+        self.places, self.listed = places[order], owner[self.in_prefix][order]
+        self.wanted = np.zeros(len(counts), bool)
+
+    def near_sets(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """All sets that may have similarity ``near`` to set ``i`` (itself included), and what each shares with it."""
+        own = slice(self.starts[i], self.starts[i + 1])
+        size = self.sizes[i]
+        head = np.flatnonzero(self.in_prefix[own]) + own.start
+        first, position = self.terms[head] * self.span, self.positions[head]
+        last = np.minimum((size - position) / self.near - size + 1e-6, self.span - 1) if self.near else self.span - 1
+        low, high = np.searchsorted(self.places, first), np.searchsorted(self.places, first + np.floor(last), side="right")
+        lengths = np.maximum(high - low, 0)
+        entries = np.repeat(low - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        met = np.zeros(len(self.sizes), bool)
+        met[self.listed[entries]] = met[i] = True
+        sets = np.flatnonzero(met)
+        sets = sets[(self.sizes[sets] >= self.near * size - 1e-6) & (self.near * self.sizes[sets] <= size + 1e-6)]
+        self.wanted[self.terms[own]] = True
+        held = [self.terms[self.starts[s] : self.starts[s + 1]] for s in sets.tolist()]
+        edges = np.concatenate([[0], np.cumsum([len(h) for h in held])])[:-1]
+        common = np.add.reduceat(self.wanted[np.concatenate(held)].astype(np.int32), edges)
+        self.wanted[self.terms[own]] = False
+        return sets, common
+
+
 def links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
     """For each set the position of a set that stands for its linked group.
 
-    ``sizes`` ascends. A set is searched among those of at least 1-2d and at most
-    1/(1-2d) times its size, d being the largest distance of a link.
+    ``sets`` are not empty. With d the largest distance of a link, a set is searched
+    among those within distance 2d, which also tells whose answers follow from its own.
     """
-    n = len(sets)
-    group = np.arange(n)
-    _, terms = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    far = 1 - percent / 100
-    wanted = np.zeros(int(terms.max()) + 1, bool)
-    pending = np.ones(n, bool)
+    n, far = len(sets), 1 - percent / 100
+    group, pending = np.arange(n), np.ones(n, bool)
+    index = PositionLists(sets, sizes, max(0.0, 1 - 2 * far))
     for i in range(n - 1, -1, -1):
         if not pending[i]:
             continue
-        near = max(0.0, 1 - 2 * far)
-        low = int(np.searchsorted(sizes, sizes[i] * near - 1e-6))
-        high = int(np.searchsorted(sizes, sizes[i] / near + 1e-6, side="right")) if near else n
-        own = terms[starts[i] : starts[i + 1]]
-        wanted[own] = True
-        common = np.add.reduceat(wanted[terms[starts[low] : starts[high]]].astype(np.int32), starts[low:high] - starts[low])
-        wanted[own] = False
-        union = sizes[i] + sizes[low:high] - common
+        others, common = index.near_sets(i)
+        union = sizes[i] + sizes[others] - common
         linked = 100 * common >= percent * union
-        linked[i - low] = True
-        for other in np.unique(group[low:high][linked]):
+        linked[others == i] = True
+        for other in np.unique(group[others[linked]]):
             group[group == other] = group[i]
         # Near copies of i share its answers unless a set outside the group is
         # close enough to be a partner of theirs.
         distance = 1 - common / union
-        outside = distance[group[low:high] != group[i]]
+        outside = distance[group[others] != group[i]]
         open_from = min(outside.min(initial=1.0), 2 * far) - far - 1e-9
-        pending[low:high] &= ~(linked & (distance < open_from))
+        pending[others[linked & (distance < open_from)]] = False
         pending[i] = False
         if (group == group[i]).all():
             break
