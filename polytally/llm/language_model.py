@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytally.llm.blocks import bucket_count, bucket_of, by_bucket, joined
+from polytally.llm.memory import of_worker
 from polytally.llm.quality_rules import Pieces
 from polytally.llm.tables import read_documents, stored
-from polytally.llm.vocabularies import of_worker, vocabulary
+from polytally.llm.vocabularies import vocabulary
 from polytally.llm.words import slices, word_hashes
 
 SPACE = "▁"

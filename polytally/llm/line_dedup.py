@@ -15,14 +15,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from polytally.llm.memory import release
 from polytally.llm.tables import few_rows, read_documents, shuffle_partitions, stored
 
 FAN_IN = 3
 BATCHES = 4
+LEVELS = "version long, level int, place int, name string, buckets int"
 
 
 def line_key(line: bytes, least: int) -> bytes | None:
@@ -35,16 +38,56 @@ def line_key(line: bytes, least: int) -> bytes | None:
 
 
 class LineRuns:
-    """A levelled index of line hashes: ``key`` and the ``keeper`` document."""
+    """A levelled index of line hashes: ``key`` and the ``keeper`` document.
 
-    def __init__(self, spark: SparkSession):
+    An index with a ``folder`` on shared storage lasts: another job that opens the
+    folder later goes on with its runs. It has one writer at a time. The files of
+    runs that were merged stay there. Without a folder the runs are tables of the
+    session's warehouse, and ``close`` removes them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        self.folder = folder
         self.buckets = shuffle_partitions(spark)
         self.levels: list[list[str]] = []
+        self.version = 0
+        self.known: list[str] = []
+        if folder:
+            self._open()
+
+    def _open(self) -> None:
+        """Makes the stored runs known to this session, with the buckets they were written in."""
+        try:
+            rows = self.spark.read.schema(LEVELS).parquet(f"{self.folder}/levels")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        self.version = rows.agg(F.max("version")).first()[0]
+        for run in rows.where(F.col("version") == self.version).orderBy("level", "place").collect():
+            self.levels += [[] for _ in range(run.level + 1 - len(self.levels))]
+            self.levels[run.level].append(run.name)
+            self.buckets = run.buckets
+            self.known.append(run.name)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {run.name} (key BINARY, keeper BIGINT) USING parquet "
+                f"CLUSTERED BY (key) SORTED BY (key) INTO {run.buckets} BUCKETS LOCATION '{self.folder}/{run.name}'"
+            )
+
+    def _save_levels(self) -> None:
+        if self.folder:
+            self.version += 1
+            rows = [(self.version, level, place, name, self.buckets) for level, names in enumerate(self.levels) for place, name in enumerate(names)]
+            self.spark.createDataFrame(rows, LEVELS).coalesce(1).write.mode("append").parquet(f"{self.folder}/levels")
 
     def _write(self, run: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
-        run.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key").saveAsTable(name)
+        writer = run.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key")
+        if self.folder:
+            writer = writer.option("path", f"{self.folder}/{name}")
+        self.known.append(name)
+        writer.saveAsTable(name)
         return name
 
     def tables(self) -> list[DataFrame]:
@@ -60,6 +103,7 @@ class LineRuns:
         keepers = self.spark.table(name).withColumnRenamed("keeper", "doc_id")
         repeats = stored(lines.join(keepers, ["key", "doc_id"], "left_anti"), "repeated-lines")
         self._place(name, 0)
+        self._save_levels()
         return repeats
 
     def _place(self, name: str, level: int) -> None:
@@ -77,11 +121,12 @@ class LineRuns:
 
     def _drop(self, names: list[str]) -> None:
         for name in names:
-            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.known.remove(name)
 
     def close(self) -> None:
-        """Removes the tables that this index wrote."""
-        self._drop([name for level in self.levels for name in level])
+        """Removes the tables from the session; those of a lasting index stay in its folder."""
+        self._drop(list(self.known))
         self.levels = []
 
 
@@ -103,6 +148,7 @@ def drop_common_lines(
     """
 
     def keys(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in few_rows(tables):
             found, ids = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):

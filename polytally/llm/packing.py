@@ -17,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polytally.llm.memory import of_worker
 from polytally.llm.tables import read_documents, stored
-from polytally.llm.vocabularies import WordIds, of_worker, vocabulary
+from polytally.llm.vocabularies import WordIds, vocabulary
 
 ENCODED = "doc_id long, part int, before long, tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

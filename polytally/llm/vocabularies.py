@@ -26,18 +26,6 @@ def vocabulary(path: str | None, name: str) -> bytes:
         return file.read()
 
 
-def of_worker(kind: type, content: bytes):
-    """The worker process's ``kind`` of encoder for a vocabulary, kept for later
-    tasks. Another vocabulary replaces it, so one word memory exists at a time."""
-    if _encoder.get("key") != (kind, content):
-        _encoder.clear()
-        _encoder.update(key=(kind, content), encoder=kind(content))
-    return _encoder["encoder"]
-
-
-_encoder: dict = {}
-
-
 class WordIds:
     """Token ids of texts as little-endian numbers of type ``kind``, for a
     tokenizer that drops white space and letter case."""

@@ -15,6 +15,7 @@ import xxhash
 SPACES = frozenset(b" \t\n\v\f\r")
 SLICE_BYTES = 1 << 22
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+OTHER_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
 def slices(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
@@ -39,14 +40,14 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, width: int, multiplier: np.uint64 = MULTIPLIER) -> np.ndarray:
     """Rabin-Karp hashes, modulo 2**64, of every window of ``width`` words."""
     n = len(hashes) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
     out = hashes[:n].copy()
     for j in range(1, width):
-        out *= MULTIPLIER
+        out *= multiplier
         out += hashes[j : j + n]
     return out
 

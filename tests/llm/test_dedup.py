@@ -7,8 +7,11 @@ import random
 import re
 from collections import defaultdict
 
-from polytally.llm.line_dedup import documents_without_common_lines
-from polytally.llm.substring_dedup import documents_without_repeats
+import numpy as np
+import pytest
+
+from polytally.llm.line_dedup import LineRuns, documents_without_common_lines
+from polytally.llm.substring_dedup import _later, _without, documents_without_repeats, window_keys
 from llm.conftest import ODD_TEXTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,6 +54,32 @@ def test_common_lines_stay_in_the_largest_document(spark, corpus):
     assert sum(r[2] for r in want) > 40
 
 
+def test_a_later_job_goes_on_with_the_runs(spark, scratch):
+    pick = random.Random(9)
+    rows = [(bytes([pick.randrange(90)]) * 16, doc) for doc in range(60) for _ in range(8)]
+    lines = spark.createDataFrame(rows, "key binary, doc_id long").distinct()
+    # Later batches have smaller ids, so the first document to bring a line keeps it.
+    batches = [lines.where(f"doc_id > {low} AND doc_id <= {low + 12}") for low in (47, 35, 23, 11, -1)]
+    repeats, names = set(), set()
+    for batch in batches:
+        index = LineRuns(spark, f"{scratch}/runs")
+        repeats |= {(bytes(r.key), r.doc_id) for r in index.add(batch).collect()}
+        names |= {name for level in index.levels for name in level}
+        index.close()
+    keeper = {key: max(doc for k, doc in rows if k == key) for key, _ in rows}
+    assert repeats == {(key, doc) for key, doc in rows if keeper[key] != doc}
+    assert names and not names & {table.name for table in spark.catalog.listTables()}
+    assert len(LineRuns(spark, f"{scratch}/runs").tables()) == 3  # 5 runs, of which 3 were merged
+
+
+def test_a_failed_run_leaves_no_table(spark, corpus, monkeypatch):
+    monkeypatch.setattr(LineRuns, "_place", lambda *_: 1 / 0)
+    before = len(spark.catalog.listTables())
+    with pytest.raises(ZeroDivisionError):
+        documents_without_common_lines(spark, corpus([(1, "a line"), (2, "another line")]))
+    assert len(spark.catalog.listTables()) == before
+
+
 def test_repeated_passages_stay_in_the_smallest_document(spark, corpus):
     pick = random.Random(3)
     words = [f"w{k}" for k in range(30)] + ["Über", "中文"]
@@ -84,3 +113,14 @@ def test_no_documents_give_no_rows(spark, corpus):
     folder = corpus([])
     assert documents_without_common_lines(spark, folder).count() == 0
     assert documents_without_repeats(spark, folder).count() == 0
+
+
+def test_windows_that_share_a_hash_are_told_apart():
+    hashes = np.array([7, 7, 7, 7, 9], np.uint64)
+    checks = np.array([1, 2, 1, 2, 1], np.uint32)
+    later, first = _later(hashes, checks, np.array([1, 2, 3, 4, 5]))
+    assert later.tolist() == [False, False, True, True, False] and first.tolist() == [0, 1, 4]
+    text = b"a b c d e"
+    own, own_checks = window_keys(text, 3)
+    assert _without(text, own[:1].tobytes(), own_checks[:1].tobytes(), 3)[:3] == (b"d e", 5, 3)
+    assert _without(text, own[:1].tobytes(), own_checks[1:2].tobytes(), 3)[:3] == (text, 5, 0)
