@@ -127,6 +127,12 @@ def fold_key(c: Column | str, missing: str = "?") -> Column:
     return F.when((k == "") | (k == "?"), F.lit(missing)).otherwise(k)
 
 
+def clean_elements(lists: Column | str) -> Column:
+    """The distinct :func:`clean_text` of a list's elements, without ``""`` and ``"?"``; ``[]`` for a null list."""
+    cleaned = F.transform(F.coalesce(_col(lists), F.array().cast("array<string>")), clean_text)
+    return F.array_distinct(F.filter(cleaned, lambda e: ~e.isin("", "?")))
+
+
 def strip_bom(value: Column | str, line_no: Column | str | None = None) -> Column:
     """Remove one U+FEFF at the start of ``value`` (only on line 1 when given)."""
     v = _col(value)

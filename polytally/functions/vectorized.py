@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,3 +34,15 @@ def fold_name_text(s: str) -> str:
 def fold_name(names: pd.Series) -> pd.Series:
     """Vectorised :func:`fold_name_text` (Spark has no Unicode normalization)."""
     return names.map(lambda s: None if s is None else fold_name_text(s))
+
+
+def plain_number_text(x: float) -> str:
+    """The fewest decimal digits that read back as ``x``, without exponent or closing zeros."""
+    text = format(Decimal(repr(x)), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+@F.pandas_udf(StringType())
+def plain_number(numbers: pd.Series) -> pd.Series:
+    """Vectorised :func:`plain_number_text`; null for null and for numbers that are not finite."""
+    return numbers.map(lambda x: None if pd.isna(x) or x in (float("inf"), float("-inf")) else plain_number_text(float(x)))

@@ -32,6 +32,20 @@ def with_neighbour(rows: DataFrame, key: str, at: str, value: Column, out: str,
     return inside.join(edges, [key, "_day"]).withColumn(out, F.coalesce("_near", "_far")).drop("_value", "_day", "_near", "_far")
 
 
+def with_last_known(rows: DataFrame, key: str, at: str, order: list[str], value: str, out: str) -> DataFrame:
+    """``rows`` with ``out``: the last non-null ``value`` of the same ``key`` up to each row.
+
+    Rows go by time ``at``, then by ``order``. As in :func:`with_neighbour`, no
+    task gets more of a key than one day's rows."""
+    days = rows.withColumn("_day", F.to_date(at))
+    so_far = Window.partitionBy(key, "_day").orderBy(at, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = days.withColumn("_near", F.last(value, ignorenulls=True).over(so_far))
+    ends = days.groupBy(key, "_day").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(at, *order))).alias("_end"))
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("_far", F.last("_end", ignorenulls=True).over(before)).drop("_end")
+    return inside.join(ends, [key, "_day"]).withColumn(out, F.coalesce("_near", "_far")).drop("_day", "_near", "_far")
+
+
 def periods(records: DataFrame) -> DataFrame:
     """``name, genders, origins, valid_from, valid_to`` of every state (see :func:`register_history`)."""
     state = F.struct("genders", "origins")

@@ -126,7 +126,8 @@ def gender_model(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = train_gender_counts(training).checkpoint()
     all_names = lines.select(normalized_name(F.get(T.leading_fields("value", ";", 1), 0)).alias("name"))
     names = V.keep_where(all_names, F.col("name") != "")
-    predictions = predict_gender(names, counts)
+    # Read twice: for the accuracy and as the result.
+    predictions = predict_gender(names, counts).checkpoint()
     scored = V.keep_where(check, F.col("name") != "").join(
         predictions.withColumnRenamed("gender", "predicted"), "name"
     )
