@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polytally.llm.memory import release
-from polytally.llm.tables import few_rows, read_documents, shuffle_partitions, stored
+from polytally.llm.tables import few_rows, read_documents, shuffle_partitions, stored, tidied
 
 FAN_IN = 3
 BATCHES = 4
@@ -219,6 +219,7 @@ def drop_common_lines(
     return marked.mapInArrow(clean, schema)
 
 
+@tidied
 def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its line counts and a SHA-256 of the text that stays."""
     cleaned = drop_common_lines(read_documents(spark, tables_dir).select("doc_id", "text"))

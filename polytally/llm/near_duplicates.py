@@ -3,7 +3,9 @@
 Two sets can only be similar if they share one of their rarest shingles, so
 each set is indexed under its prefix: the few shingles that come first when the
 rarest lead. Shingles found in one set only link nothing, and most documents
-consist of them; these leave at once. Lists of the index tie the remaining sets
+consist of them; these leave at once. Shingles that a notable share of all
+documents hold, such as those of a licence, are known beforehand from a sample, so
+nobody has to gather their sets to learn that they are shared. Lists of the index tie the remaining sets
 into families, and each family is searched on its own.
 
 A family is searched through lists of its own, ordered by the position that a
@@ -25,15 +27,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytally.llm.blocks import bucket_count, bucket_of, by_bucket, joined, run_lengths, run_starts
-from polytally.llm.tables import read_documents, stored
+from polytally.llm.tables import few_rows, read_documents, stored, tidied
 from polytally.llm.words import window_hashes, word_hashes
 from polytally.operators.components import connected_components
 
 DOCS_AT_ONCE = 2500
 FAMILY_BYTES = 32_000_000
+# Shingles in at least this share of about so many sampled documents are common.
+SAMPLED = 20_000
+COMMON = 0.005
+LEAST_MET = 50
+MOST_COUNTED = 60_000
 NO_ID = np.iinfo(np.int64).min
 BINARY = pa.binary()
 SENT = {"bucket": pa.int32(), "nodes": BINARY, "sizes": BINARY, "lengths": BINARY, "hashes": BINARY, "members": BINARY}
+SENT |= {"known_" + name: BINARY for name in ("nodes", "sizes", "lengths", "hashes", "counts")}
 ANSWERED = {"part": pa.int32(), "nodes": BINARY, "sizes": BINARY, "lengths": BINARY, "hashes": BINARY, "counts": BINARY, "members": BINARY}
 
 
@@ -49,16 +57,48 @@ def _table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
 
+def _packed(nodes: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> tuple[bytes, ...]:
+    """The entries at places ``at``: each run's node, set size and length, and all hashes."""
+    starts = run_starts(nodes[at])
+    columns = nodes[at][starts], sizes[at][starts].astype("<u4"), run_lengths(starts, len(at)).astype("<u4"), hashes[at]
+    return tuple(column.tobytes() for column in columns)
+
+
 def _ddl(kinds: dict[str, pa.DataType]) -> str:
     return ", ".join(f"{name} {'int' if kind == pa.int32() else 'binary'}" for name, kind in kinds.items())
 
 
+def common_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in a share of at least ``COMMON`` of a sample, ascending, and ranks of
+    how often they are met there. Together they are a few hundred documents' worth at most.
+
+    The sample decides how shingles travel and in which order they count as rare,
+    never which sets are found."""
+    n = documents.count()
+    one_in = max(1, n // SAMPLED)
+    sample = documents.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(one_in)) == 0).select("text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches):
+            own = [shingles(text.as_py(), width) for text in batch["text"].cast(BINARY)]
+            found, counts = np.unique(np.concatenate(own), return_counts=True)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
+
+    met = sample.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = met.where(F.col("n") >= max(LEAST_MET, COMMON * n / one_in)).collect()
+    found = np.array([row.shingle for row in rows], np.int64).view(np.uint64)
+    counts = np.array([row.n for row in rows], np.int64)
+    order = np.argsort(found)
+    return found[order], (MOST_COUNTED + 5000 * counts[order] // max(1, counts.max(initial=0))).astype("<u2")
+
+
 def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
     """Packed rows of two kinds: ``members`` (id, node and set size of every
     document) and, per ``part`` of the nodes, the shingles that several sets or
     batches hold, with how many do. A node is the hash of a set, so equal sets
     are one node."""
     n_buckets = bucket_count(documents)
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCS_AT_ONCE)):
@@ -74,13 +114,22 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
             lengths = [len(s) for s in sets.values()]
             nodes, sizes = np.repeat(np.array(list(sets), np.int64), lengths), np.repeat(lengths, lengths)
             hashes = np.concatenate([np.empty(0, np.uint64), *sets.values()])
-            rows = []
-            for bucket, at in by_bucket(bucket_of(hashes, n_buckets)):
-                starts = run_starts(nodes[at])
-                packed = nodes[at][starts], sizes[at][starts].astype("<u4"), run_lengths(starts, len(at)).astype("<u4"), hashes[at]
-                rows.append((bucket, *(x.tobytes() for x in packed), b""))
+            known, ranks = common.value
+            place = np.searchsorted(known, hashes)
+            place[place == len(known)] = 0
+            is_known = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
+            asked = np.flatnonzero(~is_known)
+            rows = [
+                (bucket, *_packed(nodes, sizes, hashes, asked[at]), b"", *[b""] * 5)
+                for bucket, at in by_bucket(bucket_of(hashes[asked], n_buckets))
+            ]
+            # Common shingles go to their set's part with what is known of them.
+            told = np.flatnonzero(is_known)
+            for part, at in by_bucket((nodes[told] % n_buckets).astype(np.uint32)):
+                at = told[at]
+                rows.append((part, *[b""] * 5, *_packed(nodes, sizes, hashes, at), ranks[place[at]].tobytes()))
             home = members[0][1] % n_buckets
-            rows.append((home, b"", b"", b"", b"", np.array(members, np.int64).tobytes()))
+            rows.append((home, *[b""] * 4, np.array(members, np.int64).tobytes(), *[b""] * 5))
             yield from _table(rows, SENT).to_batches()
 
     def answer(table: pa.Table) -> pa.Table:
@@ -90,12 +139,14 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
         shared = np.flatnonzero(counts > 1)
         nodes = np.repeat(joined(table["nodes"], "<i8"), lengths)[shared]
         sizes = np.repeat(joined(table["sizes"], "<u4"), lengths)[shared]
-        hashes, counts = hashes[shared], np.minimum(counts[shared], 65535).astype("<u2")
+        hashes, counts = hashes[shared], np.minimum(counts[shared], MOST_COUNTED).astype("<u2")
+        nodes = np.concatenate([nodes, np.repeat(joined(table["known_nodes"], "<i8"), joined(table["known_lengths"], "<u4"))])
+        sizes = np.concatenate([sizes, np.repeat(joined(table["known_sizes"], "<u4"), joined(table["known_lengths"], "<u4"))])
+        hashes = np.concatenate([hashes, joined(table["known_hashes"], "<u8")])
+        counts = np.concatenate([counts, joined(table["known_counts"], "<u2")])
         rows = [(None, *[None] * 5, m) for m in table["members"].to_pylist() if m]
         for part, at in by_bucket((nodes % n_buckets).astype(np.uint32)):
-            starts = run_starts(nodes[at])
-            packed = nodes[at][starts], sizes[at][starts], run_lengths(starts, len(at)).astype("<u4"), hashes[at], counts[at]
-            rows.append((part, *(x.tobytes() for x in packed), None))
+            rows.append((part, *_packed(nodes, sizes, hashes, at), counts[at].tobytes(), None))
         return _table(rows, ANSWERED)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -269,6 +320,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     return members.join(first, "component").select("doc_id", "n_shingles", smallest.alias("component_id"))
 
 
+@tidied
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return near_duplicates(read_documents(spark, tables_dir), width=4, percent=85)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polytally.llm.blocks import bucket_count, bucket_of, by_bucket, joined, run_lengths, run_starts
-from polytally.llm.tables import read_documents, stored
+from polytally.llm.tables import read_documents, stored, tidied
 from polytally.llm.words import OTHER_MULTIPLIER, covered, slices, window_hashes, word_hashes
 
 SENT = (
@@ -176,6 +176,7 @@ def _without(text: bytes | None, windows: bytes | None, checks: bytes | None, wi
     return b" ".join(kept), n_words, int(gone.sum()), [(int(a), int(b - a)) for a, b in edges]
 
 
+@tidied
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its word counts and a SHA-256 of the words that stay."""
     cleaned = drop_repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from polytally.session import work_dir
 
 ROWS_AT_ONCE = 512
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders stored by the job that runs now, if it tidies up.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,9 +35,33 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def tidied(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The job, which in the end deletes the tables that it stored on the way, but for those that its result reads."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        made: list[str] = []
+        token = _made.set(made)
+        try:
+            result = job(spark, *args, **options)
+        finally:
+            _made.reset(token)
+        needed = " ".join(result.inputFiles())
+        for path in made:
+            if path.rsplit("/", 1)[-1] not in needed:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import defaultdict
@@ -12,6 +13,7 @@ import pytest
 
 from polytally.llm.line_dedup import LineRuns, documents_without_common_lines
 from polytally.llm.substring_dedup import _later, _without, documents_without_repeats, window_keys
+from polytally.llm.tables import stored, tidied
 from llm.conftest import ODD_TEXTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,6 +82,20 @@ def test_a_failed_run_leaves_no_table(spark, corpus, monkeypatch):
     assert len(spark.catalog.listTables()) == before
 
 
+def test_tables_that_a_result_does_not_read_go(spark, scratch):
+    folders = []
+
+    @tidied
+    def job(session, factor):
+        first = stored(session.range(5), "first")
+        second = stored(first.selectExpr(f"id * {factor} AS id"), "second")
+        folders.extend(os.path.dirname(df.inputFiles()[0].removeprefix("file://")) for df in (first, second))
+        return second.where("id > 2")
+
+    assert sorted(r.id for r in job(spark, factor=2).collect()) == [4, 6, 8]
+    assert [os.path.exists(folder) for folder in folders] == [False, True]
+
+
 def test_repeated_passages_stay_in_the_smallest_document(spark, corpus):
     pick = random.Random(3)
     words = [f"w{k}" for k in range(30)] + ["Über", "中文"]

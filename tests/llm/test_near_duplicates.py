@@ -44,9 +44,10 @@ def expected(rows, width, percent):
     return [(r[0], len(s), min(ids(g), default=None)) for r, s, g in zip(rows, sets, group)]
 
 
-@pytest.mark.parametrize("family_bytes", [N.FAMILY_BYTES, 20_000])
-def test_groups_match_all_pairs(spark, corpus, monkeypatch, family_bytes):
+@pytest.mark.parametrize("family_bytes,least_met", [(N.FAMILY_BYTES, 10**6), (20_000, 3), (N.FAMILY_BYTES, 25)])
+def test_groups_match_all_pairs(spark, corpus, monkeypatch, family_bytes, least_met):
     monkeypatch.setattr(N, "FAMILY_BYTES", family_bytes)
+    monkeypatch.setattr(N, "LEAST_MET", least_met)
     rows = rows_with_copies()
     got = [tuple(r) for r in N.document_groups(spark, corpus(rows)).collect()]
     want = expected(rows, 4, 85)
