@@ -22,7 +22,7 @@ from polytally.llm.mixing import mix, n_words
 from polytally.llm.near_duplicates import near_duplicates
 from polytally.llm.packing import pack
 from polytally.llm.quality_rules import measured, with_verdict
-from polytally.llm.tables import read_documents, stored
+from polytally.llm.tables import read_documents, stored, tidied
 from polytally.llm.vocabularies import vocabulary
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -46,6 +46,7 @@ def own_columns_aside(stage: Stage) -> Stage:
     return run
 
 
+@tidied
 @own_columns_aside
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; those without words go."""
@@ -57,6 +58,7 @@ def with_size(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@tidied
 @own_columns_aside
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the lines that at least five of them share, but for
@@ -66,6 +68,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return cleaned.select(*docs.columns, "__shared_lines", F.monotonically_increasing_id().alias("__row_number"))
 
 
+@tidied
 @own_columns_aside
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the largest id of every near-duplicate group. One without
@@ -92,6 +95,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.drop("__row_number", "__shared_lines", "moved")
 
 
+@tidied
 @own_columns_aside
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them. Rows that share an id are taken
@@ -102,6 +106,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__times").cast("int")))).select(docs.columns)
 
 
+@tidied
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents, with their token ids, in sequences of 4096 tokens."""
     return pack(docs, vocabulary(None, "word_bpe_49k.json"), end_id=2)
