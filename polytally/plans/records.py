@@ -22,6 +22,10 @@ from polytally.sources.register import name_records, register_lines
 from polytally.sources.stored import written
 
 RECORD_COLUMNS = ("line_id", "file_id", "name", "genders", "origins", "frequency")
+STORED_COLUMNS = (
+    "line_id long, file_id long, name string, genders array<string>, origins array<string>, "
+    "frequency double, value string, status string"
+)
 
 # A plain decimal number: optional sign, digits, an optional '.' or ',' decimal
 # point with optional digits (or a point followed by digits).
@@ -35,13 +39,14 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def records_of(lines: DataFrame) -> DataFrame:
-    """Typed rows of lines with at least three fields, plus ``_bad`` for the others.
+    """Typed rows of lines with at least three fields, plus ``_bad`` and the raw ``value`` for the others.
 
-    Columns: ``line_id, file_id, name, genders, origins, frequency, _bad``.
+    Columns: ``line_id, file_id, name, genders, origins, frequency, value, _bad``.
     """
     parts = lines.select(
         "line_id",
         "file_id",
+        "value",
         T.leading_fields("value", ";", 4).alias("_f"),
         (F.coalesce(T.field_count("value", ";"), F.lit(0)) < 3).alias(V.BAD),
     )
@@ -52,27 +57,31 @@ def records_of(lines: DataFrame) -> DataFrame:
         T.split_keep_leading(F.get("_f", 1), ",").alias("genders"),
         T.split_keep_leading(F.get("_f", 2), ",").alias("origins"),
         parse_decimal(F.get("_f", 3)).alias("frequency"),
+        F.when(F.col(V.BAD), F.col("value")).alias("value"),
         V.BAD,
     )
 
 
-def lines_to_records(
-    spark: SparkSession,
-    tables_dir: str,
-    records_path: str | None = None,
-    quarantine_path: str | None = None,
-) -> DataFrame:
+def lines_to_records(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The visible register lines as typed records; short lines are quarantined, not loaded.
 
-    The typed table and the quarantined ``line_id, file_id, value`` rows are stored
-    in new folders, by default in the session's checkpoint folder.
-    """
-    lines = register_lines(spark, tables_dir, ("line_id", "file_id"))
-    recs = records_of(lines)
-    short = lines.where(F.coalesce(T.field_count("value", ";"), F.lit(0)) < 3)
-    written(short.select("line_id", "file_id", "value"), quarantine_path or work_dir(spark, "short-lines"))
-    loaded = V.keep_where(recs, ~F.col(V.BAD)).select(*RECORD_COLUMNS)
-    return written(loaded, records_path or work_dir(spark, "typed-records"))
+    One pass over the lines writes both into a new folder, by default in the
+    session's checkpoint folder: records have ``status`` ``loaded``, lines with too
+    few fields have ``short`` and their raw ``value`` (see :func:`short_lines`)."""
+    records = records_of(register_lines(spark, tables_dir, ("line_id", "file_id")))
+    status = F.when(F.col(V.BAD), "short").otherwise("loaded").alias("status")
+    path = output_path or work_dir(spark, "typed-records")
+    records.select(*RECORD_COLUMNS, "value", status).write.partitionBy("status").parquet(path)
+    return _with_status(spark, path, "loaded").select(*RECORD_COLUMNS)
+
+
+def short_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, file_id, value`` of the lines that a load into ``path`` set aside."""
+    return _with_status(spark, path, "short").select("line_id", "file_id", "value")
+
+
+def _with_status(spark: SparkSession, path: str, status: str) -> DataFrame:
+    return spark.read.schema(STORED_COLUMNS).parquet(path).where(F.col("status") == status)
 
 
 # ------------------------------------------------------------------ typed register

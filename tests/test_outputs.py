@@ -8,6 +8,7 @@ from conftest import rows_of, sf_dir
 from polytally.cli import main
 from polytally.plans import inbox, learning, line_tables, outputs, records
 from polytally.session import checkpoint_root
+from polytally.sources.register import register_lines
 
 REGISTER = "ada;f;english, french;1\nbo;m;english;1\ncy;m,f;;2\ndee;m;french,;3\nemil;m;,x;4\n"
 REPORTS = {
@@ -57,8 +58,10 @@ def test_tables_are_stored_by_default(spark, job):
 
 def test_side_tables_hold_what_they_should(spark, scratch):
     d = sf_dir("sf0.001")
-    records.lines_to_records(spark, d, quarantine_path=f"{scratch}/short")
-    assert spark.read.parquet(f"{scratch}/short").columns == ["line_id", "file_id", "value"]
+    loaded = records.lines_to_records(spark, d, f"{scratch}/records")
+    short = records.short_lines(spark, f"{scratch}/records")
+    assert short.columns == ["line_id", "file_id", "value"]
+    assert loaded.count() + short.count() == register_lines(spark, d).count() > 0
     inbox.inbox_count_by_origin(spark, d, quarantine_path=f"{scratch}/unusable")
     assert sorted(rows_of(spark.read.parquet(f"{scratch}/unusable"))) == sorted(rows_of(inbox.inbox_quarantine(spark, d)))
     learning.gender_from_name(spark, d, metrics_path=f"{scratch}/accuracy")
