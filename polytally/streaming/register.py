@@ -32,18 +32,20 @@ def _newest(entry: str = "entry") -> Column:
 
 def newest_entries(messages: DataFrame) -> DataFrame:
     """``refused, name, entry``: the newest usable message per name, and each unusable message."""
-    fields = T.leading_fields("value", ";", 4)
-    number = F.get(fields, 3)
-    entry = F.struct(
+    split = messages.select("msg_id", "sent_at", SI.refused().alias("refused"), T.leading_fields("value", ";", 4).alias("fields"))
+    number = F.get("fields", 3)
+    parsed = split.select(
+        "refused",
+        F.get("fields", 0).alias("name"),
         F.col("sent_at").alias("updated_at"),
         "msg_id",
-        L.origins_list(F.get(fields, 1)).alias("genders"),
-        L.origins_list(F.get(fields, 2)).alias("origins"),
+        L.origins_list(F.get("fields", 1)).alias("genders"),
+        L.origins_list(F.get("fields", 2)).alias("origins"),
         F.when(number.rlike(r"^[0-9]+([.,][0-9]+)?\z"), F.regexp_replace(number, ",", ".").cast("double")).alias("frequency"),
     )
-    marked = messages.withColumn("refused", SI.refused())
     usable = F.col("refused").isNull()
-    rows = marked.select("refused", F.when(usable, F.get(fields, 0)).alias("name"), F.when(usable, entry).alias("entry"))
+    entry = F.struct("updated_at", "msg_id", "genders", "origins", "frequency")
+    rows = parsed.select("refused", F.when(usable, F.col("name")).alias("name"), F.when(usable, entry).alias("entry"))
     return rows.groupBy("refused", "name").agg(_newest())
 
 
