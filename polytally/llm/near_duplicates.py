@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytally.llm.blocks import bucket_count, bucket_of, by_bucket, joined, run_lengths, run_starts
+from polytally.llm.memory import release
 from polytally.llm.tables import few_rows, read_documents, stored, tidied
 from polytally.llm.words import window_hashes, word_hashes
 from polytally.operators.components import connected_components
@@ -101,6 +102,7 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCS_AT_ONCE)):
             sets, members = {}, []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(BINARY)):

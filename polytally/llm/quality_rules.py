@@ -24,7 +24,7 @@ from polytally.llm.words import covered, slices, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 # Bytes of remembered words and ids in one generation; a dictionary entry takes about ENTRY more.
-MEMORY = 48_000_000
+MEMORY = 24_000_000
 ENTRY = 150
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["chars_per_token", "byte_share", "token_entropy"]
@@ -47,6 +47,9 @@ class Pieces:
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.size = 0
@@ -123,6 +126,8 @@ def measured(documents: DataFrame, model: bytes) -> DataFrame:
             kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(RATES)
             new = [pa.array(c, k) for c, k in zip(columns, kinds)]
             yield pa.record_batch([*batch.columns, *new], names=schema.names)
+        # The worker process may serve other stages next.
+        pieces.forget()
 
     return documents.mapInArrow(run, schema)
 
