@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polytally.llm.memory import of_worker
+from polytally.llm.memory import WordMemory, of_worker
 from polytally.llm.tables import few_rows, read_documents, stored
 from polytally.llm.vocabularies import vocabulary
 from polytally.llm.words import covered, slices, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
-# Bytes of remembered words and ids in one generation; a dictionary entry takes about ENTRY more.
+# Bytes of remembered words and ids.
 MEMORY = 24_000_000
-ENTRY = 150
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["chars_per_token", "byte_share", "token_entropy"]
 # Tokens over which entropy is taken: it depends on length, so all texts need the same.
@@ -39,40 +38,24 @@ LEAST_DEVIATION = {"chars_per_token": 0.25, "byte_share": 0.25, "token_entropy":
 
 
 class Pieces:
-    """Token ids of words under a SentencePiece model, remembered in bounded memory.
-
-    When a generation of words is full, the next one takes over only those that are
-    met again, so rare words go and common ones stay."""
+    """Token ids of words under a SentencePiece model."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.size = 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        if self.size > MEMORY:
-            self.older, self.known, self.size = self.known, {}, 0
-        new = set(words).difference(self.known)
-        met = {w: self.older[w] for w in new if w in self.older}
-        new = list(new.difference(met))
-        ids = self.model.encode([w.decode("utf-8", "replace") for w in new], num_threads=1) if new else []
-        met.update((w, np.array(i, np.uint32).tobytes()) for w, i in zip(new, ids))
-        self.known.update(met)
-        self.size += ENTRY * len(met) + sum(map(len, met)) + sum(map(len, met.values()))
+        self.memory = WordMemory(self._encode, MEMORY)
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        ids = self.model.encode([w.decode("utf-8", "replace") for w in words], num_threads=1) if words else []
+        return [np.array(i, np.uint32).tobytes() for i in ids]
 
     def encode(self, words: list[bytes]) -> np.ndarray:
-        self._learn(words)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+        return np.frombuffer(b"".join(self.memory.ids(words)), np.uint32)
 
     def encode_each(self, words: list[bytes]) -> tuple[np.ndarray, list[int]]:
         """The ids of all words, and how many each word has."""
-        ids = self.encode(words)
-        return ids, [len(self.known[w]) // 4 for w in words]
+        ids = list(self.memory.ids(words))
+        return np.frombuffer(b"".join(ids), np.uint32), [len(i) // 4 for i in ids]
 
 
 def entropy_share(tokens: np.ndarray) -> float:
@@ -127,7 +110,7 @@ def measured(documents: DataFrame, model: bytes) -> DataFrame:
             new = [pa.array(c, k) for c, k in zip(columns, kinds)]
             yield pa.record_batch([*batch.columns, *new], names=schema.names)
         # The worker process may serve other stages next.
-        pieces.forget()
+        pieces.memory.forget()
 
     return documents.mapInArrow(run, schema)
 

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from polytally.llm.memory import WordMemory
 from polytally.llm.words import slices
 
-MOST_WORDS = 1_500_000
+# Bytes of remembered words and ids; encoding a word takes far longer than finding it here.
+MEMORY = 40_000_000
 
 
 def vocabulary(path: str | None, name: str) -> bytes:
@@ -36,23 +39,23 @@ class WordIds:
         # Without added tokens the pattern matches nothing.
         self.added = re.compile(b"|".join(added) or b"(?!)")
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
+        self.memory = WordMemory(self._encode, MEMORY)
 
     def pack(self, token_id: int) -> bytes:
         return token_id.to_bytes(self.kind.itemsize, "little")
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encodes the words as one text and tells them apart by where tokens start."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        encoded = self.tokenizer.encode_batch([" ".join(texts)], add_special_tokens=False)[0]
-        ids = np.array(encoded.ids, self.kind)
-        starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(ids))
-        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-        cuts = np.searchsorted(starts, ends).tolist()
-        data, at, size = ids.tobytes(), 0, self.kind.itemsize
-        for word, cut in zip(words, cuts):
-            self.known[word] = data[size * at : size * cut]
-            at = cut
+    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
+        """Encodes words as one text per thousand and tells them apart by where tokens start."""
+        for i in range(0, len(words), 1000):
+            texts = [w.decode("utf-8", "replace") for w in words[i : i + 1000]]
+            encoded = self.tokenizer.encode_batch([" ".join(texts)], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, self.kind)
+            starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(ids))
+            ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+            data, at, size = ids.tobytes(), 0, self.kind.itemsize
+            for cut in np.searchsorted(starts, ends).tolist():
+                yield data[size * at : size * cut]
+                at = cut
 
     def encode(self, text: bytes) -> bytes:
         parts = []
@@ -62,13 +65,5 @@ class WordIds:
                 ids = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
                 parts.append(np.array(ids, self.kind).tobytes())
                 continue
-            words = lowered.split()
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) + len(new) > MOST_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                for i in range(0, len(new), 1000):
-                    self._learn(new[i : i + 1000])
-            parts.append(b"".join(map(self.known.__getitem__, words)))
+            parts.append(b"".join(self.memory.ids(lowered.split())))
         return b"".join(parts)
