@@ -9,10 +9,13 @@ itself, around the median, so they need no hand-tuned figure for each language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,15 +23,18 @@ from pyspark.sql import types as T
 from polytally.llm.memory import WordMemory, of_worker
 from polytally.llm.tables import few_rows, read_documents, stored
 from polytally.llm.vocabularies import vocabulary
-from polytally.llm.words import covered, slices, window_hashes, word_hashes
+from polytally.llm.words import OTHER_MULTIPLIER, SLICE_BYTES, SPACES, covered, slices, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
+# White space, and bytes 10xxxxxx, which continue a character.
+NO_CHARACTERS = bytes([*SPACES, *range(0x80, 0xC0)])
 # Bytes of remembered words and ids.
 MEMORY = 24_000_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["chars_per_token", "byte_share", "token_entropy"]
 # Tokens over which entropy is taken: it depends on length, so all texts need the same.
 ENTROPY_WINDOW = 128
+NO_TOKEN = np.uint32(0xFFFFFFFF)
 # How far from its language's median a document may lie, in median deviations.
 # Deviations shrink with the root of a text's length, so they are scaled by it. Past
 # MOST_TOKENS they no longer do: long texts differ by subject and style, not by chance.
@@ -47,10 +53,9 @@ class Pieces:
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         ids = self.model.encode([w.decode("utf-8", "replace") for w in words], num_threads=1) if words else []
-        return [np.array(i, np.uint32).tobytes() for i in ids]
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(self.memory.ids(words)), np.uint32)
+        data = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
+        ends = [4 * end for end in accumulate(map(len, ids))]
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
 
     def encode_each(self, words: list[bytes]) -> tuple[np.ndarray, list[int]]:
         """The ids of all words, and how many each word has."""
@@ -58,40 +63,101 @@ class Pieces:
         return np.frombuffer(b"".join(ids), np.uint32), [len(i) // 4 for i in ids]
 
 
-def entropy_share(tokens: np.ndarray) -> float:
-    """Token entropy as a share of what the tokens could reach, averaged over
-    windows of ``ENTROPY_WINDOW`` tokens that cover the text. Windows overlap
-    where the length is no multiple; a shorter text is one window."""
-    size = min(len(tokens), ENTROPY_WINDOW)
-    starts = np.linspace(0, len(tokens) - size, -(-len(tokens) // size)).round().astype(np.int64)
-    windows = np.sort(np.lib.stride_tricks.sliding_window_view(tokens, size)[starts], axis=1)
+def blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in runs of ``SLICE_BYTES`` at most; a longer text is a run of its own."""
+    run, size = [], 0
+    for text in texts:
+        if run and size + len(text) > SLICE_BYTES:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
+
+
+def encoded_words(texts: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How many words each text has, every word's hash and number of tokens, and all
+    tokens. A word that several texts share is looked up once."""
+    lists = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string(), safe=False))
+    words = lists.flatten()
+    # White space at either end of a text leaves an empty word there.
+    real = pc.binary_length(words).to_numpy() > 0
+    owners = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))[real]
+    coded = words.filter(pa.array(real)).dictionary_encode()
+    distinct, codes = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    ids, sizes = pieces.encode_each(distinct)
+    sizes = np.array(sizes, np.int64)
+    lengths = sizes[codes]
+    # Where a word's ids begin, less where its tokens do.
+    shift = (np.cumsum(sizes) - sizes)[codes] - (np.cumsum(lengths) - lengths)
+    tokens = ids[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+    return np.bincount(owners, minlength=len(texts)), hashes[codes], lengths, tokens
+
+
+def repeated_words(hashes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """How many words of each text lie in three-word windows that the text repeats."""
+    owners = np.repeat(np.arange(len(n_words)), n_words)
+    inside = np.flatnonzero(owners[2:] == owners[:-2])
+    # Equal windows of different texts get different keys.
+    keys = window_hashes(hashes, 3)[inside] + owners[inside].astype(np.uint64) * OTHER_MULTIPLIER
+    windows = pa.array(keys).dictionary_encode().indices.to_numpy()
+    often = inside[np.bincount(windows)[windows] > 1]
+    starts = np.zeros(len(hashes), bool)
+    starts[often] = True
+    return np.bincount(owners[covered(starts, 3, len(hashes))], minlength=len(n_words))
+
+
+def entropy_shares(tokens: np.ndarray, n_tokens: np.ndarray) -> list[float]:
+    """Each text's token entropy as a share of what its tokens could reach, averaged
+    over windows of ``ENTROPY_WINDOW`` tokens that cover the text. Windows overlap
+    where the length is no multiple; a shorter text is one window. Every text has tokens."""
+    sizes = np.minimum(n_tokens, ENTROPY_WINDOW)
+    n_windows = -(-n_tokens // sizes)
+    owners = np.repeat(np.arange(len(n_tokens)), n_windows)
+    turn = np.arange(len(owners)) - (np.cumsum(n_windows) - n_windows)[owners]
+    step = (n_tokens - sizes) / np.maximum(n_windows - 1, 1)
+    starts = (np.cumsum(n_tokens) - n_tokens)[owners] + (turn * step[owners]).round().astype(np.int64)
+    # Windows of short texts are filled up with a number above all tokens.
+    filled = np.concatenate([tokens, np.full(ENTROPY_WINDOW, NO_TOKEN)])
+    windows = np.lib.stride_tricks.sliding_window_view(filled, ENTROPY_WINDOW)[starts]
+    windows[np.arange(ENTROPY_WINDOW) >= sizes[owners][:, None]] = NO_TOKEN
+    windows.sort(axis=1)
     first = np.ones(windows.shape, bool)
     first[:, 1:] = windows[:, 1:] != windows[:, :-1]
-    n = np.diff(np.flatnonzero(first), append=windows.size)
-    return float(np.log2(size) - (n * np.log2(n)).sum() / windows.size) / max(1.0, float(np.log2(size)))
-
-
-def measure(text: bytes, pieces: Pieces) -> tuple:
-    """The document's counts (``COUNTS``) and tokenizer rates (``RATES``; null without words)."""
-    n_words = n_bytes = 0
-    ids = []
-    for part in slices(text):
-        words = part.split()
-        n_words += len(words)
-        n_bytes += sum(map(len, words))
-        ids.append(pieces.encode(words))
-    # Bytes 10xxxxxx continue a character.
-    more = int(((np.frombuffer(text, np.uint8) & 0xC0) == 0x80).sum())
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    symbols = len(text) - len(text.translate(None, SYMBOLS))
-    windows = window_hashes(word_hashes(text), 3)
-    _, back, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    repeated = int(covered(counts[back] > 1, 3, n_words).sum()) if len(windows) else 0
-    found = (n_words, n_bytes - more, symbols, len(lines) - len(set(lines)), repeated)
-    tokens = np.concatenate(ids)
-    if not len(tokens):
-        return (*found, None, None, None)
-    return (*found, found[1] / len(tokens), float(pieces.is_byte[tokens].mean()), entropy_share(tokens))
+    at = np.flatnonzero(first)
+    n, real = np.diff(at, append=windows.size), windows.ravel()[at] != NO_TOKEN
+    n, of = n[real], owners[at[real] // ENTROPY_WINDOW]
+    ends = np.cumsum(np.bincount(of, minlength=len(n_tokens))).tolist()
+    bits = n * np.log2(n)
+    sums = np.array([bits[start:end].sum() for start, end in zip([0, *ends], ends)])
+    most = np.log2(sizes)
+    return ((most - sums / (n_windows * sizes)) / np.maximum(1.0, most)).tolist()
+
+
+def measure(texts: list[bytes], pieces: Pieces) -> list[tuple]:
+    """Each text's counts (``COUNTS``) and tokenizer rates (``RATES``; null without words)."""
+    rows = []
+    for run in blocks(texts):
+        parts = [run] if len(run) > 1 else [[part] for part in slices(run[0])]
+        n_words, hashes, lengths, tokens = zip(*(encoded_words(part, pieces) for part in parts))
+        n_words = np.sum(n_words, axis=0)
+        hashes, lengths, tokens = map(np.concatenate, (hashes, lengths, tokens))
+        owners = np.repeat(np.arange(len(run)), n_words)
+        n_tokens = np.bincount(owners, lengths, len(run)).astype(np.int64)
+        n_bytes = np.bincount(np.repeat(np.arange(len(run)), n_tokens)[pieces.is_byte[tokens]], minlength=len(run))
+        some = n_tokens > 0
+        shares = iter(entropy_shares(tokens, n_tokens[some]))
+        counted = zip(run, n_words.tolist(), repeated_words(hashes, n_words).tolist(), n_tokens.tolist(), n_bytes.tolist())
+        for text, words, repeated, size, in_bytes in counted:
+            characters = len(text.translate(None, NO_CHARACTERS))
+            symbols = len(text) - len(text.translate(None, SYMBOLS))
+            lines = [line for line in text.split(b"\n") if line.strip()]
+            found = (words, characters, symbols, len(lines) - len(set(lines)), repeated)
+            rates = (characters / size, in_bytes / size, next(shares)) if size else (None, None, None)
+            rows.append((*found, *rates))
+    return rows
 
 
 def measured(documents: DataFrame, model: bytes) -> DataFrame:
@@ -104,7 +170,7 @@ def measured(documents: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = of_worker(Pieces, content.value)
         for batch in few_rows(batches):
-            rows = [measure(text or b"", pieces) for text in batch["text"].cast(pa.binary()).to_pylist()]
+            rows = measure([text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()], pieces)
             columns = zip(*rows) if rows else [[]] * len(fields)
             kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(RATES)
             new = [pa.array(c, k) for c, k in zip(columns, kinds)]

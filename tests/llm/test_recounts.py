@@ -79,6 +79,35 @@ def test_verdicts_follow_from_the_reported_rates(spark, corpus):
     assert {r.kept for r in got if r.doc_id in range(120, 126)} == {False}
 
 
+def test_rates_match_a_plain_recount(spark, corpus):
+    texts = [*prose(40), *prose(3, seed=6) * 2, *ODD_TEXTS, " ".join(prose(30, seed=7)), "z z z", "#1 \t caf\u00e9\n\u4e2d\u6587 \U0001f600"]
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    got = {r.doc_id: r for r in QR.document_quality(spark, corpus(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        words = WORD.findall(text or "")
+        tokens = [t for word in words for t in model.encode(word)]
+        if not tokens:
+            assert [got[i][rate] for rate in QR.RATES] == [None] * 3
+            continue
+        size = min(len(tokens), QR.ENTROPY_WINDOW)
+        shares = []
+        for start in np.linspace(0, len(tokens) - size, math.ceil(len(tokens) / size)).round().astype(int):
+            counts = Counter(tokens[start : start + size]).values()
+            shares.append(sum(n / size * math.log2(size / n) for n in counts) / max(1, math.log2(size)))
+        want = [sum(map(len, words)) / len(tokens), sum(map(model.is_byte, tokens)) / len(tokens), sum(shares) / len(shares)]
+        assert np.allclose([got[i][rate] for rate in QR.RATES], want, rtol=1e-12, atol=1e-12)
+
+
+def test_words_that_texts_share_are_looked_up_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = QR.Pieces(file.read())
+    asked, ids = [], pieces.memory.ids
+    pieces.memory.ids = lambda words: asked.extend(words) or ids(words)
+    texts = [text.encode() for text in prose(200)]
+    assert len(QR.measure(texts, pieces)) == 200
+    assert sorted(asked) == sorted({word for text in texts for word in text.split()})
+
+
 # ------------------------------------------------------------------ likelihoods
 
 
